@@ -36,3 +36,13 @@ def split_hot_join(big: DataFrame, keyed: DataFrame, key: str, how: str = "left"
     hot_part = big.where(is_hot).join(F.broadcast(keyed.where(is_hot)), key, how)
     cold_part = big.where(~is_hot | F.col(key).isNull()).join(keyed.where(~is_hot), key, how)
     return hot_part.unionByName(cold_part)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark ``df`` for broadcast when a count proves it has at most ``max_rows`` rows.
+
+    The count is an action; use this on group-level tables (one row per group
+    or per group and key) that are cheap to count and reused by a large join.
+    Above the bound the table is joined by shuffle like any other.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from fleetbook import session as S
 from fleetbook.functions.jsonvars import FACT_KEY
-from fleetbook.operators import assemble, graph, intake as I, lookups as L, quality as Q
-from fleetbook.operators import relations as R, variables as V
+from fleetbook.operators import approx as A, assemble, graph, intake as I, lookups as L, quality as Q
+from fleetbook.operators import inheritance, learn, relations as R, variables as V
 from fleetbook.plans import snapshot as snap
 from fleetbook.plans.inventory import Inventory
+from fleetbook.streaming import jobs as ST
 from fleetbook.sources.tables import CORE_TABLES, read_inventory, read_table, stage_tables
 
 
@@ -454,3 +455,99 @@ def snapshot_version_diff(spark, sf_dir):
     new = snap.build_snapshot(after, root, _now(), source_id=f"{sf_dir} + intake")
     return snap.snapshot_diff(snap.read_version(spark, root, old.version),
                               snap.read_version(spark, root, new.version))
+
+
+# --- estimates -------------------------------------------------------------
+
+def approx_distinct_hosts_per_group(spark, sf_dir):
+    return A.distinct_hosts_per_group(_inv(spark, sf_dir).effective)
+
+
+def approx_group_size_quantiles(spark, sf_dir):
+    return A.group_size_quantiles(group_size_report(spark, sf_dir))
+
+
+def approx_distinct_targets_hourly(spark, sf_dir):
+    return A.distinct_targets_hourly(_lookups(spark, sf_dir))
+
+
+def approx_heavy_lookup_targets(spark, sf_dir):
+    return A.heavy_lookup_targets(_lookups(spark, sf_dir))
+
+
+def approx_distinct_values_per_key(spark, sf_dir):
+    return A.distinct_values_per_key(V.host_variable_pairs(_inv(spark, sf_dir).host_maps))
+
+
+# --- streams ---------------------------------------------------------------
+
+def stream_host_lookups(spark, sf_dir, work_dir: str | None = None):
+    """Answer the lookup stream from a snapshot built from the four tables."""
+    S.prepare(spark)
+    work = work_dir or S.new_work_dir(spark, "lookup-stream")
+    m = snap.build_snapshot(read_inventory(spark, sf_dir), f"{work}/snapshot", _now(), source_id=sf_dir)
+    answers = (snap.read_version(spark, f"{work}/snapshot", m.version).where(F.col("kind") == "host")
+               .select(F.col("name").alias("target"), F.lit(True).alias("found"),
+                       F.col("entry_json").alias("vars_json")))
+    q = ST.run_host_lookups(spark, sf_dir, answers, f"{work}/answers", f"{work}/checkpoint",
+                            file_glob="inv_lookups.parquet")
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/answers")
+
+
+def stream_intake_quarantine(spark, sf_dir, work_dir: str | None = None):
+    S.prepare(spark)
+    work = work_dir or S.new_work_dir(spark, "quarantine-stream")
+    q = ST.run_quarantine(spark, sf_dir, f"{work}/quarantine", f"{work}/checkpoint",
+                          file_glob="inv_host_intake.parquet")
+    q.awaitTermination()
+    return spark.read.parquet(f"{work}/quarantine")
+
+
+def stream_host_intake_upsert(spark, sf_dir, work_dir: str | None = None):
+    S.prepare(spark)
+    work = work_dir or S.new_work_dir(spark, "intake-stream")
+    upserter = ST.HostTableUpserter(spark, f"{work}/hosts", read_table(spark, sf_dir, "inv_host"))
+    q = ST.run_intake_upsert(spark, sf_dir, upserter, f"{work}/checkpoint", file_glob="inv_host_intake.parquet")
+    q.awaitTermination()
+    return upserter.hosts()
+
+
+# --- inheritance and learned suggestions -----------------------------------
+
+def effective_host_variables(spark, sf_dir):
+    """Each listed host's variables merged with those of all its groups."""
+    inv = _inv(spark, sf_dir)
+    depths = graph.group_depths(R.enabled_groups(inv.tables.group), inv.surviving_edges)
+    return inheritance.effective_host_variables(inv.effective, inv.group_vars, depths, inv.host_maps)
+
+
+def _parsed_hosts(host: DataFrame) -> DataFrame:
+    parsed = V._host_parse(host.select(F.col("id").alias("host_id"), "host", "variables"))
+    return parsed.where(F.col("obj").isNotNull())
+
+
+def predict_groups_for_ungrouped_hosts(spark, sf_dir, top_k: int = 3):
+    """Up to three suggested groups for each enabled host without an active group."""
+    inv = _inv(spark, sf_dir)
+    hosts = _parsed_hosts(R.enabled_hosts(inv.tables.host))
+    tokens = learn.host_tokens(hosts)
+    labels = inv.memberships.select("host_id", "group_id")
+    ungrouped = R.enabled_hosts(inv.tables.host).select(F.col("id").alias("host_id"), "host") \
+        .join(inv.active_hosts.select(F.col("id").alias("host_id")), "host_id", "left_anti")
+    query = tokens.join(ungrouped.select("host_id"), "host_id", "left_semi")
+    train = tokens.join(labels.select("host_id").distinct(), "host_id", "left_semi")
+    names = R.enabled_groups(inv.tables.group).select(F.col("id").alias("group_id"), F.col("name").alias("group_name"))
+    out = learn.suggest_groups(train, labels, query, names, top_k)
+    return ungrouped.join(out, "host_id").select("host_id", "host", "rank", "group_id", "group_name", "score")
+
+
+def cluster_hosts_by_variables(spark, sf_dir, k: int = 8):
+    """Active hosts clustered by their variables, with each cluster's signature."""
+    inv = _inv(spark, sf_dir)
+    hosts = _parsed_hosts(inv.active_hosts.select("id", "host", "variables"))
+    tokens = learn.host_tokens(hosts).checkpoint(eager=True)
+    assigned = learn.cluster_hosts(tokens, k)
+    summary = learn.describe_clusters(assigned, tokens)
+    return (assigned.join(hosts.select("host_id", "host"), "host_id").join(summary, "cluster")
+            .select("host_id", "host", "cluster", "cluster_size", "top_tokens"))
