@@ -78,12 +78,18 @@ def named_child_edges(group: DataFrame, childgroups: DataFrame) -> DataFrame:
 
 
 def groups_with_hosts(memberships: DataFrame) -> DataFrame:
-    """Distinct group ids that have at least one active member."""
+    """Distinct group ids that have at least one active member.
+
+    Also accepts a table already reduced to one row per such group.
+    """
     return memberships.select("group_id").distinct()
 
 
 def surviving_child_edges(named_edges: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Named edges whose child has direct active members (not recursive)."""
+    """Named edges whose child has direct active members (not recursive).
+
+    ``memberships`` may be the memberships or the groups that have members.
+    """
     with_hosts = groups_with_hosts(memberships).withColumnRenamed("group_id", "child_id")
     return named_edges.join(with_hosts, "child_id", "left_semi")
 
@@ -108,7 +114,10 @@ def active_hosts(memberships: DataFrame, host: DataFrame) -> DataFrame:
 
 
 def emitted_groups(group: DataFrame, memberships: DataFrame, surviving: DataFrame) -> DataFrame:
-    """Enabled groups with active hosts, surviving children, or both."""
+    """Enabled groups with active hosts, surviving children, or both.
+
+    ``memberships`` may be the memberships or the groups that have members.
+    """
     with_hosts = groups_with_hosts(memberships).withColumn("has_hosts", F.lit(True))
     with_children = (surviving.select(F.col("parent_id").alias("group_id")).distinct()
                      .withColumn("has_children", F.lit(True)))

@@ -1,8 +1,13 @@
 """The inventory pipeline as lazily built DataFrames over one table state.
 
 Each property is a DataFrame defined from the ones before it; nothing runs
-until an action. Reusing the same DataFrame objects lets Spark reuse shared
-exchanges inside one plan.
+until an action, with one exception: three group-level tables (the groups
+with active members, the surviving nesting edges and the emitted groups) are
+written once to the checkpoint folder. They hold one row per group or edge,
+not per host, and nearly every report reuses them several times; reading the
+written copy keeps the membership join and the group table from being
+re-derived at each use, which Catalyst prunes differently each time and so
+could not share, and a lost executor recomputes from them, not from the start.
 """
 
 from __future__ import annotations
@@ -13,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from fleetbook.functions.jsonvars import FACT_KEY
 from fleetbook.operators import assemble, graph, relations as R, variables as V
+from fleetbook.session import checkpoint_dir
 from fleetbook.sources.tables import InventoryTables
 
 
@@ -32,13 +38,19 @@ class Inventory:
         t = self.tables
         return R.active_memberships(t.group, t.host, t.hostgroups)
 
+    @cached_property
+    def groups_present(self) -> DataFrame:
+        """Ids of the groups with active members (one row per group), materialized once."""
+        checkpoint_dir(self.spark)
+        return R.groups_with_hosts(self.memberships).checkpoint(eager=True)
+
     @cached_property
     def named_edges(self) -> DataFrame:
         return R.named_child_edges(self.tables.group, self.tables.childgroups)
 
     @cached_property
     def surviving_edges(self) -> DataFrame:
-        return R.surviving_child_edges(self.named_edges, self.memberships)
+        return R.surviving_child_edges(self.named_edges, self.groups_present).checkpoint(eager=True)
 
     @cached_property
     def active_hosts(self) -> DataFrame:
@@ -46,7 +58,7 @@ class Inventory:
 
     @cached_property
     def emitted(self) -> DataFrame:
-        return R.emitted_groups(self.tables.group, self.memberships, self.surviving_edges)
+        return R.emitted_groups(self.tables.group, self.groups_present, self.surviving_edges).checkpoint(eager=True)
 
     @cached_property
     def host_lists(self) -> DataFrame:
