@@ -120,10 +120,14 @@ def missed_lookup_alerts(missed: DataFrame) -> DataFrame:
                  F.count_distinct("client").alias("n_clients")))
 
 
-def client_lookup_summary(lookups: DataFrame, maps: DataFrame, scope: DataFrame) -> DataFrame:
+def client_lookup_summary(lookups: DataFrame, maps: DataFrame, resolved: DataFrame) -> DataFrame:
     """Per client: host requests and misses, limit requests and empty ones.
 
-    ``scope`` is the (request_id, host_id) result of resolving limit requests.
+    ``resolved`` is the (target, host_id, host) result of resolving the
+    distinct limit targets. Whether a limit request selects anything depends
+    only on its target, so requests are counted per client and target and
+    joined to the set of selecting targets; the request-by-host scope is never
+    built.
     """
     reqs = requests(lookups)
     per = reqs.groupBy("client", "kind", "target").agg(F.count(F.lit(1)).alias("n"))
@@ -132,12 +136,11 @@ def client_lookup_summary(lookups: DataFrame, maps: DataFrame, scope: DataFrame)
                  .groupBy("client")
                  .agg(F.sum("n").alias("n_host"),
                       F.sum(F.when(~F.coalesce("found", F.lit(False)), F.col("n")).otherwise(0)).alias("n_host_missed")))
-    limits = reqs.where(F.col("kind") == "limit").select("request_id", "client")
-    selected = scope.select("request_id").distinct().withColumn("hit", F.lit(True))
-    limit_part = (limits.join(selected, "request_id", "left")
+    selecting = resolved.select("target").distinct().withColumn("hit", F.lit(True))
+    limit_part = (per.where(F.col("kind") == "limit").join(selecting, "target", "left")
                   .groupBy("client")
-                  .agg(F.count(F.lit(1)).alias("n_limit"),
-                       F.count(F.when(F.col("hit").isNull(), 1)).alias("n_limit_empty")))
+                  .agg(F.sum("n").alias("n_limit"),
+                       F.sum(F.when(F.col("hit").isNull(), F.col("n")).otherwise(0)).alias("n_limit_empty")))
     clients = reqs.select("client").distinct()
     return (clients.join(host_part, "client", "left").join(limit_part, "client", "left")
             .select("client",
@@ -159,16 +162,19 @@ def lookup_near_misses(lookups: DataFrame, maps: DataFrame) -> DataFrame:
             .select("target", "host", "n_requests"))
 
 
-def limit_scope_hosts(lookups: DataFrame, active: DataFrame, memberships: DataFrame,
-                      enabled_group: DataFrame, effective: DataFrame) -> DataFrame:
-    """Resolve each limit request to the active hosts it selects.
+def limit_targets(lookups: DataFrame) -> DataFrame:
+    """Distinct targets of limit requests."""
+    return requests(lookups, "limit").select("target").distinct()
+
+
+def resolve_limit_targets(targets: DataFrame, active: DataFrame, memberships: DataFrame,
+                          enabled_group: DataFrame, effective: DataFrame) -> DataFrame:
+    """(target, host_id, host) for every host each distinct target selects.
 
     A target selects the active host with that exact address, and all active
     members of enabled groups with that exact name and of the groups below
-    them. Targets are resolved once each, then joined back to the requests.
+    them (``effective`` already holds each group's nested members once).
     """
-    reqs = requests(lookups, "limit").select("request_id", "target")
-    targets = reqs.select("target").distinct()
     by_address = targets.join(
         active.select(F.col("host").alias("target"), F.col("id").alias("host_id"), "host"), "target")
     groups = enabled_group.select(F.col("id").alias("group_id"), F.col("name").alias("target"))
@@ -177,5 +183,14 @@ def limit_scope_hosts(lookups: DataFrame, active: DataFrame, memberships: DataFr
                 .join(effective.select("group_id", "host_id"), "group_id")
                 .join(host_addr, "host_id")
                 .select("target", "host_id", "host"))
-    resolved = by_address.unionByName(by_group).distinct()
+    return by_address.unionByName(by_group).distinct()
+
+
+def limit_scope_hosts(lookups: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Each limit request joined to the hosts its target selects.
+
+    Targets are resolved once each (``resolve_limit_targets``), then joined
+    back to the requests; a request that selects nothing gives no row.
+    """
+    reqs = requests(lookups, "limit").select("request_id", "target")
     return reqs.join(resolved, "target").select("request_id", "host_id", "host")

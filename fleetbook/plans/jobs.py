@@ -251,18 +251,21 @@ def missed_lookup_alerts(spark, sf_dir):
     return L.missed_lookup_alerts(L.missed_requests(_lookups(spark, sf_dir), _inv(spark, sf_dir).host_maps))
 
 
+def _resolved_limits(inv: Inventory, lookups: DataFrame) -> DataFrame:
+    return L.resolve_limit_targets(L.limit_targets(lookups), inv.active_hosts, inv.memberships,
+                                   R.enabled_groups(inv.tables.group), inv.effective)
+
+
 def limit_scope_hosts(spark, sf_dir):
     inv = _inv(spark, sf_dir)
-    return L.limit_scope_hosts(_lookups(spark, sf_dir), inv.active_hosts, inv.memberships,
-                               R.enabled_groups(inv.tables.group), inv.effective)
+    lk = _lookups(spark, sf_dir)
+    return L.limit_scope_hosts(lk, _resolved_limits(inv, lk))
 
 
 def client_lookup_summary(spark, sf_dir):
     inv = _inv(spark, sf_dir)
     lk = _lookups(spark, sf_dir)
-    scope = L.limit_scope_hosts(lk, inv.active_hosts, inv.memberships,
-                                R.enabled_groups(inv.tables.group), inv.effective)
-    return L.client_lookup_summary(lk, inv.host_maps, scope)
+    return L.client_lookup_summary(lk, inv.host_maps, _resolved_limits(inv, lk))
 
 
 def lookup_near_misses(spark, sf_dir):
