@@ -2,19 +2,26 @@
 
 The graph is a table of (parent_id, child_id) edges of any size. Searches run
 breadth-first as repeated joins of a frontier with the edge table; an anti-join
-against the pairs already found ends the search on cycles. Each level is
+against the pairs already found ends the search on cycles. Each new level is
 checkpointed to the shared checkpoint folder, which keeps the plan small and
-lets a lost executor recompute from the last level instead of from the start.
+lets a lost executor recompute from the last level instead of from the start;
+the result so far is the union of those written levels, never rewritten.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetbook.session import checkpoint_dir
 
 
+def _union(levels: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, levels)
+
+
 def _edges(named_edges: DataFrame) -> DataFrame:
     return named_edges.select(F.col("parent_id").alias("src"), F.col("child_id").alias("dst")).distinct()
 
@@ -28,23 +35,23 @@ def descendants(named_edges: DataFrame, max_levels: int | None = None) -> DataFr
     edges = _edges(named_edges).checkpoint(eager=True)
     frontier = edges.select(F.col("src").alias("ancestor_id"), F.col("dst").alias("descendant_id"),
                             F.lit(1).cast("bigint").alias("min_depth"))
-    found = frontier.checkpoint(eager=True)
-    frontier = found
+    levels = [frontier.checkpoint(eager=True)]
+    frontier = levels[0]
     level = 1
     while max_levels is None or level < max_levels:
+        seen = _union(levels).select("ancestor_id", "descendant_id")
         step = (frontier.join(edges, frontier["descendant_id"] == edges["src"])
                 .select("ancestor_id", F.col("dst").alias("descendant_id"))
                 .distinct()
-                .join(found.select("ancestor_id", "descendant_id"),
-                      ["ancestor_id", "descendant_id"], "left_anti")
+                .join(seen, ["ancestor_id", "descendant_id"], "left_anti")
                 .withColumn("min_depth", F.lit(level + 1).cast("bigint"))
                 .checkpoint(eager=True))
         if step.isEmpty():
             break
-        found = found.unionByName(step).checkpoint(eager=True)
+        levels.append(step)
         frontier = step
         level += 1
-    return found
+    return _union(levels)
 
 
 def scope_closure(surviving_edges: DataFrame) -> DataFrame:
@@ -93,21 +100,21 @@ def group_depths(enabled_groups: DataFrame, named_edges: DataFrame) -> DataFrame
     nodes = enabled_groups.select(F.col("id").alias("group_id"))
     children = edges.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("group_id")).distinct()
     roots = nodes.join(children, "group_id", "left_anti")
-    found = roots.withColumn("depth", F.lit(0).cast("bigint")).checkpoint(eager=True)
-    frontier = found
+    levels = [roots.withColumn("depth", F.lit(0).cast("bigint")).checkpoint(eager=True)]
+    frontier = levels[0]
     level = 0
     while True:
         step = (frontier.join(edges, frontier["group_id"] == edges["src"])
                 .select(F.col("dst").alias("group_id")).distinct()
-                .join(found.select("group_id"), "group_id", "left_anti")
+                .join(_union(levels).select("group_id"), "group_id", "left_anti")
                 .withColumn("depth", F.lit(level + 1).cast("bigint"))
                 .checkpoint(eager=True))
         if step.isEmpty():
             break
-        found = found.unionByName(step).checkpoint(eager=True)
+        levels.append(step)
         frontier = step
         level += 1
-    return nodes.join(found, "group_id", "left")
+    return nodes.join(_union(levels), "group_id", "left")
 
 
 def group_cycles(closure: DataFrame) -> DataFrame:
@@ -162,9 +169,9 @@ def host_group_paths(memberships: DataFrame, surviving_edges: DataFrame) -> Data
     edges = _edges(surviving_edges).where(F.col("src") != F.col("dst")).checkpoint(eager=True)
     nodes = (edges.select(F.col("src").alias("g")).union(edges.select(F.col("dst").alias("g")))
              .distinct())
-    paths = nodes.select(F.col("g").alias("top_group_id"), F.col("g").alias("member_group_id"),
-                         F.array(F.col("g")).alias("path")).checkpoint(eager=True)
-    frontier = paths
+    levels = [nodes.select(F.col("g").alias("top_group_id"), F.col("g").alias("member_group_id"),
+                           F.array(F.col("g")).alias("path")).checkpoint(eager=True)]
+    frontier = levels[0]
     while True:
         # extend upward: a parent of the current top becomes the new top
         step = (frontier.join(edges, frontier["top_group_id"] == edges["dst"])
@@ -174,9 +181,9 @@ def host_group_paths(memberships: DataFrame, surviving_edges: DataFrame) -> Data
                 .checkpoint(eager=True))
         if step.isEmpty():
             break
-        paths = paths.unionByName(step).checkpoint(eager=True)
+        levels.append(step)
         frontier = step
-    group_paths = paths.where(F.size("path") > 1)
+    group_paths = _union(levels).where(F.size("path") > 1)
     direct = memberships.select("host_id", "group_id",
                                 F.array(F.col("group_id")).alias("path"))
     nested = (memberships.select("host_id", F.col("group_id").alias("member_group_id"))
