@@ -76,6 +76,10 @@ class Inventory:
     def entries(self) -> DataFrame:
         return assemble.group_entries(self.emitted, self.host_lists, self.child_lists, self.group_vars)
 
+    @cached_property
+    def heads(self) -> DataFrame:
+        return assemble.entry_heads(self.emitted, self.groups_present, self.child_lists, self.group_vars)
+
     @cached_property
     def host_maps(self) -> DataFrame:
         return V.host_variable_maps(self.active_hosts, self.fact_key)

@@ -409,8 +409,8 @@ def refresh_inventory_snapshot(spark, sf_dir, root=None, max_age_s: float = 0, f
 
 def list_inventory_document(spark, sf_dir, out_dir: str | None = None):
     inv = _inv(spark, sf_dir)
-    assemble.check_reserved_names(inv.entries)
-    fragments = assemble.document_fragments(inv.snapshot_rows)
+    assemble.check_reserved_names(inv.emitted)
+    fragments = assemble.document_fragments(inv.heads, inv.memberships, inv.host_maps)
     path = out_dir or S.new_work_dir(spark, "document")
     fragments.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -35,7 +35,7 @@ def test_golden_document_file_is_valid_json(spark, gold, workdir):
     from fleetbook.operators import assemble
     from fleetbook.plans.inventory import Inventory
     inv = Inventory(read_inventory(spark, gold))
-    assemble.write_document(assemble.document_fragments(inv.snapshot_rows), out)
+    assemble.write_document(assemble.document_fragments(inv.heads, inv.memberships, inv.host_maps), out)
     text = "\n".join(l.rstrip("\n") for f in sorted(os.listdir(out)) if f.startswith("part-")
                      for l in open(os.path.join(out, f), encoding="utf-8"))
     assert json.loads(text) == EXPECTED_DOCUMENT
