@@ -100,6 +100,21 @@ def read_jdbc_table(spark: SparkSession, url: str, name: str, table: str | None
     return check_flag_types(name, reader.load())
 
 
+def read_jdbc_inventory(spark: SparkSession, url: str, properties: dict[str, str] | None = None,
+                        num_partitions: int = 1,
+                        bounds: dict[str, tuple[int, int]] | None = None) -> InventoryTables:
+    """Read the four source tables over JDBC, each split into id ranges.
+
+    ``bounds`` maps a table name to the id range used to cut its
+    ``num_partitions`` slices; a table without bounds is read in one slice.
+    Stage the result with ``stage_tables`` so later jobs read one fixed state.
+    """
+    bounds = bounds or {}
+    return InventoryTables(*(read_jdbc_table(spark, url, n, properties=properties,
+                                             num_partitions=num_partitions, bounds=bounds.get(n))
+                             for n in CORE_TABLES))
+
+
 def stage_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     """Write one staged Parquet copy of each table under ``out_dir``.
 
