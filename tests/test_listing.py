@@ -202,3 +202,26 @@ def test_snapshot_diff(spark, gold, workdir):
         snap.read_version(spark, root, old.version), snap.read_version(spark, root, new.version)).collect()}
     assert diff == {("host", "10.0.0.2"): "changed", ("host", "10.0.0.8"): "added", ("host", "10.0.0.7"): "removed",
                     ("group", "db"): "changed", ("group", "edge"): "changed", ("group", "tools"): "removed"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_document_equals_entries_and_hostvars(spark, workdir, scale):
+    """The fragment-built document equals one assembled from the entry tables."""
+    from tests.conftest import data_dir
+    folder = data_dir(scale)
+    got = document(spark, folder, workdir)
+    expected = {}
+    for r in jobs.group_entries(spark, folder).collect():
+        # a key is left out only when its column is null; JSON null variables stay
+        entry = {}
+        if r["hosts"] is not None:
+            entry["hosts"] = r["hosts"]
+        if r["children"] is not None:
+            entry["children"] = r["children"]
+        if r["vars_json"] is not None:
+            entry["vars"] = json.loads(r["vars_json"])
+        expected[r["group_name"]] = entry
+    hostvars = {r["host"]: json.loads(r["vars_json"])
+                for r in jobs.host_variable_maps(spark, folder).collect() if r["status"] == "ok"}
+    expected["_meta"] = {"hostvars": hostvars}
+    assert got == expected
