@@ -45,7 +45,11 @@ def suggest_groups(train_tokens: DataFrame, labels: DataFrame, query_tokens: Dat
     score = log P(g) + sum over tokens t of h of log P(t | g), with Laplace
     smoothing. Tokens of h unseen with g contribute the smoothing term, so
     only (h, g) pairs sharing a token are materialised and the rest of the
-    score is a per-group constant. The best ``top_k`` groups per host are kept.
+    score is a per-group constant. A group is suggested for a host only when
+    they share at least one token: a group with no evidence in common is never
+    a suggestion, however large its prior. The best ``top_k`` eligible groups
+    per host are kept (ties by group id); a host sharing no token with any
+    group gets no suggestion.
     """
     vocab = train_tokens.select("token").distinct().count() or 1
     n_train = labels.select("host_id").distinct().count() or 1
