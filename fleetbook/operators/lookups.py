@@ -44,9 +44,14 @@ def lookup_host_exact(lookups: DataFrame, maps: DataFrame) -> DataFrame:
     return answer(targets, host_answers(maps))
 
 
-def answer(df: DataFrame, answers: DataFrame, skew_safe: bool = False) -> DataFrame:
-    """Adds found and vars_json to rows with a target column; misses give {}."""
-    joined = (split_hot_join(df, answers, "target", "left") if skew_safe
+def answer(df: DataFrame, answers: DataFrame, skew_safe: bool = False,
+           counted: DataFrame | None = None) -> DataFrame:
+    """Adds found and vars_json to rows with a target column; misses give {}.
+
+    With ``skew_safe``, targets holding a large share of the rows of
+    ``counted`` (default ``df``) are answered from a broadcast.
+    """
+    joined = (split_hot_join(df, answers, "target", "left", counted=counted) if skew_safe
               else df.join(answers, "target", "left"))
     return (joined.withColumn("found", F.coalesce("found", F.lit(False)))
             .withColumn("vars_json", F.coalesce("vars_json", F.lit("{}"))))

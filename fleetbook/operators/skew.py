@@ -23,13 +23,17 @@ def hot_keys(big: DataFrame, key: str, hot_share: float = 0.01) -> list:
 
 
 def split_hot_join(big: DataFrame, keyed: DataFrame, key: str, how: str = "left",
-                   hot_share: float = 0.01) -> DataFrame:
+                   hot_share: float = 0.01, counted: DataFrame | None = None) -> DataFrame:
     """``big`` joined to ``keyed`` (at most one row per key) on ``key``.
 
     Hot keys are answered by broadcasting their few rows of ``keyed``; the
-    rest is a shuffle join.
+    rest is a shuffle join. ``counted`` is the table whose key counts decide
+    which keys are hot (default ``big``): passing a cheaper source of the same
+    keys, such as the rows before an expensive de-duplication, avoids running
+    that step twice. Which keys are hot only routes rows; the result is the
+    same join either way.
     """
-    hot = [k for k in hot_keys(big, key, hot_share) if k is not None]
+    hot = [k for k in hot_keys(big if counted is None else counted, key, hot_share) if k is not None]
     if not hot:
         return big.join(keyed, key, how)
     is_hot = F.col(key).isin(hot)

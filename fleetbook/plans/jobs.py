@@ -434,7 +434,8 @@ def lookup_host_variables(spark, sf_dir, root=None, now=None):
     load = lambda: read_inventory(spark, sf_dir)
     m, rebuilt = snap.refresh_snapshot(spark, load, root, now or _now(), max_age_s=float("inf"),
                                        source_id=sf_dir)
-    reqs = L.requests(_lookups(spark, sf_dir), "host").select("request_id", "target")
+    host_rows = _lookups(spark, sf_dir).where(F.col("kind") == "host")
+    reqs = L.requests(host_rows).select("request_id", "target")
 
     def answers_of(version):
         return (snap.read_version(spark, root, version).where(F.col("kind") == "host")
@@ -447,7 +448,10 @@ def lookup_host_variables(spark, sf_dir, root=None, now=None):
         if not missing.isEmpty():
             m = snap.build_snapshot(load(), root, now or _now(), source_id=sf_dir)
             answers = answers_of(m.version)
-    return L.answer(reqs, answers, skew_safe=True).select("request_id", "target", "found", "vars_json")
+    # hot targets are counted on the raw rows: copies barely change a share,
+    # and the request de-duplication (a shuffle of the whole log) runs once
+    return (L.answer(reqs, answers, skew_safe=True, counted=host_rows.select("target"))
+            .select("request_id", "target", "found", "vars_json"))
 
 
 def snapshot_version_diff(spark, sf_dir):
