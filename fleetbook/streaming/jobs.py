@@ -150,7 +150,14 @@ class HostTableUpserter:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._is_committed(batch_id):
             return
-        batch = batch.dropDuplicates(["change_id"]).withColumn("reason", I.quarantine_reason())
+        # the batch feeds both the quarantine and the merge: read and de-duplicate it once
+        batch = batch.dropDuplicates(["change_id"]).withColumn("reason", I.quarantine_reason()).persist()
+        try:
+            self._apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
         batch.where(F.col("reason").isNotNull()).select("change_id", "host", "reason") \
             .write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
         winners = I.winning_changes(batch.where(F.col("reason").isNull()).drop("reason"))
