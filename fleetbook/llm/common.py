@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from fleetbook.session import new_work_dir
 
@@ -57,13 +57,15 @@ def map_texts(df: DataFrame, text: str, keep: list[str], added: str,
     """
     spark = df.sparkSession
     bound_batches(spark)
-    rows = df.select(*[df[f"`{c}`"] for c in keep], df[f"`{text}`"].cast("string").alias("__text"))
-    schema = StructType([*rows.schema.fields[:-1], *StructType.fromDDL(added).fields])
+    place = keep.index(text) if text in keep and df.schema[text].dataType == StringType() else len(keep)
+    rows = df.select(*[df[f"`{c}`"] for c in keep],
+                     *[df[f"`{text}`"].cast("string").alias("__text")][:place == len(keep)])
+    schema = StructType([*rows.schema.fields[:len(keep)], *StructType.fromDDL(added).fields])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column(len(keep))
+            column = batch.column(place)
             for low, high in _cuts(column):
                 made = function(column.slice(low, high - low).fill_null("").to_pylist())
                 kept = [batch.column(i).slice(low, high - low) for i in range(len(keep))]

@@ -12,6 +12,7 @@ import base64
 import re
 from collections import Counter
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -232,14 +233,9 @@ def train(documents: DataFrame, rank_file: bytes, lang_col: str = "lang",
     return languages, chances
 
 
-def identify(documents: DataFrame, languages: list[str], chances: np.ndarray, rank_file: bytes,
-             keep: list[str] | None = None, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (its posterior, all languages being equally likely before).
-
-    A null text, one without letters and any text where no language was learned is
-    ``und`` with score 0. Languages with equal scores rank by name.
-    """
-    key = str(hash((rank_file, chances.tobytes()))).encode()
+def _namer(languages: list[str], chances: np.ndarray, rank_file: bytes):
+    """A function from texts to their languages and scores."""
+    key = sha256(rank_file + chances.tobytes()).digest()
 
     def run(texts: list[str]) -> list:
         if not languages:
@@ -250,11 +246,31 @@ def identify(documents: DataFrame, languages: list[str], chances: np.ndarray, ra
         none = ~logs.any(axis=1)
         return [[UNDETERMINED if n else languages[b] for n, b in zip(none, best)], np.where(none, 0.0, share)]
 
-    return map_texts(documents, text_col, keep or ["doc_id"], "lang_pred string, score double", run)
+    return run
 
 
-def learn_and_identify(documents: DataFrame, rank_file: bytes, use: Column | None = None,
-                       keep: list[str] | None = None) -> DataFrame:
-    """Learn from the documents that ``use`` allows, then name the language of all."""
+def identify(documents: DataFrame, rank_file: bytes, use: Column | None = None, id_col: str = "doc_id",
+             text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """Learn from the documents that ``use`` allows, then name the language of all.
+
+    Returns one row per document: the id, ``lang_pred`` and ``score``, its posterior
+    with all languages equally likely before. A null text, one without letters and
+    any text where no language was learned is ``und`` with score 0; of languages with
+    equal scores the first by name is taken.
+    """
     examples = documents if use is None else documents.where(F.coalesce(use, F.lit(False)))
-    return identify(documents, *train(examples, rank_file), rank_file, keep)
+    namer = _namer(*train(examples, rank_file, lang_col, text_col), rank_file)
+    return map_texts(documents, text_col, [id_col], "lang_pred string, score double", namer)
+
+
+def accepted(documents: DataFrame, rank_file: bytes, least: float = 0.5, text_col: str = "text",
+             lang_col: str = "lang") -> DataFrame:
+    """The documents, with all their columns, in a language that is recognised.
+
+    Documents without letters and those whose best language has a posterior below
+    ``least`` go. A missing language is filled in.
+    """
+    namer = _namer(*train(documents, rank_file, lang_col, text_col), rank_file)
+    named = map_texts(documents, text_col, documents.columns, "__lang string, __score double", namer)
+    return (named.where((F.col("__lang") != UNDETERMINED) & (F.col("__score") >= least))
+            .withColumn(lang_col, F.coalesce(lang_col, "__lang")).drop("__lang", "__score"))

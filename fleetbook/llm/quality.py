@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -136,20 +135,37 @@ def score(measured: DataFrame, model: Discriminant | None) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def classify(documents: DataFrame, labels: DataFrame, use: Column | None = None, id_col: str = "doc_id",
-             text_col: str = "text", label_col: str = "quality", keep: list[str] | None = None) -> DataFrame:
-    """Score all documents by a discriminant learned from the labelled ones.
+def _learn(measured: DataFrame, labels: DataFrame, use: Column | None, id_col: str, label_col: str):
+    """Fit on the rows of ``measured`` (``id``, ``stats``) that have a label.
 
-    ``labels`` holds ids with a label of 0 or 1; ``use``, a condition on the id,
-    leaves out documents to test on. An id with repeated labels counts for each
-    distinct one, and null labels count for none. Returns the id (or the ``keep``
-    columns), ``score`` from 0 to 1 and ``predicted``.
+    An id with repeated labels counts for each distinct one; null labels count for none.
     """
-    keep = keep or [id_col]
-    numbered = documents.withColumn("__id", F.col(id_col))
-    measured = written(document_statistics(numbered, [*keep, "__id"], text_col), "statistics")
-    marked = labels.select(F.col(id_col).alias("__id"), F.col(label_col).alias("label")).distinct()
+    marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).distinct()
     if use is not None:
         marked = marked.where(F.coalesce(use, F.lit(False)))
-    model = fit(measured.select("__id", "stats").join(marked, "__id"))
-    return score(measured.drop("__id"), model)
+    return fit(measured.select("id", "stats").join(marked, "id"))
+
+
+def classify(documents: DataFrame, labels: DataFrame, use: Column | None = None, id_col: str = "doc_id",
+             text_col: str = "text", label_col: str = "quality") -> DataFrame:
+    """Score all documents by a discriminant learned from the labelled ones.
+
+    ``labels`` holds ids with a label of 0 or 1; ``use``, a condition on the column
+    ``id``, leaves out documents to test on. Returns one row per document: the id,
+    ``score`` from 0 to 1 and ``predicted``, 1 from a score of 0.5 on.
+    """
+    measured = written(document_statistics(documents.select(F.col(id_col).alias("id"), text_col), ["id"], text_col),
+                       "statistics")
+    return score(measured, _learn(measured, labels, use, id_col, label_col)).withColumnRenamed("id", id_col)
+
+
+def accepted(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+             label_col: str = "quality") -> DataFrame:
+    """The documents, with all their columns, that a discriminant learned from all labels accepts."""
+    measured = document_statistics(documents.select(F.col(id_col).alias("id"), text_col), ["id"], text_col)
+    model = _learn(measured, labels, None, id_col, label_col)
+    if model is None:
+        return documents
+    scored = map_texts(documents, text_col, documents.columns, "__score double",
+                       lambda texts: [model.scores(np.array([statistics(t) for t in texts]))])
+    return scored.where("__score >= 0.5").drop("__score")
