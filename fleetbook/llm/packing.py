@@ -9,7 +9,10 @@ partition; what is left at its end is packed together in one further step.
 
 from __future__ import annotations
 
+import json
+import string
 from functools import lru_cache
+from unicodedata import is_normalized
 from zlib import crc32
 
 import numpy as np
@@ -22,7 +25,7 @@ from fleetbook.llm.common import map_texts, written
 
 SEQUENCE = 2048
 END_ID = 1
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 LONGEST_CACHED = 64
 BUCKETS, DIMENSIONS, BITS = 256, 4, 10
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -32,7 +35,9 @@ class WordTokenizer(dict):
     """Token ids of the words met so far, as little-endian unsigned 32-bit integers.
 
     White space never belongs to a token of the vocabularies this is for, so a
-    text's ids are those of its words one after another.
+    text's ids are those of its words one after another. Most new words are
+    letters with or without punctuation behind them. Their letters are merged by
+    rank many words at a time; all other words go through the tokenizer itself.
     """
 
     def __init__(self, definition: str):
@@ -40,38 +45,90 @@ class WordTokenizer(dict):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-
         self.unknown: list[bytes] = []
-
-    def __missing__(self, word: bytes) -> bytes:
+        self.tails = {"": b""}
+        self._read_merges(json.loads(definition)["model"])
+
+    def _read_merges(self, model: dict) -> None:
+        """The merges as ranks, with a zero byte for the end of a word, which joins first."""
+        import tiktoken
+        from tokenizers.pre_tokenizers import ByteLevel
+        names = sorted(ByteLevel.alphabet())
+        shown = [c for c in names if ord(c) < 256]
+        moved = [b for b in range(256) if chr(b) not in shown]
+        byte = {ord(c): ord(c) for c in shown} | {256 + i: b for i, b in enumerate(moved)}
+        suffix = model["end_of_word_suffix"]
+
+        def raw(token: str) -> bytes:
+            end = token.endswith(suffix)
+            return bytes(byte[ord(c)] for c in token[:len(token) - end * len(suffix)]) + b"\0" * end
+
+        ranks = {bytes([b]): b for b in range(256)}
+        self.ids = np.zeros(512 + len(model["merges"]), "<u4")
+        for name, number in byte.items():
+            self.ids[number] = model["vocab"][chr(name)]
+            self.ids[256 + number] = model["vocab"][chr(name) + suffix]
+            if number:
+                ranks[bytes([number, 0])] = 256 + number
+        for i, merge in enumerate(model["merges"], 512):
+            token = "".join(merge.split(" ") if isinstance(merge, str) else merge)
+            ranks.setdefault(raw(token), i)
+            self.ids[i] = model["vocab"][token]
+        self.ends = np.zeros(len(self.ids), bool)
+        self.ends[[rank for token, rank in ranks.items() if token.endswith(b"\0")]] = True
+        # Ranks must be consecutive for the encoder; one stands for the pair of two ends.
+        ranks[b"\0\0"] = 256
+        self.merger = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+
+    def __missing__(self, word: bytes) -> None:
         self.unknown.append(word)
-        return b""
+
+    def _by_tokenizer(self, words: list[str]) -> list[bytes]:
+        coded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(c.ids, "<u4").tobytes() for c in coded]
 
     def _learn(self) -> None:
-        words = list(set(self.unknown))
-        for start in range(0, len(words), 10_000):
-            part = words[start:start + 10_000]
-            coded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(part, coded))
+        plain, letters, tails, other = [], [], [], []
+        for word in set(self.unknown):
+            text = word.decode()
+            stem = text.rstrip(string.punctuation)
+            low = stem.lower()
+            if low.isalpha() and stem.isalpha() and "\u03a3" not in stem and is_normalized("NFC", stem):
+                plain.append(word)
+                letters.append(low)
+                tails.append(text[len(stem):])
+            else:
+                other.append(word)
+        new = list(set(tails) - self.tails.keys())
+        self.tails.update(zip(new, self._by_tokenizer(new)))
+        self.update(zip(other, self._by_tokenizer([w.decode() for w in other])))
+        if plain:
+            ranks = np.array(self.merger.encode_ordinary("\0".join([*letters, ""])), np.int64)
+            data = self.ids[ranks].tobytes()
+            stops = (4 * (np.flatnonzero(self.ends[ranks]) + 1)).tolist()
+            self.update((w, data[a:b] + self.tails[t]) for w, a, b, t in zip(plain, [0, *stops], stops, tails))
+        if len(self.tails) > CACHED_WORDS:
+            self.tails = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text; words not met before are coded together, then their texts anew."""
+        """The ids of each text; words not met before are left open and filled in together."""
         if len(self) > CACHED_WORDS:
             self.clear()
-        split, ids, again = [t.encode().split() for t in texts], [], []
-        for i, words in enumerate(split):
+        split, coded, open_texts = [t.encode().split() for t in texts], [], []
+        for words in split:
             before = len(self.unknown)
-            ids.append(b"".join(map(self.__getitem__, words)))
-            if len(self.unknown) > before:
-                again.append(i)
-        if again:
-            self._learn()
-            for i in again:
-                ids[i] = b"".join(map(self.__getitem__, split[i]))
-            for word in {w for w in self.unknown if len(w) > LONGEST_CACHED}:
-                del self[word]
-            self.unknown.clear()
-        return ids
+            coded.append(list(map(self.__getitem__, words)))
+            open_texts.append(len(self.unknown) - before)
+        self._learn()
+        for words, ids, count in zip(split, coded, open_texts):
+            at = -1
+            for _ in range(count):
+                at = ids.index(None, at + 1)
+                ids[at] = self[words[at]]
+        for word in {w for w in self.unknown if len(w) > LONGEST_CACHED}:
+            del self[word]
+        self.unknown.clear()
+        return list(map(b"".join, coded))
 
 
 @lru_cache(2)
