@@ -118,7 +118,7 @@ def _among(points: np.ndarray, ids: np.ndarray, beam: int):
 def build_graph(vectors: np.ndarray) -> list[np.ndarray]:
     """Neighbour arrays from the top layer down; layer ``l`` covers the first points only."""
     points = lifted(vectors)
-    sizes = [len(points)]
+    sizes = [len(vectors)]
     while sizes[0] > SIDE_BY_SIDE:
         sizes.insert(0, sizes[0] // LAYER_RATIO)
     layers: list[np.ndarray] = []

@@ -52,8 +52,8 @@ def _fingerprint(text: str, words_per_shingle: int) -> int:
 
 
 def fingerprints(documents: DataFrame, keep: list[str], text_col: str = "text",
-                 words_per_shingle: int = 3) -> DataFrame:
-    """Add ``fp``, the fingerprint of each whole text as a signed 64-bit integer.
+                 words_per_shingle: int = 3, name: str = "fp") -> DataFrame:
+    """Add the column ``name``, the fingerprint of each whole text as a signed 64-bit integer.
 
     A bit is set when it is set in more than half of the hashes of all word
     shingles. Only A-Z are lower-cased and only ASCII white space parts words.
@@ -62,7 +62,7 @@ def fingerprints(documents: DataFrame, keep: list[str], text_col: str = "text",
     def run(texts: list[str]) -> list:
         return [np.array([_fingerprint(t, words_per_shingle) for t in texts], np.uint64).view(np.int64)]
 
-    return map_texts(documents, text_col, keep, "fp long", run)
+    return map_texts(documents, text_col, keep, f"{name} long", run)
 
 
 def _pair_masks() -> np.ndarray:
@@ -237,10 +237,11 @@ def deduplicated(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     which nothing has an id keeps one document as well.
     """
     numbered = documents.withColumn("__id", F.col(id_col))
-    docs = written(fingerprints(numbered, numbered.columns, text_col, words_per_shingle), "fingerprinted")
-    small = docs.select(F.col("__id").alias("id"), "fp")
+    docs = written(fingerprints(numbered, numbered.columns, text_col, words_per_shingle, "__fp"), "fingerprinted")
+    small = docs.select(F.col("__id").alias("id"), F.col("__fp").alias("fp"))
+    first = F.min_by(F.struct("fp", "id"), F.struct(F.col("id").isNull(), "id", "fp"))
     kept = (small.groupBy("fp").agg(F.min("id").alias("id")).join(groups(small, max_bits), "fp")
-            .groupBy("root").agg(F.min_by(F.struct("fp", "id"), F.struct(F.col("id").isNull(), "id", "fp")).alias("k"))
-            .select("k.fp", "k.id"))
-    return (docs.join(kept, "fp").where(F.col("__id").eqNullSafe(F.col("id")))
-            .dropDuplicates(["fp"]).select(*documents.columns))
+            .groupBy("root").agg(first.alias("first")).select(F.col("first.fp").alias("__fp"),
+                                                              F.col("first.id").alias("__first")))
+    return (docs.join(kept, "__fp").where(F.col("__id").eqNullSafe(F.col("__first")))
+            .dropDuplicates(["__fp"]).select(*[F.col(f"`{c}`") for c in documents.columns]))
