@@ -26,7 +26,7 @@ def _edges(named_edges: DataFrame) -> DataFrame:
     return named_edges.select(F.col("parent_id").alias("src"), F.col("child_id").alias("dst")).distinct()
 
 
-def descendants(named_edges: DataFrame, max_levels: int | None = None) -> DataFrame:
+def descendants(named_edges: DataFrame) -> DataFrame:
     """(ancestor_id, descendant_id, min_depth) for every pair joined by a path.
 
     A group is its own descendant only when it lies on a cycle or a self-loop.
@@ -38,7 +38,7 @@ def descendants(named_edges: DataFrame, max_levels: int | None = None) -> DataFr
     levels = [frontier.checkpoint(eager=True)]
     frontier = levels[0]
     level = 1
-    while max_levels is None or level < max_levels:
+    while True:
         seen = _union(levels).select("ancestor_id", "descendant_id")
         step = (frontier.join(edges, frontier["descendant_id"] == edges["src"])
                 .select("ancestor_id", F.col("dst").alias("descendant_id"))

@@ -18,7 +18,7 @@ from fleetbook.operators.skew import broadcast_if_small
 
 def address_tokens(host: Column) -> Column:
     first = F.regexp_extract(host, r"^([A-Za-z]+)[0-9]", 1)
-    second = F.regexp_extract(host, r"^[^.]+\.([^.]+)\.", 1)
+    second = F.regexp_extract(host, r"^(?![0-9.]+$)[^.]+\.([^.]+)\.", 1)
     return F.filter(F.array(F.when(first != "", F.concat(F.lit("addr="), first)),
                             F.when(second != "", F.concat(F.lit("site="), second))),
                     lambda x: x.isNotNull())
@@ -73,17 +73,19 @@ def suggest_groups(train_tokens: DataFrame, labels: DataFrame, query_tokens: Dat
             .join(groups, "group_id").select("host_id", "group_id", "group_name", "score", "rank"))
 
 
-def cluster_hosts(tokens: DataFrame, k: int = 8, num_features: int = 1 << 12, seed: int = 7,
+def cluster_hosts(hosts: DataFrame, tokens: DataFrame, k: int = 8, num_features: int = 1 << 12, seed: int = 7,
                   max_iter: int = 20) -> DataFrame:
     """(host_id, cluster) by k-means over hashed, L2-normalised token vectors.
 
-    k-means runs as distributed iterations over the host vectors; only the k
+    A host without tokens has an empty vector. k-means runs as distributed iterations over the host vectors; only the k
     centres travel to the driver.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import HashingTF, Normalizer
 
-    docs = tokens.groupBy("host_id").agg(F.collect_set("token").alias("tokens"))
+    listed = tokens.groupBy("host_id").agg(F.collect_set("token").alias("tokens"))
+    docs = hosts.join(listed, "host_id", "left").withColumn(
+        "tokens", F.coalesce("tokens", F.array().cast("array<string>")))
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features, binary=True).transform(docs)
     vec = Normalizer(inputCol="tf", outputCol="features", p=2.0).transform(tf)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(vec)

@@ -125,11 +125,10 @@ def missed_lookup_alerts(missed: DataFrame) -> DataFrame:
                  F.count_distinct("client").alias("n_clients")))
 
 
-def client_lookup_summary(lookups: DataFrame, maps: DataFrame, resolved: DataFrame) -> DataFrame:
+def client_lookup_summary(lookups: DataFrame, maps: DataFrame, selecting: DataFrame) -> DataFrame:
     """Per client: host requests and misses, limit requests and empty ones.
 
-    ``resolved`` is the (target, host_id, host) result of resolving the
-    distinct limit targets. Whether a limit request selects anything depends
+    ``selecting`` holds every ``target`` that selects at least one host. Whether a limit request selects anything depends
     only on its target, so requests are counted per client and target and
     joined to the set of selecting targets; the request-by-host scope is never
     built.
@@ -141,7 +140,7 @@ def client_lookup_summary(lookups: DataFrame, maps: DataFrame, resolved: DataFra
                  .groupBy("client")
                  .agg(F.sum("n").alias("n_host"),
                       F.sum(F.when(~F.coalesce("found", F.lit(False)), F.col("n")).otherwise(0)).alias("n_host_missed")))
-    selecting = resolved.select("target").distinct().withColumn("hit", F.lit(True))
+    selecting = selecting.select("target").distinct().withColumn("hit", F.lit(True))
     limit_part = (per.where(F.col("kind") == "limit").join(selecting, "target", "left")
                   .groupBy("client")
                   .agg(F.sum("n").alias("n_limit"),

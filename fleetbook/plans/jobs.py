@@ -163,8 +163,12 @@ def group_variable_pairs(spark, sf_dir):
     return V.group_variable_pairs(_inv(spark, sf_dir).group_vars).drop("_val")
 
 
-def invalid_variables(spark, sf_dir):
-    return _inv(spark, sf_dir).invalid
+def invalid_variables(spark, sf_dir, strict: bool = False):
+    """Rows whose variables are no object; in strict mode one that the listing shows fails the job."""
+    invalid = _inv(spark, sf_dir).invalid
+    if strict and not invalid.where("emitted").isEmpty():
+        raise snap.InvalidVariablesError("rows that the listing shows have invalid variables")
+    return invalid
 
 
 def json_validity_profile(spark, sf_dir):
@@ -247,8 +251,15 @@ def top_missed_addresses(spark, sf_dir):
     return L.top_missed_addresses(_lookups(spark, sf_dir), _inv(spark, sf_dir).host_maps)
 
 
-def missed_lookup_alerts(spark, sf_dir):
-    return L.missed_lookup_alerts(L.missed_requests(_lookups(spark, sf_dir), _inv(spark, sf_dir).host_maps))
+def missed_lookup_alerts(spark, sf_dir, work_dir: str | None = None):
+    """Stream the lookup log into alerts per missed address and day; the log is taken as complete."""
+    work = work_dir or S.new_work_dir(spark, "alert-stream")
+    answers = L.host_answers(_inv(spark, sf_dir).host_maps).select("target")
+    answers.write.mode("overwrite").parquet(f"{work}/known")
+    alerts = ST.MissedLookupAlerts(spark, work, spark.read.parquet(f"{work}/known"))
+    ST.run_missed_alerts(spark, sf_dir, alerts, f"{work}/checkpoint").awaitTermination()
+    alerts.close()
+    return alerts.alerts()
 
 
 def _resolved_limits(inv: Inventory, lookups: DataFrame) -> DataFrame:
@@ -265,7 +276,9 @@ def limit_scope_hosts(spark, sf_dir):
 def client_lookup_summary(spark, sf_dir):
     inv = _inv(spark, sf_dir)
     lk = _lookups(spark, sf_dir)
-    return L.client_lookup_summary(lk, inv.host_maps, _resolved_limits(inv, lk))
+    # A scope selects a host exactly when it names an active address or a listed group.
+    selecting = inv.active_hosts.select(F.col("host").alias("target")).union(inv.emitted.select("group_name"))
+    return L.client_lookup_summary(lk, inv.host_maps, selecting)
 
 
 def lookup_near_misses(spark, sf_dir):
@@ -332,11 +345,13 @@ def assign_host_ids(spark, sf_dir):
 
 
 def upsert_host_intake(spark, sf_dir, out_dir: str | None = None):
-    """Merge the feed into the host table and write the result as a new version."""
-    merged = I.upsert_host_intake(_intake(spark, sf_dir), read_table(spark, sf_dir, "inv_host"))
+    """Merge the feed into the host table as a new version; invalid changes go to a quarantine beside it."""
+    intake = _intake(spark, sf_dir)
+    merged = I.upsert_host_intake(intake, read_table(spark, sf_dir, "inv_host"))
     path = out_dir or S.new_work_dir(spark, "hosts")
-    merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    I.intake_quarantine(intake).write.mode("errorifexists").parquet(f"{path}/quarantine")
+    merged.write.mode("errorifexists").parquet(f"{path}/hosts")
+    return spark.read.parquet(f"{path}/hosts")
 
 
 def _merged_tables(spark, sf_dir):
@@ -408,12 +423,15 @@ def refresh_inventory_snapshot(spark, sf_dir, root=None, max_age_s: float = 0, f
 
 
 def list_inventory_document(spark, sf_dir, out_dir: str | None = None):
+    """The whole listing as one JSON document: numbered fragments, and text parts in their order."""
     inv = _inv(spark, sf_dir)
     assemble.check_reserved_names(inv.emitted)
     fragments = assemble.document_fragments(inv.heads, inv.memberships, inv.host_maps)
     path = out_dir or S.new_work_dir(spark, "document")
-    fragments.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    fragments.write.mode("errorifexists").parquet(f"{path}/fragments")
+    written = spark.read.parquet(f"{path}/fragments")
+    assemble.write_document(written, f"{path}/text")
+    return written
 
 
 def export_inventory_json(spark, sf_dir, out_dir: str | None = None):
@@ -496,27 +514,24 @@ def stream_host_lookups(spark, sf_dir, work_dir: str | None = None):
     answers = (snap.read_version(spark, f"{work}/snapshot", m.version).where(F.col("kind") == "host")
                .select(F.col("name").alias("target"), F.lit(True).alias("found"),
                        F.col("entry_json").alias("vars_json")))
-    q = ST.run_host_lookups(spark, sf_dir, answers, f"{work}/answers", f"{work}/checkpoint",
-                            file_glob="inv_lookups.parquet")
-    q.awaitTermination()
-    return spark.read.parquet(f"{work}/answers")
+    ST.run_host_lookups(spark, sf_dir, answers, f"{work}/answers", f"{work}/checkpoint").awaitTermination()
+    return ST.read_output(spark, f"{work}/answers")
 
 
 def stream_intake_quarantine(spark, sf_dir, work_dir: str | None = None):
+    """Write invalid rows of the change feed to a table of their own as they arrive."""
     S.prepare(spark)
     work = work_dir or S.new_work_dir(spark, "quarantine-stream")
-    q = ST.run_quarantine(spark, sf_dir, f"{work}/quarantine", f"{work}/checkpoint",
-                          file_glob="inv_host_intake.parquet")
-    q.awaitTermination()
-    return spark.read.parquet(f"{work}/quarantine")
+    ST.run_quarantine(spark, sf_dir, f"{work}/quarantine", f"{work}/checkpoint").awaitTermination()
+    return ST.read_output(spark, f"{work}/quarantine")
 
 
 def stream_host_intake_upsert(spark, sf_dir, work_dir: str | None = None):
+    """Merge the change feed into the host table as it arrives."""
     S.prepare(spark)
     work = work_dir or S.new_work_dir(spark, "intake-stream")
     upserter = ST.HostTableUpserter(spark, f"{work}/hosts", read_table(spark, sf_dir, "inv_host"))
-    q = ST.run_intake_upsert(spark, sf_dir, upserter, f"{work}/checkpoint", file_glob="inv_host_intake.parquet")
-    q.awaitTermination()
+    ST.run_intake_upsert(spark, sf_dir, upserter, f"{work}/checkpoint").awaitTermination()
     return upserter.hosts()
 
 
@@ -530,12 +545,15 @@ def effective_host_variables(spark, sf_dir):
 
 
 def _parsed_hosts(host: DataFrame) -> DataFrame:
-    parsed = V._host_parse(host.select(F.col("id").alias("host_id"), "host", "variables"))
-    return parsed.where(F.col("obj").isNotNull())
+    """Hosts with their variables as a map, null when invalid: those keep the tokens of their address."""
+    return V._host_parse(host.select(F.col("id").alias("host_id"), "host", "variables"))
 
 
 def predict_groups_for_ungrouped_hosts(spark, sf_dir, top_k: int = 3):
-    """Up to three suggested groups for each enabled host without an active group."""
+    """Up to three suggested groups for each enabled host without an active group.
+
+    A host that shares nothing with any group has one row without a suggestion.
+    """
     inv = _inv(spark, sf_dir)
     hosts = _parsed_hosts(R.enabled_hosts(inv.tables.host))
     tokens = learn.host_tokens(hosts)
@@ -546,7 +564,7 @@ def predict_groups_for_ungrouped_hosts(spark, sf_dir, top_k: int = 3):
     train = tokens.join(labels.select("host_id").distinct(), "host_id", "left_semi")
     names = R.enabled_groups(inv.tables.group).select(F.col("id").alias("group_id"), F.col("name").alias("group_name"))
     out = learn.suggest_groups(train, labels, query, names, top_k)
-    return ungrouped.join(out, "host_id").select("host_id", "host", "rank", "group_id", "group_name", "score")
+    return ungrouped.join(out, "host_id", "left").select("host_id", "host", "rank", "group_id", "group_name", "score")
 
 
 def cluster_hosts_by_variables(spark, sf_dir, k: int = 8):
@@ -554,7 +572,7 @@ def cluster_hosts_by_variables(spark, sf_dir, k: int = 8):
     inv = _inv(spark, sf_dir)
     hosts = _parsed_hosts(inv.active_hosts.select("id", "host", "variables"))
     tokens = learn.host_tokens(hosts).checkpoint(eager=True)
-    assigned = learn.cluster_hosts(tokens, k)
+    assigned = learn.cluster_hosts(hosts.select("host_id"), tokens, k)
     summary = learn.describe_clusters(assigned, tokens)
     return (assigned.join(hosts.select("host_id", "host"), "host_id").join(summary, "cluster")
             .select("host_id", "host", "cluster", "cluster_size", "top_tokens"))

@@ -1,97 +1,171 @@
-"""Streaming jobs: answering lookups, quarantining and applying host changes.
+"""Streaming jobs: answering lookups, alerting on misses, quarantining and applying host changes.
 
-Each job reads its source as a stream of Parquet files, keeps its progress in
-a checkpoint folder and writes to its own output folder, so a stopped job
-restarts where it left off without losing or repeating output. Re-sent rows
-are removed with watermark-bounded de-duplication; the watermark delay must
-cover the longest time a copy can trail its original.
+Each job reads its source as a stream of Parquet files and keeps its progress in
+a checkpoint folder. Every micro-batch writes to a folder of its own, which a
+replay overwrites, so a stopped job restarts without losing or repeating output.
+A re-sent row repeats its time stamp; it is recognised by comparing a batch with
+what earlier batches wrote for the same days, however late it comes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructType
 
 from fleetbook.operators import intake as I
-from fleetbook.operators.lookups import utc_day
+from fleetbook.operators.lookups import answer, missed_lookup_alerts, utc_day
 from fleetbook.operators.positions import with_position
 from fleetbook.sources.tables import schema_of
 
+NO_DAY = dt.date(1970, 1, 1)
+
+
+def _status(spark: SparkSession, path: str):
+    """The file system and path object of a path in any store that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    store, place = _status(spark, path)
+    return store.exists(place)
+
+
+def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of a table in ``folder``: its part files, or one Parquet file of its name.
 
-def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None,
-                file_glob: str | None = None) -> DataFrame:
-    """A stream of Parquet files arriving in folder ``path``; ``file_glob`` picks
-    which file names in the folder belong to the table."""
+    Spark streams folders only, so a lone file is picked from the parent folder by name.
+    A folder without such a table receives the table's files itself.
+    """
     reader = spark.readStream.schema(schema_of(table))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    store, place = _status(spark, path)
+    if not store.exists(place):
+        return reader.parquet(folder)
+    if store.getFileStatus(place).isFile():
+        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
     return reader.parquet(path)
 
 
-def _write(df: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    w = (df.writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", checkpoint).outputMode("append"))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+def start(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """Apply a function to each micro-batch until all input that is there now is done."""
+    return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def _day(time: Column) -> Column:
+    return F.coalesce(utc_day(time), F.lit(NO_DAY))
+
+
+def _earlier(spark: SparkSession, out: str, schema: StructType, batch_id: int) -> DataFrame:
+    """What the batches before this one wrote."""
+    full = StructType([*schema.fields]).add("batch", LongType())
+    if not exists(spark, out):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(out).where(F.col("batch") < batch_id)
+
 
+def write_new(batch: DataFrame, batch_id: int, key: str, out: str,
+              finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Write the rows (with a ``day``) whose key no earlier batch wrote, after ``finish``."""
+    keys = batch.select("day", key)
+    fresh = (batch.dropDuplicates([key])
+             .join(_earlier(batch.sparkSession, out, keys.schema, batch_id), ["day", key], "left_anti"))
+    finish(fresh).write.mode("overwrite").partitionBy("day").parquet(f"{out}/batch={batch_id}")
 
-def host_lookup_answers(stream: DataFrame, answers: DataFrame, delay: str = "3 days") -> DataFrame:
-    """Host requests, each request id once, joined to the per-address answers.
+
+def read_output(spark: SparkSession, out: str) -> DataFrame:
+    """All rows that a job has written, without the columns of its folders."""
+    return spark.read.parquet(out).drop("batch", "day")
+
+
+def run_host_lookups(spark: SparkSession, source: str, answers: DataFrame, out: str, checkpoint: str,
+                     files_per_batch: int | None = None) -> StreamingQuery:
+    """Answer each host request once.
 
     ``answers`` is a static table (target, found, vars_json) taken from a
     snapshot; misses get found false and {}.
     """
-    reqs = (stream.where(F.col("kind") == "host")
-            .withWatermark("requested_at", delay)
-            .dropDuplicatesWithinWatermark(["request_id"]))
-    joined = reqs.join(answers, "target", "left")
-    return joined.select("request_id", "target",
-                         F.coalesce("found", F.lit(False)).alias("found"),
-                         F.coalesce("vars_json", F.lit("{}")).alias("vars_json"))
+    def answered(requests: DataFrame) -> DataFrame:
+        return answer(requests, answers).select("request_id", "target", "found", "vars_json", "day")
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        requests = (batch.where(F.col("kind") == "host")
+                    .select("request_id", "target", _day(F.col("requested_at")).alias("day")))
+        write_new(requests, batch_id, "request_id", out, answered)
 
-def run_host_lookups(spark: SparkSession, source: str, answers: DataFrame, out: str, checkpoint: str,
-                     files_per_batch: int | None = None, delay: str = "3 days",
-                     file_glob: str | None = None) -> StreamingQuery:
-    stream = read_stream(spark, source, "inv_lookups", files_per_batch, file_glob)
-    return _write(host_lookup_answers(stream, answers, delay), out, checkpoint)
+    return start(read_stream(spark, source, "inv_lookups", files_per_batch), apply, checkpoint)
 
 
-def quarantine_stream(stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Invalid change rows with the first failing check, each change id once."""
-    changes = (stream.withWatermark("received_at", delay)
-               .dropDuplicatesWithinWatermark(["change_id"]))
-    return (changes.withColumn("reason", I.quarantine_reason())
-            .where(F.col("reason").isNotNull()).select("change_id", "host", "reason"))
+def run_quarantine(spark: SparkSession, source: str, out: str, checkpoint: str,
+                   files_per_batch: int | None = None) -> StreamingQuery:
+    """Write each invalid change once, with the first check it fails."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        invalid = (batch.withColumn("reason", I.quarantine_reason()).where(F.col("reason").isNotNull())
+                   .select("change_id", "host", "reason", _day(F.col("received_at")).alias("day")))
+        write_new(invalid, batch_id, "change_id", out)
 
+    return start(read_stream(spark, source, "inv_host_intake", files_per_batch), apply, checkpoint)
 
-def run_quarantine(spark: SparkSession, source: str, out: str, checkpoint: str,
-                   files_per_batch: int | None = None, delay: str = "1 day",
-                   file_glob: str | None = None) -> StreamingQuery:
-    stream = read_stream(spark, source, "inv_host_intake", files_per_batch, file_glob)
-    return _write(quarantine_stream(stream, delay), out, checkpoint)
 
+class MissedLookupAlerts:
+    """Alerts on requested addresses that miss the inventory, one per address and day.
 
-def missed_alerts_stream(stream: DataFrame, answers: DataFrame, delay: str = "2 days") -> DataFrame:
-    """Per missed address and UTC day, emitted once the watermark passes the day."""
-    reqs = (stream.where(F.col("kind") == "host")
-            .withWatermark("requested_at", delay)
-            .dropDuplicatesWithinWatermark(["request_id"]))
-    missed = reqs.join(answers.select("target"), "target", "left_anti")
-    return (missed.groupBy("target", F.window("requested_at", "1 day").alias("w"))
-            .agg(F.min("requested_at").alias("first_at"), F.count(F.lit(1)).alias("n_requests"),
-                 F.size(F.collect_set("client")).cast("bigint").alias("n_clients"))
-            .select("target", utc_day(F.col("w.start")).alias("day"), "first_at", "n_requests", "n_clients"))
+    A day is complete once a request ``delay_days`` later has come; its alerts are then
+    published and never change. Missed requests that come for a published day go to a
+    table of their own. ``close`` publishes the remaining days of an input that has ended.
+    """
+
+    COLUMNS = ["request_id", "target", "requested_at", "client", "day"]
+
+    def __init__(self, spark: SparkSession, root: str, answers: DataFrame, delay_days: int = 2):
+        self.spark, self.root, self.delay = spark, root.rstrip("/"), dt.timedelta(days=delay_days)
+        self.known = answers.select("target")
 
+    def _published(self, batch_id: int) -> DataFrame:
+        day = self.spark.createDataFrame([], "day date").schema
+        return _earlier(self.spark, f"{self.root}/alerts", day, batch_id).select("day").distinct()
 
-def run_missed_alerts(spark: SparkSession, source: str, answers: DataFrame, out: str, checkpoint: str,
-                      files_per_batch: int | None = None, delay: str = "2 days",
-                      file_glob: str | None = None) -> StreamingQuery:
-    stream = read_stream(spark, source, "inv_lookups", files_per_batch, file_glob)
-    return _write(missed_alerts_stream(stream, answers, delay), out, checkpoint)
+    def _publish(self, due: DataFrame, published: DataFrame, batch_id: int) -> None:
+        due = due.join(published, "day", "left_anti").drop("day", "batch")
+        missed_lookup_alerts(due).withColumn("alert_day", F.col("day")).write.mode("overwrite") \
+            .partitionBy("day").parquet(f"{self.root}/alerts/batch={batch_id}")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        requests = batch.where(F.col("kind") == "host").withColumn("day", _day(F.col("requested_at")))
+        missed = requests.join(self.known, "target", "left_anti").select(*self.COLUMNS)
+        write_new(missed, batch_id, "request_id", f"{self.root}/missed")
+        kept, published = self.spark.read.parquet(f"{self.root}/missed"), self._published(batch_id)
+        kept.where(F.col("batch") == batch_id).join(published, "day", "left_semi").select(*self.COLUMNS) \
+            .write.mode("overwrite").parquet(f"{self.root}/late/batch={batch_id}")
+        newest = requests.agg(F.max("day")).first()[0]
+        if newest is not None:
+            due = kept.where((F.col("batch") <= batch_id) & (F.col("day") < F.lit(newest - self.delay)))
+            self._publish(due, published, batch_id)
+
+    def close(self) -> None:
+        """Publish what is left; a stream that goes on later adds only new days."""
+        if exists(self.spark, f"{self.root}/missed"):
+            number = -1
+            while exists(self.spark, f"{self.root}/alerts/batch={number}"):
+                number -= 1
+            self._publish(self.spark.read.parquet(f"{self.root}/missed"), self._published(1 << 62), number)
+
+    def alerts(self) -> DataFrame:
+        return read_output(self.spark, f"{self.root}/alerts").select(
+            "target", F.col("alert_day").alias("day"), "first_at", "n_requests", "n_clients")
+
+
+def run_missed_alerts(spark: SparkSession, source: str, alerts: MissedLookupAlerts, checkpoint: str,
+                      files_per_batch: int | None = None) -> StreamingQuery:
+    return start(read_stream(spark, source, "inv_lookups", files_per_batch), alerts.apply, checkpoint)
 
 
 class HostTableUpserter:
@@ -114,10 +188,9 @@ class HostTableUpserter:
         self.initial = initial_hosts
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("batch_id BIGINT, max_id BIGINT").parquet(f"{self.root}/commits/*")
-        except Exception:
+        if not exists(self.spark, f"{self.root}/commits"):
             return None
+        return self.spark.read.schema("batch_id BIGINT, max_id BIGINT").parquet(f"{self.root}/commits/*")
 
     def _last_commit(self, before: int | None = None):
         commits = self._commits()
@@ -208,7 +281,5 @@ class HostTableUpserter:
 
 
 def run_intake_upsert(spark: SparkSession, source: str, upserter: HostTableUpserter, checkpoint: str,
-                      files_per_batch: int | None = None, file_glob: str | None = None) -> StreamingQuery:
-    stream = read_stream(spark, source, "inv_host_intake", files_per_batch, file_glob)
-    return (stream.writeStream.foreachBatch(lambda df, bid: upserter.apply(df, bid))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+                      files_per_batch: int | None = None) -> StreamingQuery:
+    return start(read_stream(spark, source, "inv_host_intake", files_per_batch), upserter.apply, checkpoint)
