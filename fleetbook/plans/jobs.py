@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetbook import session as S
 from fleetbook.functions.jsonvars import FACT_KEY
 from fleetbook.operators import approx as A, assemble, graph, intake as I, lookups as L, quality as Q
-from fleetbook.operators import inheritance, learn, relations as R, variables as V
+from fleetbook.operators import inheritance, learn, profiles, relations as R, variables as V
 from fleetbook.plans import snapshot as snap
 from fleetbook.plans.inventory import Inventory
 from fleetbook.streaming import jobs as ST
@@ -535,6 +535,36 @@ def stream_host_intake_upsert(spark, sf_dir, work_dir: str | None = None):
     return upserter.hosts()
 
 
+# --- profiles --------------------------------------------------------------
+
+def lookup_retry_profile(spark, sf_dir):
+    """Per client and hour, how many lookup rows repeat an earlier request."""
+    return profiles.lookup_retry_profile(_lookups(spark, sf_dir))
+
+
+def intake_source_quality(spark, sf_dir):
+    """Per sending system, the shares of its rows that are bad, late or sent again."""
+    S.prepare(spark)
+    intake = _intake(spark, sf_dir)
+    return profiles.intake_source_quality(intake, I.intake_quarantine(intake), I.late_intake_rows(intake))
+
+
+def host_variable_ages(spark, sf_dir):
+    """Since when each active host's variables have kept their value."""
+    return profiles.host_variable_ages(_inv(spark, sf_dir).active_hosts, read_table(spark, sf_dir, "inv_host_revisions"))
+
+
+def group_overlaps(spark, sf_dir):
+    """How far each two groups share their hosts, to find groups to merge or nest."""
+    return profiles.group_overlaps(_inv(spark, sf_dir).memberships)
+
+
+def group_variable_drift(spark, sf_dir):
+    """Hosts whose variables differ from what most of their group has."""
+    inv = _inv(spark, sf_dir)
+    return profiles.group_variable_drift(inv.memberships, V.host_variable_pairs(inv.host_maps))
+
+
 # --- inheritance and learned suggestions -----------------------------------
 
 def effective_host_variables(spark, sf_dir):

@@ -24,6 +24,7 @@ SCHEMAS: dict[str, str] = {
                         "enabled INT, source STRING"),
     "inv_lookups": ("request_id BIGINT, requested_at TIMESTAMP, kind STRING, "
                     "target STRING, client STRING"),
+    "inv_host_revisions": "revision_id BIGINT, host_id BIGINT, revised_at TIMESTAMP, variables STRING",
 }
 
 CORE_TABLES = ("inv_group", "inv_host", "inv_hostgroups", "inv_childgroups")
