@@ -48,8 +48,3 @@ def name_key(c: Column) -> Column:
 def safe_name(c: Column) -> Column:
     """Replace each code point outside ASCII letters, digits and '-' with '_'."""
     return F.regexp_replace(c, r"[^A-Za-z0-9-]", "_")
-
-
-def code_points(c: Column) -> Column:
-    """Length in Unicode code points (Spark's length counts characters)."""
-    return F.length(c)

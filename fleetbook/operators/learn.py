@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetbook.functions.jsonvars import FACT_KEY, variant_kind
-from fleetbook.operators.skew import broadcast_if_small
 
 
 def address_tokens(host: Column) -> Column:
@@ -60,7 +59,6 @@ def suggest_groups(train_tokens: DataFrame, labels: DataFrame, query_tokens: Dat
                  .withColumn("tokens_g", F.coalesce("tokens_g", F.lit(0)))
                  .withColumn("prior", F.log(F.col("n_g") / F.lit(float(n_train))))
                  .withColumn("denom", F.log(F.col("tokens_g") + F.lit(alpha * vocab))))
-    per_group = broadcast_if_small(per_group)
     q_len = query_tokens.groupBy("host_id").agg(F.count(F.lit(1)).alias("n_tokens"))
     shared = (query_tokens.join(counts, "token")
               .groupBy("host_id", "group_id")

@@ -40,19 +40,3 @@ def split_hot_join(big: DataFrame, keyed: DataFrame, key: str, how: str = "left"
     hot_part = big.where(is_hot).join(F.broadcast(keyed.where(is_hot)), key, how)
     cold_part = big.where(~is_hot | F.col(key).isNull()).join(keyed.where(~is_hot), key, how)
     return hot_part.unionByName(cold_part)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000, max_bytes: int = 64 << 20) -> DataFrame:
-    """Mark ``df`` for broadcast when a pass over it proves it is small.
-
-    One aggregation counts the rows and sums the length of each row written
-    as JSON, a close upper estimate of its size; the table is broadcast only
-    when both stay within bounds, since a few wide rows (large variables)
-    can be as heavy as many narrow ones. Use this on group-level tables (one
-    row per group or per group and key) that are cheap to scan and reused by
-    a large join. Above either bound the table is joined by shuffle.
-    """
-    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("bytes")).first()
-    n, n_bytes = stats["n"], stats["bytes"] or 0
-    return F.broadcast(df) if n <= max_rows and n_bytes <= max_bytes else df

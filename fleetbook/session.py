@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,12 +63,3 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder under the checkpoint folder for one job run."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/fleetbook-{purpose}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):] if not path.startswith("file://") else path[len("file://"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

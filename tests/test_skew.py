@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from fleetbook.operators.skew import broadcast_if_small, hot_keys, split_hot_join
+from fleetbook.operators.skew import hot_keys, split_hot_join
 
 
 def _big(spark):
@@ -43,16 +43,3 @@ def test_split_join_without_hot_keys(spark):
     big, keyed = _big(spark), _keyed(spark)
     expected = _rows(big.join(keyed, "target", "left"))
     assert _rows(split_hot_join(big, keyed, "target", "left", hot_share=0.9)) == expected
-
-
-def _hinted(df):
-    return "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
-
-
-def test_broadcast_only_within_row_and_byte_bounds(spark):
-    small = _keyed(spark).withColumn("doc", F.parse_json(F.lit('{"a": [1, 2, 3]}')))
-    assert _hinted(broadcast_if_small(small))
-    assert not _hinted(broadcast_if_small(small, max_rows=3))
-    assert not _hinted(broadcast_if_small(small, max_bytes=50))
-    empty = small.where(F.lit(False))
-    assert _hinted(broadcast_if_small(empty))
