@@ -70,15 +70,13 @@ def entry_heads(emitted: DataFrame, groups_present: DataFrame, child_lists: Data
                          _first_vars().alias("vars_json"))
 
 
-def sorted_json(record: Column) -> Column:
-    """JSON text of a struct with null fields left out and keys sorted at every level."""
-    return F.to_json(F.parse_json(F.to_json(record)))
-
-
 def entry_json(entries: DataFrame) -> Column:
-    """The listing entry of a group as JSON: hosts, children and vars when present."""
-    return sorted_json(F.struct(F.col("hosts"), F.col("children"),
-                                F.parse_json(F.col("vars_json")).alias("vars")))
+    """The listing entry of a group as JSON: children, hosts and vars when present.
+
+    Fields are named in order and parsed variables print in order too, so the text has
+    its keys sorted at every level without parsing the whole entry, which may be large.
+    """
+    return F.to_json(F.struct(F.col("children"), F.col("hosts"), F.parse_json(F.col("vars_json")).alias("vars")))
 
 
 def snapshot_rows(entries: DataFrame, maps: DataFrame) -> DataFrame:
@@ -162,11 +160,11 @@ def export_records(entries: DataFrame, maps: DataFrame) -> DataFrame:
     """JSON-lines records: one per group entry and per valid host, keys sorted."""
     groups = entries.select(
         F.lit("group").alias("kind"), F.col("group_name").alias("name"),
-        sorted_json(F.struct(F.col("group_name").alias("group"), "hosts", "children",
-                             F.parse_json(F.col("vars_json")).alias("vars"))).alias("record"))
+        F.to_json(F.struct("children", F.col("group_name").alias("group"), "hosts",
+                           F.parse_json(F.col("vars_json")).alias("vars"))).alias("record"))
     hosts = (maps.where(F.col("status") == "ok")
              .select(F.lit("host").alias("kind"), F.col("host").alias("name"),
-                     sorted_json(F.struct(F.col("host"), F.parse_json(F.col("vars_json")).alias("vars")))
+                     F.to_json(F.struct(F.col("host"), F.parse_json(F.col("vars_json")).alias("vars")))
                      .alias("record")))
     return groups.unionByName(hosts)
 

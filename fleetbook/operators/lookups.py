@@ -168,25 +168,25 @@ def lookup_near_misses(lookups: DataFrame, maps: DataFrame) -> DataFrame:
 
 def limit_targets(lookups: DataFrame) -> DataFrame:
     """Distinct targets of limit requests."""
-    return requests(lookups, "limit").select("target").distinct()
+    return lookups.where(F.col("kind") == "limit").select("target").distinct()
 
 
 def resolve_limit_targets(targets: DataFrame, active: DataFrame, memberships: DataFrame,
-                          enabled_group: DataFrame, effective: DataFrame) -> DataFrame:
+                          enabled_group: DataFrame, closure: DataFrame) -> DataFrame:
     """(target, host_id, host) for every host each distinct target selects.
 
     A target selects the active host with that exact address, and all active
     members of enabled groups with that exact name and of the groups below
-    them (``effective`` already holds each group's nested members once).
+    them. ``closure`` pairs each ``group_id`` with the ``member_group_id`` below it;
+    only groups that a target names are expanded to hosts.
     """
     by_address = targets.join(
         active.select(F.col("host").alias("target"), F.col("id").alias("host_id"), "host"), "target")
-    groups = enabled_group.select(F.col("id").alias("group_id"), F.col("name").alias("target"))
-    host_addr = memberships.select("host_id", "host").distinct()
-    by_group = (targets.join(groups, "target")
-                .join(effective.select("group_id", "host_id"), "group_id")
-                .join(host_addr, "host_id")
-                .select("target", "host_id", "host"))
+    named = targets.join(enabled_group.select(F.col("id").alias("group_id"), F.col("name").alias("target")), "target")
+    below = named.join(closure, "group_id").select("target", F.col("member_group_id").alias("group_id"))
+    wanted = named.select("target", "group_id").union(below).distinct()
+    by_group = wanted.join(memberships.select("group_id", "host_id", "host"), "group_id").select(
+        "target", "host_id", "host")
     return by_address.unionByName(by_group).distinct()
 
 

@@ -264,7 +264,7 @@ def missed_lookup_alerts(spark, sf_dir, work_dir: str | None = None):
 
 def _resolved_limits(inv: Inventory, lookups: DataFrame) -> DataFrame:
     return L.resolve_limit_targets(L.limit_targets(lookups), inv.active_hosts, inv.memberships,
-                                   R.enabled_groups(inv.tables.group), inv.effective)
+                                   R.enabled_groups(inv.tables.group), graph.scope_closure(inv.surviving_edges))
 
 
 def limit_scope_hosts(spark, sf_dir):
