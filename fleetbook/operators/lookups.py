@@ -133,25 +133,17 @@ def client_lookup_summary(lookups: DataFrame, maps: DataFrame, selecting: DataFr
     joined to the set of selecting targets; the request-by-host scope is never
     built.
     """
-    reqs = requests(lookups)
-    per = reqs.groupBy("client", "kind", "target").agg(F.count(F.lit(1)).alias("n"))
-    found = found_targets(lookups, maps)
-    host_part = (per.where(F.col("kind") == "host").join(found, "target", "left")
-                 .groupBy("client")
-                 .agg(F.sum("n").alias("n_host"),
-                      F.sum(F.when(~F.coalesce("found", F.lit(False)), F.col("n")).otherwise(0)).alias("n_host_missed")))
-    selecting = selecting.select("target").distinct().withColumn("hit", F.lit(True))
-    limit_part = (per.where(F.col("kind") == "limit").join(selecting, "target", "left")
-                  .groupBy("client")
-                  .agg(F.sum("n").alias("n_limit"),
-                       F.sum(F.when(F.col("hit").isNull(), F.col("n")).otherwise(0)).alias("n_limit_empty")))
-    clients = reqs.select("client").distinct()
-    return (clients.join(host_part, "client", "left").join(limit_part, "client", "left")
-            .select("client",
-                    F.coalesce("n_host", F.lit(0)).cast("bigint").alias("n_host"),
-                    F.coalesce("n_host_missed", F.lit(0)).cast("bigint").alias("n_host_missed"),
-                    F.coalesce("n_limit", F.lit(0)).cast("bigint").alias("n_limit"),
-                    F.coalesce("n_limit_empty", F.lit(0)).cast("bigint").alias("n_limit_empty")))
+    per = requests(lookups).groupBy("client", "kind", "target").agg(F.count(F.lit(1)).alias("n"))
+    known = (host_answers(maps).select(F.lit("host").alias("kind"), "target")
+             .union(selecting.select(F.lit("limit").alias("kind"), "target")).distinct().withColumn("hit", F.lit(True)))
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+
+    host, limit, missed = F.col("kind") == "host", F.col("kind") == "limit", F.col("hit").isNull()
+    return (per.join(known, ["kind", "target"], "left").groupBy("client")
+            .agg(total(host).alias("n_host"), total(host & missed).alias("n_host_missed"),
+                 total(limit).alias("n_limit"), total(limit & missed).alias("n_limit_empty")))
 
 
 def lookup_near_misses(lookups: DataFrame, maps: DataFrame) -> DataFrame:
