@@ -117,41 +117,111 @@ def group_depths(enabled_groups: DataFrame, named_edges: DataFrame) -> DataFrame
     return nodes.join(_union(levels), "group_id", "left")
 
 
-def group_cycles(closure: DataFrame) -> DataFrame:
-    """Groups on a directed cycle, with the smallest id and size of their
-    strongly connected component (the groups mutually reachable with them)."""
-    a = closure.select("ancestor_id", "descendant_id")
-    back = a.select(F.col("descendant_id").alias("ancestor_id"), F.col("ancestor_id").alias("descendant_id"))
-    mutual = a.join(back, ["ancestor_id", "descendant_id"], "left_semi")
-    return (mutual.groupBy(F.col("ancestor_id").alias("group_id"))
-            .agg(F.min("descendant_id").alias("cycle_id"),
-                 F.count_distinct("descendant_id").alias("cycle_size")))
-
-
-def connected_components(enabled_groups: DataFrame, named_edges: DataFrame) -> DataFrame:
-    """Connected families ignoring direction, labelled by their smallest group id.
+def _least_reaching(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """(group_id, label) with the smallest label of any group that leads to each group.
 
-    Labels spread as a minimum along edges until no label changes; each round
-    is checkpointed.
+    Labels spread along (src, dst) edges until none changes; each round is checkpointed.
     """
-    spark = named_edges.sparkSession
-    checkpoint_dir(spark)
-    e = named_edges.where(F.col("parent_id") != F.col("child_id")).select("parent_id", "child_id")
-    und = (e.select(F.col("parent_id").alias("u"), F.col("child_id").alias("v"))
-           .union(e.select(F.col("child_id").alias("u"), F.col("parent_id").alias("v")))
-           .distinct().checkpoint(eager=True))
-    labels = (enabled_groups.select(F.col("id").alias("group_id"))
-              .withColumn("label", F.col("group_id")).checkpoint(eager=True))
     while True:
-        spread = (labels.join(und, labels["group_id"] == und["u"])
-                  .select(F.col("v").alias("group_id"), F.col("label")))
+        spread = (labels.join(edges, labels["group_id"] == edges["src"])
+                  .select(F.col("dst").alias("group_id"), "label"))
         updated = (labels.unionByName(spread).groupBy("group_id")
                    .agg(F.min("label").alias("label")).checkpoint(eager=True))
         changed = (updated.alias("n").join(labels.alias("o"), "group_id")
                    .where(F.col("n.label") < F.col("o.label")))
         labels = updated
         if changed.isEmpty():
+            return labels
+
+
+def _without_ends(edges: DataFrame) -> DataFrame:
+    """The edges left once groups that nothing leads to, or that lead nowhere, are gone."""
+    edges = edges.checkpoint(eager=True)
+    size = edges.count()
+    while size:
+        edges = (edges.join(edges.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
+                 .join(edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
+                 .select("src", "dst").checkpoint(eager=True))
+        left = edges.count()
+        if left == size:
             break
+        size = left
+    return edges
+
+
+def _leading_back(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """Groups with a path to the group that their label names, through groups with that label."""
+    ends = labels.select(F.col("group_id").alias("src"), "label").join(edges, "src")
+    inner = (ends.join(labels.select(F.col("group_id").alias("dst"), "label"), ["dst", "label"])
+             .select("src", "dst", "label").checkpoint(eager=True))
+    step = inner.where(F.col("dst") == F.col("label")).select(F.col("src").alias("group_id"), "label").distinct()
+    levels = [step.checkpoint(eager=True)]
+    while not levels[-1].isEmpty():
+        step = (inner.join(levels[-1].select(F.col("group_id").alias("dst")), "dst")
+                .select(F.col("src").alias("group_id"), "label").distinct()
+                .join(_union(levels).select("group_id"), "group_id", "left_anti"))
+        levels.append(step.checkpoint(eager=True))
+    return _union(levels)
+
+
+def group_cycles(named_edges: DataFrame) -> DataFrame:
+    """Groups on a directed cycle, with the smallest id and size of their
+    strongly connected component (the groups mutually reachable with them).
+
+    Groups outside all cycles are mostly peeled off first. In the rest each group takes the
+    smallest id that leads to it; those that also lead back to that id form its
+    component. Components found are removed and the rest is searched again, so the
+    work follows the number of edges, not of reachable pairs.
+    """
+    checkpoint_dir(named_edges.sparkSession)
+    edges = _edges(named_edges).checkpoint(eager=True)
+    found = [edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("group_id"), F.col("src").alias("label"))]
+    rest = _without_ends(edges.where(F.col("src") != F.col("dst")))
+    while not rest.isEmpty():
+        nodes = rest.select(F.col("src").alias("group_id")).union(rest.select("dst")).distinct()
+        labels = _least_reaching(nodes.withColumn("label", F.col("group_id")), rest)
+        members = _leading_back(labels, rest)
+        found.append(members)
+        done = members.select("group_id").union(
+            labels.where(F.col("group_id") == F.col("label")).select("group_id")).distinct()
+        rest = _without_ends(rest.join(done.withColumnRenamed("group_id", "src"), "src", "left_anti")
+                             .join(done.withColumnRenamed("group_id", "dst"), "dst", "left_anti").select("src", "dst"))
+    cycles = _union(found).groupBy("group_id").agg(F.min("label").alias("cycle_id"))
+    sizes = cycles.groupBy("cycle_id").agg(F.count(F.lit(1)).alias("cycle_size"))
+    return cycles.join(sizes, "cycle_id").select("group_id", "cycle_id", "cycle_size")
+
+
+def group_levels(named_edges: DataFrame) -> DataFrame:
+    """(group_id, level): the most edges on any path down to each group of the nesting graph.
+
+    Groups on a common cycle count as one. The search keeps the groups that some path of
+    exactly n edges ends in; the last such n is a group's level.
+    """
+    cycles = group_cycles(named_edges).select("group_id", "cycle_id").checkpoint(eager=True)
+    edges = _edges(named_edges)
+    nodes = edges.select(F.col("src").alias("group_id")).union(edges.select("dst")).distinct()
+    merged = (nodes.join(cycles, "group_id", "left")
+              .select("group_id", F.coalesce("cycle_id", "group_id").alias("node")).checkpoint(eager=True))
+    between = (edges.join(merged.toDF("src", "u"), "src").join(merged.toDF("dst", "v"), "dst")
+               .where(F.col("u") != F.col("v")).select("u", "v").distinct().checkpoint(eager=True))
+    levels = [merged.select("node", F.lit(0).cast("bigint").alias("level")).distinct().checkpoint(eager=True)]
+    while not levels[-1].isEmpty():
+        step = (levels[-1].join(between, F.col("node") == F.col("u"))
+                .select(F.col("v").alias("node"), (F.col("level") + 1).alias("level")).distinct())
+        levels.append(step.checkpoint(eager=True))
+    longest = _union(levels).groupBy("node").agg(F.max("level").alias("level"))
+    return merged.join(longest, "node").select("group_id", "level")
+
+
+def connected_components(enabled_groups: DataFrame, named_edges: DataFrame) -> DataFrame:
+    """Connected families ignoring direction, labelled by their smallest group id.
+
+    Labels spread as a minimum along edges in both directions.
+    """
+    checkpoint_dir(named_edges.sparkSession)
+    e = named_edges.where(F.col("parent_id") != F.col("child_id")).select("parent_id", "child_id")
+    both_ways = e.union(e.select("child_id", "parent_id")).toDF("src", "dst").distinct().checkpoint(eager=True)
+    labels = _least_reaching(enabled_groups.select(F.col("id").alias("group_id"), F.col("id").alias("label")), both_ways)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")
             .select("group_id", F.col("label").alias("component_id"), "component_size"))

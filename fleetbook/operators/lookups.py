@@ -190,3 +190,15 @@ def limit_scope_hosts(lookups: DataFrame, resolved: DataFrame) -> DataFrame:
     """
     reqs = requests(lookups, "limit").select("request_id", "target")
     return reqs.join(resolved, "target").select("request_id", "host_id", "host")
+
+
+def snapshot_staleness(lookups: DataFrame, answers: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each request with the snapshot that its first answer came from, why that was built and its age then."""
+    first = (answers.groupBy("request_id").agg(F.min(F.struct("answer_id", "snapshot_id", "took_ms")).alias("a"))
+             .select("request_id", "a.snapshot_id", "a.took_ms", F.lit(True).alias("answered")))
+    answered_at = F.unix_micros("requested_at") + F.col("took_ms") * 1000
+    return (requests(lookups).select("request_id", "requested_at").join(first, "request_id", "left")
+            .join(snapshots.dropDuplicates(["snapshot_id"]), "snapshot_id", "left")
+            .select("request_id", F.coalesce("answered", F.lit(False)).alias("answered"), "snapshot_id", "reason",
+                    ((answered_at - F.unix_micros("created_at")) / 1_000_000).alias("age_s"),
+                    (F.col("created_at") > F.col("requested_at")).alias("waited")))

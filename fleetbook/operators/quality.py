@@ -77,15 +77,19 @@ _REQUIRED = {
 _LIMITED = {"inv_group": ["name"], "inv_host": ["host", "hostname"]}
 
 
+def broken_rules(table: str) -> Column:
+    """The column rules that a row of a table breaks, as an array."""
+    rules = [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in _REQUIRED[table]]
+    rules += [F.when(F.length(F.col(c)) > MAX_NAME, F.lit(f"too_long:{c}")) for c in _LIMITED.get(table, [])]
+    return F.filter(F.array(*rules), lambda x: x.isNotNull())
+
+
 def invalid_columns(t: InventoryTables) -> DataFrame:
     frames = {"inv_group": t.group, "inv_host": t.host,
               "inv_hostgroups": t.hostgroups, "inv_childgroups": t.childgroups}
     parts = []
     for table, df in frames.items():
-        rules = [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in _REQUIRED[table]]
-        rules += [F.when(F.length(F.col(c)) > MAX_NAME, F.lit(f"too_long:{c}")) for c in _LIMITED.get(table, [])]
-        found = F.filter(F.array(*rules), lambda x: x.isNotNull())
-        parts.append(df.select("id", F.explode(found).alias("rule"))
+        parts.append(df.select("id", F.explode(broken_rules(table)).alias("rule"))
                      .select(F.lit(table).alias("table_name"), "id", "rule").distinct())
     return reduce(DataFrame.unionByName, parts)
 

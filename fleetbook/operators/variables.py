@@ -7,7 +7,7 @@ per host, after memberships are reduced to one row per host.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetbook.functions import jsonvars as J
@@ -40,8 +40,8 @@ def parse_host_variables(host: DataFrame) -> DataFrame:
 
 def variables_state(df: DataFrame, text_col: str = "variables") -> DataFrame:
     """Adds the host-style parse state of a variables column."""
-    parsed = J.json_value(F.col(text_col))
-    return df.withColumn("state", J.host_state(F.col(text_col), parsed))
+    parsed = df.withColumn("_v", J.json_value(F.col(text_col)))
+    return parsed.withColumn("state", J.host_state(F.col(text_col), F.col("_v"))).drop("_v")
 
 
 def group_variables(emitted: DataFrame, group: DataFrame) -> DataFrame:
@@ -53,6 +53,11 @@ def group_variables(emitted: DataFrame, group: DataFrame) -> DataFrame:
             .join(parsed.withColumnRenamed("id", "group_id"), "group_id"))
 
 
+def listed_first(*extra: str) -> Column:
+    """The host that gives a shared address its entry: the last hostname in listing order, then the greatest id."""
+    return F.max(F.struct(listing_key(F.col("hostname")).alias("k"), "id", "hostname", "variables", *extra))
+
+
 def host_variable_maps(active: DataFrame, fact_key: str = J.FACT_KEY) -> DataFrame:
     """Each listed address with its variables object and the fact key injected.
 
@@ -60,9 +65,7 @@ def host_variable_maps(active: DataFrame, fact_key: str = J.FACT_KEY) -> DataFra
     sorts last in listing order, then the greatest id, provides the entry. The
     choice is a max() aggregate, so it combines map-side.
     """
-    pick = F.max(F.struct(listing_key(F.col("hostname")).alias("k"), F.col("id"),
-                          F.col("hostname"), F.col("variables")))
-    chosen = (active.groupBy("host").agg(pick.alias("p"))
+    chosen = (active.groupBy("host").agg(listed_first().alias("p"))
               .select("host", F.col("p.id").alias("host_id"), F.col("p.hostname").alias("hostname"),
                       F.col("p.variables").alias("variables")))
     parsed = _host_parse(chosen)
@@ -144,6 +147,28 @@ def invalid_variables(group: DataFrame, host: DataFrame, active: DataFrame,
     return hosts.unionByName(groups)
 
 
+def host_variable_history(revisions: DataFrame) -> DataFrame:
+    """Which value each variable of a host had from when to when.
+
+    Of revisions saved at one instant the greatest id counts; invalid texts change nothing.
+    A value saved again in the next revision goes on; ``valid_to`` is null while it holds.
+    """
+    saved = (revisions.groupBy("host_id", "revised_at").agg(F.max(F.struct("revision_id", "variables")).alias("r"))
+             .select("host_id", "revised_at", "r.variables"))
+    valid = _host_parse(saved).where(F.col("obj").isNotNull())
+    until = F.lead("revised_at").over(Window.partitionBy("host_id").orderBy("revised_at"))
+    pairs = variable_pairs(valid.select("host_id", "revised_at", "obj", until.alias("until")), "obj",
+                           ["host_id", "revised_at", "until"]).withColumn("value", J.canonical_value(F.col("_val")))
+    order = Window.partitionBy("host_id", "var_key").orderBy("revised_at")
+    goes_on = (F.lag("until").over(order) == F.col("revised_at")) & (F.lag("value").over(order) == F.col("value"))
+    spans = (pairs.withColumn("starts", F.when(goes_on, 0).otherwise(1))
+             .withColumn("span", F.sum("starts").over(order)))
+    return (spans.groupBy("host_id", "var_key", "span")
+            .agg(F.min("revised_at").alias("valid_from"), F.max_by("until", "revised_at").alias("valid_to"),
+                 F.min_by("value_json", "revised_at").alias("value_json"))
+            .drop("span"))
+
+
 def json_validity_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Counts of variables texts per table and parse state (repeats included)."""
     parts = [variables_state(df.select("variables"))

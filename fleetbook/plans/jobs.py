@@ -9,14 +9,16 @@ session's checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetbook import session as S
 from fleetbook.functions.jsonvars import FACT_KEY
+from fleetbook.functions.text import name_key
 from fleetbook.operators import approx as A, assemble, graph, intake as I, lookups as L, quality as Q
-from fleetbook.operators import inheritance, learn, profiles, relations as R, variables as V
+from fleetbook.operators import impact, inheritance, learn, loading, profiles, relations as R, variables as V
 from fleetbook.plans import snapshot as snap
 from fleetbook.plans.inventory import Inventory
 from fleetbook.streaming import jobs as ST
@@ -209,7 +211,7 @@ def group_depths(spark, sf_dir):
 
 
 def group_cycles(spark, sf_dir):
-    return graph.group_cycles(graph.descendants(_inv(spark, sf_dir).named_edges))
+    return graph.group_cycles(_inv(spark, sf_dir).named_edges)
 
 
 def group_graph_components(spark, sf_dir):
@@ -315,6 +317,33 @@ def audit_inventory_integrity(spark, sf_dir, strict: bool = False, out_dir: str
     return written
 
 
+def load_constrained_tables(spark, sf_dir, out_dir: str | None = None):
+    """Keep the rows that a database with the declared keys and references would accept.
+
+    The four accepted tables are written as a folder that every job here can read, the refused
+    rows of each with their reason beside it.
+    """
+    t = read_inventory(spark, sf_dir)
+    path = out_dir or S.new_work_dir(spark, "load")
+    verdicts = []
+
+    def load(name: str, df: DataFrame, keys: dict, parents: dict) -> DataFrame:
+        loading.judged(name, df, keys, parents).write.mode("errorifexists").parquet(f"{path}/judged/{name}")
+        rows = spark.read.parquet(f"{path}/judged/{name}")
+        accepted = F.col("reason").isNull()
+        rows.where(accepted).drop("reason").write.mode("errorifexists").parquet(f"{path}/accepted/{name}.parquet")
+        rows.where(~accepted).write.mode("errorifexists").parquet(f"{path}/refused/{name}.parquet")
+        verdicts.append(rows.select(F.lit(name).alias("table_name"), "id", accepted.alias("accepted"), "reason"))
+        return read_table(spark, f"{path}/accepted", name)
+
+    groups = load("inv_group", t.group, {"_name": name_key(F.col("name"))}, {})
+    hosts = load("inv_host", t.host, {"_host": name_key(F.col("host")), "_hostname": name_key(F.col("hostname"))}, {})
+    load("inv_hostgroups", t.hostgroups, {"_pair": F.struct("host_id", "group_id")}, {"host_id": hosts, "group_id": groups})
+    load("inv_childgroups", t.childgroups, {"_pair": F.struct("child_id", "parent_id")},
+         {"child_id": groups, "parent_id": groups})
+    return reduce(DataFrame.unionByName, verdicts)
+
+
 # --- change feed -----------------------------------------------------------
 
 def _intake(spark, sf_dir):
@@ -565,6 +594,25 @@ def group_variable_drift(spark, sf_dir):
     return profiles.group_variable_drift(inv.memberships, V.host_variable_pairs(inv.host_maps))
 
 
+def host_variable_history(spark, sf_dir):
+    """Which value each host variable had from when to when, to trace past settings."""
+    S.prepare(spark)
+    return V.host_variable_history(read_table(spark, sf_dir, "inv_host_revisions"))
+
+
+def snapshot_staleness_report(spark, sf_dir):
+    """Which snapshot answered each lookup and how old it was, to tune the refresh window."""
+    return L.snapshot_staleness(_lookups(spark, sf_dir), read_table(spark, sf_dir, "inv_answers"),
+                                read_table(spark, sf_dir, "inv_snapshots"))
+
+
+def group_disable_impact(spark, sf_dir):
+    """The hosts, groups and answered lookups that the inventory would lose without each group."""
+    inv = _inv(spark, sf_dir)
+    return impact.group_disable_impact(inv.emitted, inv.memberships, inv.surviving_edges, inv.active_hosts,
+                                       _lookups(spark, sf_dir))
+
+
 # --- inheritance and learned suggestions -----------------------------------
 
 def effective_host_variables(spark, sf_dir):
@@ -574,6 +622,13 @@ def effective_host_variables(spark, sf_dir):
     return inheritance.effective_host_variables(inv.effective, inv.group_vars, depths, inv.host_maps)
 
 
+def group_variable_precedence_conflicts(spark, sf_dir):
+    """Where a host and the groups it inherits from disagree on a variable, and which setting wins."""
+    inv = _inv(spark, sf_dir)
+    return inheritance.precedence_conflicts(inv.active_hosts, inv.effective, inv.group_vars,
+                                            graph.group_levels(inv.surviving_edges), inv.host_maps)
+
+
 def _parsed_hosts(host: DataFrame) -> DataFrame:
     """Hosts with their variables as a map, null when invalid: those keep the tokens of their address."""
     return V._host_parse(host.select(F.col("id").alias("host_id"), "host", "variables"))

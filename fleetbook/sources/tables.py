@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-# Declared schemas of the six inventory tables, in column order.
+# Declared schemas of the inventory tables, in column order.
 SCHEMAS: dict[str, str] = {
     "inv_group": "id BIGINT, name STRING, variables STRING, enabled INT",
     "inv_host": "id BIGINT, host STRING, hostname STRING, variables STRING, enabled INT",
@@ -25,6 +25,8 @@ SCHEMAS: dict[str, str] = {
     "inv_lookups": ("request_id BIGINT, requested_at TIMESTAMP, kind STRING, "
                     "target STRING, client STRING"),
     "inv_host_revisions": "revision_id BIGINT, host_id BIGINT, revised_at TIMESTAMP, variables STRING",
+    "inv_snapshots": "snapshot_id BIGINT, created_at TIMESTAMP, reason STRING",
+    "inv_answers": "answer_id BIGINT, request_id BIGINT, snapshot_id BIGINT, took_ms BIGINT",
 }
 
 CORE_TABLES = ("inv_group", "inv_host", "inv_hostgroups", "inv_childgroups")
