@@ -59,38 +59,60 @@ def latest_intake_per_address(intake: DataFrame) -> DataFrame:
     return winning_changes(valid_changes(intake)).select("host", "change_id", "changed_at", "op", "n_changes")
 
 
+def _late_rows(rows: DataFrame) -> DataFrame:
+    """Rows with a newer change to the same address among those that arrived before them.
+
+    The newest change before a row is that of all earlier hours, or of the earlier
+    rows of its own hour, so an address with many changes is split by hour.
+    """
+    hours = rows.groupBy("host", "received_hour").agg(F.max("changed_at").alias("newest"))
+    earlier = Window.partitionBy("host").orderBy("received_hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = hours.select("host", "received_hour", F.max("newest").over(earlier).alias("_before"))
+    within = (Window.partitionBy("host", "received_hour").orderBy(F.unix_micros("received_at"))
+              .rangeBetween(Window.unboundedPreceding, -1))
+    return (rows.withColumn("_within", F.max("changed_at").over(within)).join(before, ["host", "received_hour"])
+            .where(F.greatest("_before", "_within") > F.col("changed_at")).drop("_before", "_within"))
+
+
 def late_intake_rows(intake: DataFrame) -> DataFrame:
     """Changes that arrived after a newer change to the same address had arrived.
 
-    A running maximum of ``changed_at`` over strictly earlier arrivals of the
-    same address flags the late rows. Only those rows are then matched with
-    the earlier-arriving newer changes of their address to find the smallest
-    superseding change id, so no address pairs all of its rows.
+    Each has the smallest id of such a change. Changes of later hours that arrived in
+    earlier hours are compared as one row for each pair of hours; single rows are compared only
+    within the same hour of change or of arrival.
     """
+    hour = lambda c: F.floor(F.unix_seconds(c) / 3600)
     rows = (intake.where(F.col("host").isNotNull()).dropDuplicates(["change_id"])
-            .select("change_id", "host", "changed_at", "received_at"))
-    arrival = (Window.partitionBy("host").orderBy(F.unix_micros("received_at"))
-               .rangeBetween(Window.unboundedPreceding, -1))
-    late = (rows.withColumn("_newest_before", F.max("changed_at").over(arrival))
-            .where(F.col("_newest_before") > F.col("changed_at")).drop("_newest_before"))
-    r = late.alias("r")
-    s = rows.alias("s")
-    cand = (r.join(s, (F.col("r.host") == F.col("s.host"))
-                   & (F.col("s.changed_at") > F.col("r.changed_at"))
-                   & (F.col("s.received_at") < F.col("r.received_at")))
-            .groupBy(F.col("r.change_id").alias("change_id"))
-            .agg(F.any_value(F.col("r.host")).alias("host"),
-                 F.min(F.col("s.change_id")).alias("superseded_by"),
-                 F.any_value(F.col("r.received_at")).alias("received_at"),
-                 F.any_value(F.col("r.changed_at")).alias("changed_at")))
+            .select("change_id", "host", "changed_at", "received_at", hour(F.col("changed_at")).alias("changed_hour"),
+                    hour(F.col("received_at")).alias("received_hour")))
+    late = _late_rows(rows)
+    hours = ["host", "changed_hour", "received_hour"]
+    newer = rows.select("host", *[F.col(c).alias(f"_{c}") for c in rows.columns if c != "host"])
+    least = F.min("_change_id").alias("superseded_by")
+    summary = newer.groupBy("host", "_changed_hour", "_received_hour").agg(F.min("_change_id").alias("_change_id"))
+    apart = (late.select(*hours).distinct().join(summary, "host")
+             .where((F.col("_changed_hour") > F.col("changed_hour")) & (F.col("_received_hour") < F.col("received_hour")))
+             .groupBy(*hours).agg(least))
+    supersedes = (F.col("_changed_at") > F.col("changed_at")) & (F.col("_received_at") < F.col("received_at"))
+
+    def same(column: str) -> DataFrame:
+        pairs = late.join(newer.withColumnRenamed(f"_{column}", column), ["host", column])
+        return pairs.where(supersedes).groupBy("change_id").agg(least)
+
+    found = (late.join(apart, hours).select("change_id", "superseded_by")
+             .unionByName(same("changed_hour")).unionByName(same("received_hour"))
+             .groupBy("change_id").agg(F.min("superseded_by").alias("superseded_by")))
     delay = F.floor((F.unix_micros("received_at") - F.unix_micros("changed_at")) / 1_000_000)
-    return cand.select("change_id", "host", "superseded_by", delay.cast("bigint").alias("delay_s"))
+    return late.join(found, "change_id").select("change_id", "host", "superseded_by", delay.cast("bigint").alias("delay_s"))
 
 
 def new_addresses(valid: DataFrame, host: DataFrame) -> DataFrame:
-    """Distinct addresses of valid upserts that match no existing address exactly."""
-    return (valid.where(F.col("op") == "upsert").select("host").distinct()
-            .join(host.select("host"), "host", "left_anti"))
+    """Distinct addresses of valid upserts that match no existing address exactly.
+
+    Hosts are first reduced to those named, so a few changes don't shuffle the host table.
+    """
+    named = valid.where(F.col("op") == "upsert").select("host").distinct()
+    return named.join(host.select("host").join(named, "host", "left_semi"), "host", "left_anti")
 
 
 def assign_host_ids(valid: DataFrame, host: DataFrame) -> DataFrame:

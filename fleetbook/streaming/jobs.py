@@ -19,7 +19,6 @@ from pyspark.sql.types import LongType, StructType
 
 from fleetbook.operators import intake as I
 from fleetbook.operators.lookups import answer, missed_lookup_alerts, utc_day
-from fleetbook.operators.positions import with_position
 from fleetbook.sources.tables import schema_of
 
 NO_DAY = dt.date(1970, 1, 1)
@@ -169,115 +168,44 @@ def run_missed_alerts(spark: SparkSession, source: str, alerts: MissedLookupAler
 
 
 class HostTableUpserter:
-    """Applies micro-batches of the change feed to a versioned host table.
-
-    The state folder holds one version per applied micro-batch
-    (``state/batch=<id>``) and a commit marker per batch (``commits/batch=<id>``)
-    written last. State rows carry the change key (changed_at, change_id) that
-    last set them, and deletes leave a tombstone, so a late change older than
-    the applied one is ignored and a re-sent one has no effect. A replayed
-    batch whose marker exists is skipped; an unmarked one is recomputed from
-    the same previous version and overwrites its own folder only.
+    """A host table that a stream of changes is merged into.
+
+    Each micro-batch adds its winning change of each address (``changes/batch=<id>``) and the
+    ids of addresses that are new (``ids/batch=<id>``, written last), so its work follows its
+    own size. ``hosts`` applies the latest change of each address to the initial table, which must
+    stay as it is; a late or re-sent change is older than the latest one and has no effect.
     """
 
-    STATE_COLS = ["id", "host", "hostname", "variables", "enabled", "changed_at", "change_id", "deleted"]
+    CHANGES = ("host STRING, changed_at TIMESTAMP, change_id BIGINT, op STRING, hostname STRING, "
+               "variables STRING, enabled INT")
+    IDS = "id BIGINT, host STRING"
 
     def __init__(self, spark: SparkSession, root: str, initial_hosts: DataFrame):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.initial = initial_hosts
-
-    def _commits(self) -> DataFrame | None:
-        if not exists(self.spark, f"{self.root}/commits"):
-            return None
-        return self.spark.read.schema("batch_id BIGINT, max_id BIGINT").parquet(f"{self.root}/commits/*")
-
-    def _last_commit(self, before: int | None = None):
-        commits = self._commits()
-        if commits is None:
-            return None
-        if before is not None:
-            commits = commits.where(F.col("batch_id") < before)
-        return commits.orderBy(F.col("batch_id").desc()).first()
-
-    def _is_committed(self, batch_id: int) -> bool:
-        commits = self._commits()
-        return commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty()
-
-    def state(self, before: int | None = None) -> tuple[DataFrame, int]:
-        last = self._last_commit(before)
-        if last is None:
-            init = self.initial.select(
-                "id", "host", "hostname", "variables", F.col("enabled").cast("int").alias("enabled"),
-                F.lit(None).cast("timestamp").alias("changed_at"), F.lit(None).cast("bigint").alias("change_id"),
-                F.lit(False).alias("deleted"))
-            top = self.initial.agg(F.max("id")).first()[0] or 0
-            return init, top
-        return self.spark.read.parquet(f"{self.root}/state/batch={last['batch_id']}"), last["max_id"]
+        self.spark, self.root, self.initial = spark, root.rstrip("/"), initial_hosts
+
+    def _written(self, name: str, columns: str, before: int = 1 << 62) -> DataFrame:
+        return _earlier(self.spark, f"{self.root}/{name}", StructType.fromDDL(columns), before).drop("batch")
 
     def hosts(self) -> DataFrame:
-        """The current host table (no tombstones)."""
-        st, _ = self.state()
-        return st.where(~F.col("deleted") & F.col("id").isNotNull()).select(*I.HOST_COLUMNS)
+        """The current host table."""
+        changes = self._written("changes", self.CHANGES)
+        return I.apply_changes(self.initial, I.winning_changes(changes), self._written("ids", self.IDS))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._is_committed(batch_id):
+        if exists(self.spark, f"{self.root}/ids/batch={batch_id}/_SUCCESS"):
             return
-        # the batch feeds both the quarantine and the merge: read and de-duplicate it once
-        batch = batch.dropDuplicates(["change_id"]).withColumn("reason", I.quarantine_reason()).persist()
+        # Three outputs come from the batch: read and de-duplicate it once.
+        changes = I.changes(batch).persist()
         try:
-            self._apply(batch, batch_id)
+            valid = changes.where(F.col("reason").isNull())
+            known = self.initial.select("id", "host").unionByName(self._written("ids", self.IDS, batch_id))
+            outputs = {"quarantine": changes.where(F.col("reason").isNotNull()).select("change_id", "host", "reason"),
+                       "changes": I.winning_changes(valid).drop("n_changes"),
+                       "ids": I.assign_host_ids(valid, known)}
+            for name, rows in outputs.items():
+                rows.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
         finally:
-            batch.unpersist()
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("reason").isNotNull()).select("change_id", "host", "reason") \
-            .write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
-        winners = I.winning_changes(batch.where(F.col("reason").isNull()).drop("reason"))
-        current, top = self.state(before=batch_id)
-        w = winners.select("host", F.struct("changed_at", "change_id").alias("_key"),
-                           F.col("op").alias("_op"), F.col("hostname").alias("_hostname"),
-                           F.col("variables").alias("_variables"), F.col("enabled").alias("_enabled"),
-                           F.col("changed_at").alias("_changed_at"), F.col("change_id").alias("_change_id"))
-        applied = current.groupBy("host").agg(F.max(F.struct("changed_at", "change_id")).alias("_applied"))
-        newer = (w.join(applied, "host", "left")
-                 .where(F.col("_applied").isNull() | F.col("_applied.changed_at").isNull()
-                        | (F.col("_key") > F.col("_applied"))).drop("_applied", "_key"))
-        with_id = current.where(F.col("id").isNotNull())
-        kept_tombstones = current.where(F.col("id").isNull()).join(newer.select("host"), "host", "left_anti")
-        touched = with_id.join(newer, "host", "left")
-        upd = F.col("_op") == "upsert"
-        hit = F.col("_op").isNotNull()
-        updated = touched.select(
-            "id", "host",
-            F.when(upd, F.col("_hostname")).otherwise(F.col("hostname")).alias("hostname"),
-            F.when(upd, F.col("_variables")).otherwise(F.col("variables")).alias("variables"),
-            F.when(upd, F.col("_enabled")).otherwise(F.col("enabled")).cast("int").alias("enabled"),
-            F.when(hit, F.col("_changed_at")).otherwise(F.col("changed_at")).alias("changed_at"),
-            F.when(hit, F.col("_change_id")).otherwise(F.col("change_id")).alias("change_id"),
-            F.when(hit, F.col("_op") == "delete").otherwise(F.col("deleted")).alias("deleted"))
-        unseen = newer.join(with_id.select("host").distinct(), "host", "left_anti")
-        fresh_upserts = with_position(unseen.where(F.col("_op") == "upsert").select("host"), [F.col("host").asc()])
-        added_up = (unseen.join(fresh_upserts, "host")
-                    .select((F.col("pos") + F.lit(top)).cast("bigint").alias("id"), "host",
-                            F.col("_hostname").alias("hostname"), F.col("_variables").alias("variables"),
-                            F.col("_enabled").cast("int").alias("enabled"),
-                            F.col("_changed_at").alias("changed_at"), F.col("_change_id").alias("change_id"),
-                            F.lit(False).alias("deleted")))
-        tombstones = (unseen.where(F.col("_op") == "delete")
-                      .select(F.lit(None).cast("bigint").alias("id"), "host",
-                              F.lit(None).cast("string").alias("hostname"), F.lit(None).cast("string").alias("variables"),
-                              F.lit(None).cast("int").alias("enabled"),
-                              F.col("_changed_at").alias("changed_at"), F.col("_change_id").alias("change_id"),
-                              F.lit(True).alias("deleted")))
-        nxt = (updated.unionByName(kept_tombstones.select(*self.STATE_COLS))
-               .unionByName(added_up).unionByName(tombstones))
-        path = f"{self.root}/state/batch={batch_id}"
-        nxt.write.mode("overwrite").parquet(path)
-        written = self.spark.read.parquet(path)
-        new_top = max(top, written.agg(F.max("id")).first()[0] or 0)
-        self.spark.createDataFrame([(batch_id, new_top)], "batch_id BIGINT, max_id BIGINT") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/commits/batch={batch_id}")
+            changes.unpersist()
 
 
 def run_intake_upsert(spark: SparkSession, source: str, upserter: HostTableUpserter, checkpoint: str,

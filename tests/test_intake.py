@@ -1,12 +1,15 @@
 """Change-feed jobs against a plain-Python merge of the feed."""
 
+import datetime as dt
 import json
 import os
+import random
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
+from fleetbook.operators import intake as I
 from fleetbook.plans import jobs
 from fleetbook.sources.tables import read_table
 from fleetbook.streaming import jobs as ST
@@ -185,3 +188,21 @@ def test_change_report(spark):
         assert c == expected[h][0]
         assert (b and json.loads(b)) == (expected[h][1] and json.loads(expected[h][1]))
         assert (a and json.loads(a)) == (expected[h][2] and json.loads(expected[h][2]))
+
+
+def test_late_rows_of_a_busy_address(spark):
+    """One address with most rows, ties in both times, and changes hours apart."""
+    rng = random.Random(5)
+    start = dt.datetime(2026, 3, 1)
+    rows = []
+    for i in range(600):
+        changed = start + dt.timedelta(minutes=rng.randrange(600))
+        late = dt.timedelta(minutes=rng.choice([0, 0, 1, 30, 200]))
+        rows.append((i, changed, changed + late, "busy" if i % 3 else f"h{i % 7}"))
+    feed = spark.createDataFrame(rows + rows[:50], "change_id BIGINT, changed_at TIMESTAMP, received_at TIMESTAMP, host STRING")
+    expected = {}
+    for i, changed, received, host in rows:
+        newer = [j for j, c, r, h in rows if h == host and c > changed and r < received]
+        if newer:
+            expected[i] = (host, min(newer), int((received - changed).total_seconds()))
+    assert {r[0]: tuple(r)[1:] for r in I.late_intake_rows(feed).collect()} == expected
