@@ -18,11 +18,21 @@ from fleetbook.operators.lookups import hour_start
 # Relative standard deviation of the HyperLogLog++ estimates: 0.5% keeps the
 # 5% bound more than nine deviations away.
 HLL_RSD = 0.005
+# Base-2 logarithm of the size of a mergeable sketch, for about the same deviation.
+HLL_LOG_SIZE = 15
 
 
-def distinct_hosts_per_group(effective: DataFrame) -> DataFrame:
-    return (effective.groupBy("group_id")
-            .agg(F.approx_count_distinct("host_id", HLL_RSD).cast("double").alias("n_hosts_est")))
+def distinct_hosts_per_group(memberships: DataFrame, closure: DataFrame) -> DataFrame:
+    """Estimated distinct hosts of each group and the groups below it.
+
+    Each group's own hosts are sketched once; sketches, not hosts, are then merged along
+    ``closure`` (``scope_closure``).
+    """
+    own = memberships.groupBy("group_id").agg(F.hll_sketch_agg("host_id", HLL_LOG_SIZE).alias("hosts"))
+    below = (closure.where(F.col("depth") > 0).select(F.col("group_id").alias("above"), F.col("member_group_id").alias("group_id"))
+             .join(own, "group_id").select(F.col("above").alias("group_id"), "hosts"))
+    return (own.unionByName(below).groupBy("group_id")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("hosts")).cast("double").alias("n_hosts_est")))
 
 
 def group_size_quantiles(sizes: DataFrame, probabilities=(0.5, 0.9, 0.99), rel_error: float = 0.001) -> DataFrame:

@@ -10,12 +10,13 @@ still wins when it is newer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetbook.functions.jsonvars import json_value
 from fleetbook.functions.text import is_blank
 from fleetbook.operators.positions import with_position
+from fleetbook.operators.skew import running_max
 
 HOST_COLUMNS = ["id", "host", "hostname", "variables", "enabled"]
 
@@ -59,21 +60,6 @@ def latest_intake_per_address(intake: DataFrame) -> DataFrame:
     return winning_changes(valid_changes(intake)).select("host", "change_id", "changed_at", "op", "n_changes")
 
 
-def _late_rows(rows: DataFrame) -> DataFrame:
-    """Rows with a newer change to the same address among those that arrived before them.
-
-    The newest change before a row is that of all earlier hours, or of the earlier
-    rows of its own hour, so an address with many changes is split by hour.
-    """
-    hours = rows.groupBy("host", "received_hour").agg(F.max("changed_at").alias("newest"))
-    earlier = Window.partitionBy("host").orderBy("received_hour").rowsBetween(Window.unboundedPreceding, -1)
-    before = hours.select("host", "received_hour", F.max("newest").over(earlier).alias("_before"))
-    within = (Window.partitionBy("host", "received_hour").orderBy(F.unix_micros("received_at"))
-              .rangeBetween(Window.unboundedPreceding, -1))
-    return (rows.withColumn("_within", F.max("changed_at").over(within)).join(before, ["host", "received_hour"])
-            .where(F.greatest("_before", "_within") > F.col("changed_at")).drop("_before", "_within"))
-
-
 def late_intake_rows(intake: DataFrame) -> DataFrame:
     """Changes that arrived after a newer change to the same address had arrived.
 
@@ -85,7 +71,8 @@ def late_intake_rows(intake: DataFrame) -> DataFrame:
     rows = (intake.where(F.col("host").isNotNull()).dropDuplicates(["change_id"])
             .select("change_id", "host", "changed_at", "received_at", hour(F.col("changed_at")).alias("changed_hour"),
                     hour(F.col("received_at")).alias("received_hour")))
-    late = _late_rows(rows)
+    late = (running_max(rows, "host", "received_at", F.col("changed_at"), strictly=True)
+            .where(F.col("latest") > F.col("changed_at")).drop("latest"))
     hours = ["host", "changed_hour", "received_hour"]
     newer = rows.select("host", *[F.col(c).alias(f"_{c}") for c in rows.columns if c != "host"])
     least = F.min("_change_id").alias("superseded_by")

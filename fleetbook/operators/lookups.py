@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetbook.operators.skew import split_hot_join
 from fleetbook.functions.text import strip_blanks
+from fleetbook.operators.skew import running_max, split_hot_join
+from fleetbook.operators.variables import variable_objects
 
 
 def requests(lookups: DataFrame, kind: str | None = None) -> DataFrame:
@@ -202,3 +203,27 @@ def snapshot_staleness(lookups: DataFrame, answers: DataFrame, snapshots: DataFr
             .select("request_id", F.coalesce("answered", F.lit(False)).alias("answered"), "snapshot_id", "reason",
                     ((answered_at - F.unix_micros("created_at")) / 1_000_000).alias("age_s"),
                     (F.col("created_at") > F.col("requested_at")).alias("waited")))
+
+
+def replay_as_of(lookups: DataFrame, changes: DataFrame, maps: DataFrame, linked: DataFrame, fact_key: str) -> DataFrame:
+    """Each host request with the variables that its address had when it was made.
+
+    ``changes`` are the valid changes of hosts; the latest one made by then is in force.
+    Before the first, the address has its present variables (``maps``). ``linked`` holds
+    the ``host`` addresses with an enabled group: no change lists another one.
+    """
+    asked = requests(lookups, "host").select("request_id", "target", F.col("requested_at").alias("at"))
+    made = changes.select(F.col("host").alias("target"), F.col("changed_at").alias("at"), "change_id")
+    timeline = running_max(asked.unionByName(made, allowMissingColumns=True), "target", "at",
+                           F.when(F.col("change_id").isNotNull(), F.struct("at", "change_id")))
+    timed = timeline.where(F.col("request_id").isNotNull()).select("request_id", "target", "latest.change_id")
+    listed = changes.where((F.col("op") == "upsert") & (F.col("enabled") == 1)).join(linked, "host", "left_semi")
+    changed = (variable_objects(listed.select("host", F.col("change_id").alias("host_id"), "hostname", "variables"), fact_key)
+               .where(F.col("status") == "ok").select(F.col("host_id").alias("change_id"), F.col("vars_json").alias("then_json")))
+    both = (answer(timed, host_answers(maps), skew_safe=True, counted=lookups.where(F.col("kind") == "host"))
+            .join(changed, "change_id", "left"))
+    unchanged = F.col("change_id").isNull()
+    return both.select("request_id", "target",
+                       F.when(unchanged, F.col("found")).otherwise(F.col("then_json").isNotNull()).alias("found"),
+                       "change_id",
+                       F.when(unchanged, F.col("vars_json")).otherwise(F.coalesce("then_json", F.lit("{}"))).alias("vars_json"))

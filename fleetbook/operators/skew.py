@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys hold a large share of the rows.
+"""Joins and running values that stay balanced when a few keys hold a large share of the rows.
 
 A key of the large side that holds at least ``hot_share`` of its rows is hot.
 There are at most ``1 / hot_share`` hot keys, so their rows of the keyed side
@@ -8,7 +8,7 @@ rows use an ordinary shuffle join, in which no key is large any more.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -40,3 +40,19 @@ def split_hot_join(big: DataFrame, keyed: DataFrame, key: str, how: str = "left"
     hot_part = big.where(is_hot).join(F.broadcast(keyed.where(is_hot)), key, how)
     cold_part = big.where(~is_hot | F.col(key).isNull()).join(keyed.where(~is_hot), key, how)
     return hot_part.unionByName(cold_part)
+
+
+def running_max(rows: DataFrame, key: str, time: str, value: Column, strictly: bool = False) -> DataFrame:
+    """Add ``latest``: the greatest value among the rows of the same key up to each row's time.
+
+    With ``strictly``, rows of the same instant don't count. The greatest value of earlier hours
+    comes from one row for each hour, so a key with a large share of the rows is split by hour.
+    """
+    timed = rows.withColumn("_value", value).withColumn("_hour", F.floor(F.unix_seconds(time) / 3600))
+    earlier = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (timed.groupBy(key, "_hour").agg(F.max("_value").alias("_top"))
+             .select(key, "_hour", F.max("_top").over(earlier).alias("_before")))
+    within = (Window.partitionBy(key, "_hour").orderBy(F.unix_micros(time))
+              .rangeBetween(Window.unboundedPreceding, -1 if strictly else 0))
+    return (timed.withColumn("_within", F.max("_value").over(within)).join(hours, [key, "_hour"])
+            .withColumn("latest", F.greatest("_before", "_within")).drop("_value", "_hour", "_before", "_within"))

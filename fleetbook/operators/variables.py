@@ -68,7 +68,12 @@ def host_variable_maps(active: DataFrame, fact_key: str = J.FACT_KEY) -> DataFra
     chosen = (active.groupBy("host").agg(listed_first().alias("p"))
               .select("host", F.col("p.id").alias("host_id"), F.col("p.hostname").alias("hostname"),
                       F.col("p.variables").alias("variables")))
-    parsed = _host_parse(chosen)
+    return variable_objects(chosen, fact_key)
+
+
+def variable_objects(hosts: DataFrame, fact_key: str = J.FACT_KEY) -> DataFrame:
+    """The variables object of each row (host, host_id, hostname, variables), with the fact key injected."""
+    parsed = _host_parse(hosts)
     ok = F.col("obj").isNotNull()
     full = J.with_fact(F.col("obj"), fact_key, F.col("hostname"))
     return parsed.select(

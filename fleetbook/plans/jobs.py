@@ -514,7 +514,8 @@ def snapshot_version_diff(spark, sf_dir):
 # --- estimates -------------------------------------------------------------
 
 def approx_distinct_hosts_per_group(spark, sf_dir):
-    return A.distinct_hosts_per_group(_inv(spark, sf_dir).effective)
+    inv = _inv(spark, sf_dir)
+    return A.distinct_hosts_per_group(inv.memberships, graph.scope_closure(inv.surviving_edges))
 
 
 def approx_group_size_quantiles(spark, sf_dir):
@@ -606,6 +607,15 @@ def snapshot_staleness_report(spark, sf_dir):
                                 read_table(spark, sf_dir, "inv_snapshots"))
 
 
+def replay_lookups_as_of(spark, sf_dir, fact_key=FACT_KEY):
+    """Answer every host lookup with the variables in force when it was made."""
+    inv = _inv(spark, sf_dir, fact_key)
+    groups = R.enabled_groups(inv.tables.group).select(F.col("id").alias("group_id"))
+    in_groups = R.distinct_links(inv.tables.hostgroups).join(groups, "group_id", "left_semi").select(F.col("host_id").alias("id"))
+    linked = inv.tables.host.join(in_groups, "id", "left_semi").select("host")
+    return L.replay_as_of(_lookups(spark, sf_dir), I.valid_changes(_intake(spark, sf_dir)), inv.host_maps, linked, fact_key)
+
+
 def group_disable_impact(spark, sf_dir):
     """The hosts, groups and answered lookups that the inventory would lose without each group."""
     inv = _inv(spark, sf_dir)

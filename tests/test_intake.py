@@ -206,3 +206,31 @@ def test_late_rows_of_a_busy_address(spark):
         if newer:
             expected[i] = (host, min(newer), int((received - changed).total_seconds()))
     assert {r[0]: tuple(r)[1:] for r in I.late_intake_rows(feed).collect()} == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_lookups_as_of_their_time(spark, scale):
+    folder = data_dir(scale)
+    rows = lambda name: set(read_table(spark, folder, name).collect())
+    groups = {g.id for g in rows("inv_group") if g.enabled == 1}
+    linked = {r.host_id for r in rows("inv_hostgroups") if r.group_id in groups}
+    addresses = {h.host for h in rows("inv_host") if h.id in linked}
+    now = {r.host: r.vars_json for r in jobs.host_variable_maps(spark, folder).collect() if r.status == "ok"}
+    changes = {}
+    for r in rows("inv_host_intake"):
+        if reason(r) is None:
+            changes.setdefault(r.host, []).append(r)
+    expected = {}
+    for r in rows("inv_lookups"):
+        if r.kind != "host":
+            continue
+        past = [c for c in changes.get(r.target, []) if c.changed_at <= r.requested_at]
+        last = max(past, key=lambda c: (c.changed_at, c.change_id), default=None)
+        value = json.loads(now[r.target]) if last is None and r.target in now else None
+        if last is not None and last.op == "upsert" and last.enabled == 1 and r.target in addresses:
+            value = {} if blank(last.variables) else json.loads(last.variables)
+            value = value | {"inventory_hostname": last.hostname} if isinstance(value, dict) else None
+        expected[r.request_id] = (r.target, value is not None, last and last.change_id, value or {})
+    got = {r.request_id: (r.target, r.found, r.change_id, json.loads(r.vars_json))
+           for r in jobs.replay_lookups_as_of(spark, folder).collect()}
+    assert got == expected and any(c for _, _, c, _ in got.values())
