@@ -18,7 +18,7 @@ from fleetbook import session as S
 from fleetbook.functions.jsonvars import FACT_KEY
 from fleetbook.functions.text import name_key
 from fleetbook.operators import approx as A, assemble, graph, intake as I, lookups as L, quality as Q
-from fleetbook.operators import impact, inheritance, learn, loading, profiles, relations as R, variables as V
+from fleetbook.operators import impact, inheritance, learn, loading, profiles, refresh, relations as R, variables as V
 from fleetbook.plans import snapshot as snap
 from fleetbook.plans.inventory import Inventory
 from fleetbook.streaming import jobs as ST
@@ -616,6 +616,11 @@ def replay_lookups_as_of(spark, sf_dir, fact_key=FACT_KEY):
     return L.replay_as_of(_lookups(spark, sf_dir), I.valid_changes(_intake(spark, sf_dir)), inv.host_maps, linked, fact_key)
 
 
+def simulate_refresh_windows(spark, sf_dir, lifetimes=(0, 60, 300, 3600, 86400)):
+    """Rebuilds and snapshot ages under several lifetimes in seconds, to choose the refresh window."""
+    return refresh.simulate_refresh_windows(_lookups(spark, sf_dir), _inv(spark, sf_dir).host_maps, list(lifetimes))
+
+
 def group_disable_impact(spark, sf_dir):
     """The hosts, groups and answered lookups that the inventory would lose without each group."""
     inv = _inv(spark, sf_dir)

@@ -1,12 +1,15 @@
 """Disabling groups, loading under keys, precedence, history and staleness against plain-Python versions."""
 
+import datetime as dt
 import json
+import random
 from collections import defaultdict
 
 import pytest
 
 from fleetbook.operators.graph import group_cycles, group_levels
 from fleetbook.operators.loading import first_come
+from fleetbook.operators.refresh import simulate_refresh_windows
 from fleetbook.plans import jobs
 from fleetbook.sources.tables import CORE_TABLES, read_table
 
@@ -173,3 +176,36 @@ def test_staleness(spark, folder):
         age = built and (r.requested_at - built.created_at).total_seconds() + answer.took_ms / 1000
         assert got[i] == (answer is not None, answer and answer.snapshot_id, built and built.reason,
                           None if age is None else pytest.approx(age), built and built.created_at > r.requested_at), i
+
+
+def replayed(log, lifetime):
+    """Expired, missed, mean and top age over (time in seconds, missed) in order."""
+    created, expired, ages = None, 0, []
+    for at, missed in log:
+        if created is None or created + lifetime <= at:
+            created, expired = at, expired + 1
+        if missed:
+            created = at
+        ages.append(at - created)
+    return expired, sum(m for _, m in log), *([sum(ages) / len(ages), max(ages)] if log else [None, None])
+
+
+def test_refresh_windows(spark, folder):
+    found = {r.host for r in jobs.host_variable_maps(spark, folder).collect() if r.status == "ok"}
+    log = [(r.requested_at.timestamp(), r.kind == "host" and r.target not in found)
+           for r in sorted(rows_of(spark, folder, "inv_lookups"), key=lambda r: (r.requested_at, r.request_id))]
+    for r in jobs.simulate_refresh_windows(spark, folder).collect():
+        assert tuple(r)[1:] == pytest.approx(replayed(log, r.max_age), abs=1e-5), r.max_age
+
+
+def test_refresh_windows_without_misses(spark):
+    rng = random.Random(3)
+    seconds = sorted(rng.randrange(20000) for _ in range(900))
+    rows = [(i, dt.datetime(2026, 3, 1) + dt.timedelta(seconds=s), "host", "a" if i % 400 else "gone") for i, s in enumerate(seconds)]
+    columns = "request_id BIGINT, requested_at TIMESTAMP, kind STRING, target STRING"
+    maps = spark.createDataFrame([("a", "ok", "{}")], "host STRING, status STRING, vars_json STRING")
+    got = simulate_refresh_windows(spark.createDataFrame(rows, columns), maps, [0, 7, 100, 5000]).collect()
+    log = [(s, i % 400 == 0) for i, s in enumerate(seconds)]
+    assert {r.max_age: tuple(r)[1:] for r in got} == {a: pytest.approx(replayed(log, a)) for a in (0, 7, 100, 5000)}
+    empty = simulate_refresh_windows(spark.createDataFrame([], columns), maps, [0, 60]).collect()
+    assert sorted(map(tuple, empty)) == [(0, 0, 0, None, None), (60, 0, 0, None, None)]
