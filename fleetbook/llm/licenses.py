@@ -5,6 +5,9 @@ them, rarest first. A text block that holds a large enough share of a template
 must hold one of its rarest words (prefix filter), enough words at all (length
 filter), and enough words after the first common one (positional filter). What
 passes the filters is counted exactly.
+
+A notice may be wrapped over lines or hold a full stop, so templates are also looked
+for in runs of words that pay no heed to lines and sentences.
 """
 
 from __future__ import annotations
@@ -71,27 +74,39 @@ class Templates:
     def __init__(self, templates, frequency: dict[bytes, int], threshold: float):
         words = {w for _, text in templates for w in words_of(text.encode())}
         self.rank = {w: i for i, w in enumerate(sorted(words, key=lambda w: (frequency.get(w, 0), w)))}
-        self.sets, self.index = [], {}
+        self.threshold, self.sets, self.places, self.index = threshold, [], [], {}
         for label, text in templates:
-            ordered = sorted({self.rank[w] for w in words_of(text.encode())})
+            written = words_of(text.encode())
+            ordered = sorted({self.rank[w] for w in written})
             if ordered:
-                need = max(1, math.ceil(threshold * len(ordered) - 1e-9))
+                need = self._need(len(ordered))
                 for i in range(len(ordered) - need + 1):
                     self.index.setdefault(ordered[i], []).append((len(self.sets), i))
                 self.sets.append((label, ordered, need))
-        names = {i: w for w, i in self.rank.items()}
-        self.prefix_words = frozenset(names[i] for i in self.index)
+                places = {}
+                for i, w in enumerate(written):
+                    places[w] = places.get(w, 0) | 1 << i
+                self.places.append((places, len(written)))
+
+    def _need(self, size: int) -> int:
+        return max(1, math.ceil(self.threshold * size - 1e-9))
 
     def best(self, words: list[bytes]) -> tuple[float, str] | None:
         """The template a block holds the largest share of, if that share is large enough.
 
         Of equal shares the longer template counts, as it may contain the other.
         """
+        found = max(((share, len(self.sets[n][1]), self.sets[n][0]) for n, share in self.held(words).items()),
+                    default=None)
+        return found and (found[0], found[2])
+
+    def held(self, words) -> dict[int, float]:
+        """The numbers of all templates of which the words hold a large enough share, with that share."""
         block = sorted({self.rank[w] for w in words if w in self.rank})
-        seen, found = set(), None
+        seen, found = set(), {}
         for at, word in enumerate(block):
             for number, place in self.index.get(word, ()):
-                label, template, need = self.sets[number]
+                _, template, need = self.sets[number]
                 if number in seen or len(block) < need:
                     continue
                 seen.add(number)
@@ -99,8 +114,28 @@ class Templates:
                     continue
                 common = len(set(template).intersection(block))
                 if common >= need:
-                    found = max(found or (0, 0, ""), (common / len(template), len(template), label))
-        return found and (found[0], found[2])
+                    found[number] = common / len(template)
+        return found
+
+    def run_share(self, number: int, words: list[bytes]) -> float:
+        """The largest share of a template that stands in order in one run of words; 0 if too small.
+
+        A run has as many words as the template and as many more as may be missing from it.
+        """
+        places, size = self.places[number]
+        need, width, best = self._need(size), int(size / self.threshold + 1e-9), 0
+        hits = [i for i, w in enumerate(words) if w in places]
+        for first, last in zip(hits, hits[need - 1:]):
+            if last - first < width:
+                # Longest common subsequence: each bit that turns to 0 is one more word in order.
+                row = full = (1 << size) - 1
+                for word in words[first:first + width]:
+                    used = row & places.get(word, 0)
+                    row = (row + used | row - used) & full
+                best = max(best, size - row.bit_count())
+                if best == size:
+                    break
+        return best / size if best >= need else 0.0
 
 
 def _scan(text: str, templates: Templates, phrases) -> tuple:
@@ -114,11 +149,15 @@ def _scan(text: str, templates: Templates, phrases) -> tuple:
                 starts += places
                 base.add(label)
     labels, score = set(base), 1.0 if base else 0.0
-    if not templates.prefix_words.isdisjoint(present):
+    if possible := templates.held(present):
         for block in _BLOCK_END.split(data):
             if found := templates.best(words_of(block)):
                 labels.add(found[1])
                 score = max(score, found[0])
+        for number in possible:
+            if share := templates.run_share(number, words):
+                labels.add(templates.sets[number][0])
+                score = max(score, share)
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None),
             ",".join(sorted(base)), ",".join(sorted(labels)), score)
 
@@ -146,7 +185,9 @@ def scan(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", t
     """Find licence notices in every whole text.
 
     A block is a line or a sentence; it is labelled by the template of which it holds
-    the largest share of distinct words, from ``threshold`` on. Returns the id,
+    the largest share of distinct words, from ``threshold`` on. A template also counts
+    where that share of its words stands in order in one run of about its length,
+    wherever lines and sentences end, so wrapped notices are found. Returns the id,
     ``n_words``, ``n_base`` (places of the phrases), ``first_word`` and
     ``last_word`` (their smallest and largest start; null without any),
     ``base_labels``, ``labels`` (those of phrases and templates) and ``score``, the

@@ -124,6 +124,19 @@ def test_licence_notices(spark, odd):
         sorted((i, len(plain_licence_words(t))) for i, t in texts())
 
 
+def test_every_template_is_found_in_its_own_text_however_it_is_wrapped(spark):
+    rows = []
+    for label, text in licenses.TEMPLATES:
+        words = text.split(" ")
+        for width in (len(words), 7, 4, 1):
+            lines = [" ".join(words[i:i + width]) for i in range(0, len(words), width)]
+            rows.append((len(rows), "Some words before\n # " + "\n # ".join(lines) + "\nand after", label))
+    # Two notices in a row do not make a third of the end of one and the start of the other.
+    rows.append((len(rows), "Licensed under CC BY-NC 4.0. Licensed under CC BY-ND 4.0.", "cc-by-nc,cc-by-nd"))
+    found = licenses.scan(spark.createDataFrame(rows, "doc_id long, text string, label string")).collect()
+    assert {r.doc_id: (r.labels, r.score) for r in found} == {i: (label, 1.0) for i, _, label in rows}
+
+
 def test_template_filters_lose_no_block():
     rng = np.random.default_rng(7)
     words = [f"w{i}" for i in range(14)]
