@@ -91,15 +91,6 @@ class Templates:
     def _need(self, size: int) -> int:
         return max(1, math.ceil(self.threshold * size - 1e-9))
 
-    def best(self, words: list[bytes]) -> tuple[float, str] | None:
-        """The template a block holds the largest share of, if that share is large enough.
-
-        Of equal shares the longer template counts, as it may contain the other.
-        """
-        found = max(((share, len(self.sets[n][1]), self.sets[n][0]) for n, share in self.held(words).items()),
-                    default=None)
-        return found and (found[0], found[2])
-
     def held(self, words) -> dict[int, float]:
         """The numbers of all templates of which the words hold a large enough share, with that share."""
         block = sorted({self.rank[w] for w in words if w in self.rank})
@@ -137,6 +128,21 @@ class Templates:
                     break
         return best / size if best >= need else 0.0
 
+    def notices(self, words: list[bytes]) -> dict[int, float]:
+        """The templates that a block holds, with their shares.
+
+        A template whose words are all part of another one found (CC BY in CC BY-NC) counts
+        only if it also stands there by itself, in order. One whose words are only scattered
+        over the block does not count if such a smaller notice explains them.
+        """
+        found = self.held(words)
+        if len(found) < 2:
+            return found
+        sets = {n: set(self.sets[n][1]) for n in found}
+        alone = {n for n in found if self.run_share(n, words)}
+        return {n: share for n, share in found.items() if n in alone or not any(
+            sets[n] < sets[m] or m in alone and sets[m] < sets[n] for m in found)}
+
 
 def _scan(text: str, templates: Templates, phrases) -> tuple:
     data = text.encode()
@@ -151,9 +157,9 @@ def _scan(text: str, templates: Templates, phrases) -> tuple:
     labels, score = set(base), 1.0 if base else 0.0
     if possible := templates.held(present):
         for block in _BLOCK_END.split(data):
-            if found := templates.best(words_of(block)):
-                labels.add(found[1])
-                score = max(score, found[0])
+            for number, share in templates.notices(words_of(block)).items():
+                labels.add(templates.sets[number][0])
+                score = max(score, share)
         for number in possible:
             if share := templates.run_share(number, words):
                 labels.add(templates.sets[number][0])
@@ -184,8 +190,9 @@ def scan(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", t
          phrases=PHRASES, threshold: float = 0.9) -> DataFrame:
     """Find licence notices in every whole text.
 
-    A block is a line or a sentence; it is labelled by the template of which it holds
-    the largest share of distinct words, from ``threshold`` on. A template also counts
+    A block is a line or a sentence; it is labelled by every template of which it holds
+    at least the share ``threshold`` of distinct words, except those that are only part
+    of another one found there (``Templates.notices``). A template also counts
     where that share of its words stands in order in one run of about its length,
     wherever lines and sentences end, so wrapped notices are found. Returns the id,
     ``n_words``, ``n_base`` (places of the phrases), ``first_word`` and

@@ -145,9 +145,18 @@ def test_template_filters_lose_no_block():
     prepared = licenses.Templates(made, frequency, 0.6)
     for _ in range(2000):
         block = list(rng.choice(words, rng.integers(0, 9)))
-        shares = [(len(set(t.split()) & set(block)) / len(set(t.split())), len(set(t.split())), n) for n, t in made]
-        best = max((s for s in shares if s[0] >= 0.6), default=None)
-        assert prepared.best([w.encode() for w in block]) == (best and (best[0], best[2]))
+        shares = {i: len(set(t.split()) & set(block)) / len(set(t.split())) for i, (_, t) in enumerate(made)}
+        assert prepared.held([w.encode() for w in block]) == {i: s for i, s in shares.items() if s >= 0.6}
+
+
+def test_all_notices_of_one_sentence_are_found(spark):
+    rows = [("The code is under the Apache License, Version 2.0, the text is licensed under CC BY 4.0.", "apache,cc-by"),
+            ("Code is licensed under CC BY 4.0, text is licensed under CC BY-NC 4.0", "cc-by,cc-by-nc"),
+            ("Text is licensed under CC BY-SA 4.0, images are licensed under CC BY-NC 4.0", "cc-by-nc,cc-by-sa"),
+            ("Under CC BY-NC-SA 4.0 this is licensed", "cc-by-nc-sa"),
+            ("Licensed under CC BY-NC 4.0, all rights reserved", "cc-by-nc,reserved")]
+    found = licenses.scan(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string"))
+    assert [r.labels for r in found.orderBy("doc_id").collect()] == [labels for _, labels in rows]
 
 
 def test_packed_pieces_hold_every_id_once(spark, odd):
