@@ -27,7 +27,7 @@ WORD = re.compile(r"[^\W\d_]+")
 STRETCH = 32
 LONGEST_PIECE = 12
 CACHED_WORDS = 500_000
-# Documents the models are learned from, at most, chosen by a hash of their text.
+# Documents each language is learned from, at most about, chosen by a hash of their id and text.
 TRAINING_DOCUMENTS = 20_000
 ROUNDS = 2
 # Expected uses added to every piece in every language.
@@ -203,24 +203,28 @@ def _expected(rank_file: bytes, languages: list[str], chances: np.ndarray):
     return run
 
 
-def train(documents: DataFrame, rank_file: bytes, lang_col: str = "lang",
-          text_col: str = "text") -> tuple[list[str], np.ndarray]:
+def train(documents: DataFrame, rank_file: bytes, lang_col: str = "lang", text_col: str = "text",
+          id_col: str = "doc_id") -> tuple[list[str], np.ndarray]:
     """Languages in order and piece probabilities (pieces by languages).
 
-    Learns by expectation maximisation from at most about TRAINING_DOCUMENTS
-    documents with a language and a text. What reaches the driver has the size of
-    the vocabulary times the number of languages.
+    Learns by expectation maximisation from the documents with a language and a text:
+    all those of a rare language, about TRAINING_DOCUMENTS of any other. What reaches
+    the driver has the size of the vocabulary times the number of languages.
     """
     rows = documents.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
+        F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
     sizes = rows.groupBy("lang").count().orderBy("lang").collect()
-    languages, total = [r[0] for r in sizes], sum(r[1] for r in sizes)
+    languages = [r[0] for r in sizes]
     start = np.full((len(vocabulary(rank_file)) + 1, len(languages)), 1e-4)
     if not languages:
         return languages, start
-    share = min(1.0, TRAINING_DOCUMENTS / total)
     bound_batches(documents.sparkSession)
-    chosen = rows.where(F.pmod(F.xxhash64("text", "lang"), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = rows
+    if large := {name: TRAINING_DOCUMENTS / n for name, n in sizes if n > TRAINING_DOCUMENTS}:
+        shares = F.create_map(*[F.lit(x) for pair in large.items() for x in pair])
+        place = F.pmod(F.xxhash64("id", "text", "lang"), F.lit(1 << 40)) / (1 << 40)
+        chosen = rows.where(place < F.coalesce(shares[F.col("lang")], F.lit(1.0)))
+    chosen = chosen.select("lang", "text")
     words = written(chosen.mapInArrow(_count_words, "lang string, word string, n long")
                     .groupBy("lang", "word").agg(F.sum("n").alias("n")), "training-words")
     chances = start
@@ -259,18 +263,18 @@ def identify(documents: DataFrame, rank_file: bytes, use: Column | None = None,
     equal scores the first by name is taken.
     """
     examples = documents if use is None else documents.where(F.coalesce(use, F.lit(False)))
-    namer = _namer(*train(examples, rank_file, lang_col, text_col), rank_file)
+    namer = _namer(*train(examples, rank_file, lang_col, text_col, id_col), rank_file)
     return map_texts(documents, text_col, [id_col], "lang_pred string, score double", namer)
 
 
 def accepted(documents: DataFrame, rank_file: bytes, least: float = 0.5, text_col: str = "text",
-             lang_col: str = "lang") -> DataFrame:
+             lang_col: str = "lang", id_col: str = "doc_id") -> DataFrame:
     """The documents, with all their columns, in a language that is recognised.
 
     Documents without letters and those whose best language has a posterior below
     ``least`` go. A missing language is filled in.
     """
-    namer = _namer(*train(documents, rank_file, lang_col, text_col), rank_file)
+    namer = _namer(*train(documents, rank_file, lang_col, text_col, id_col), rank_file)
     named = map_texts(documents, text_col, documents.columns, "__lang string, __score double", namer)
     return (named.where((F.col("__lang") != UNDETERMINED) & (F.col("__score") >= least))
             .withColumn(lang_col, F.coalesce(lang_col, "__lang")).drop("__lang", "__score"))

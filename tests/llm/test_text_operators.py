@@ -277,6 +277,19 @@ def test_languages(spark, odd):
     assert kept.columns == docs.columns and {102, 103}.isdisjoint(r.doc_id for r in kept.collect())
 
 
+def test_rare_languages_are_learned_beside_a_very_large_one(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_DOCUMENTS", 40)
+    # Made-up sentences; two thirds of the English documents are copies of one text.
+    rows = [(i, "the same text again" if i % 3 else f"there are {i} houses near the river", "en") for i in range(4000)]
+    rows += [(4000 + i, "das haus und der garten liegen nahe am fluss", "de") for i in range(4)]
+    rows += [(5000 + i, "la maison et le jardin sont au bord du fleuve", "fr") for i in range(4)]
+    rows += [(6000, "der garten und das haus", None), (6001, "le jardin et la maison", None),
+             (6002, "houses near the river", None)]
+    named = {r.doc_id: r.lang_pred for r in language.identify(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string"), tokenizer_file(RANKS)).collect()}
+    assert [named[i] for i in (4000, 5000, 6000, 6001, 6002)] == ["de", "fr", "de", "fr", "en"]
+
+
 def test_odd_rows_and_empty_tables_have_results(spark, odd):
     ranks, definition = tokenizer_file(RANKS), tokenizer_file(WORD_TOKENIZER).decode()
     labels = spark.createDataFrame([(1, 1), (5, 0), (None, 1), (3, None)], "doc_id long, quality int")
