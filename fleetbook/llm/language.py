@@ -32,6 +32,11 @@ TRAINING_DOCUMENTS = 20_000
 ROUNDS = 2
 # Expected uses added to every piece in every language.
 SMOOTHING = 0.1
+# A text is in none of the languages if its log likelihood per letter is this many standard
+# deviations below the mean of the language's own texts. Until there are many of those, the
+# deviation leans on USUAL_SPREAD, which counts like SPREAD_WEIGHT texts.
+DEVIATIONS = 6
+USUAL_SPREAD, SPREAD_WEIGHT = 0.3, 10
 
 
 @lru_cache(2)
@@ -129,10 +134,10 @@ class Scorer(dict):
     def __init__(self, rank_file: bytes, chances: np.ndarray):
         super().__init__()
         self.rank_file, self.chances = rank_file, chances
-        self.table = np.empty((0, chances.shape[1]))
+        self.table = np.empty((0, chances.shape[1] + 1))
 
-    def log_likelihoods(self, texts: list[str]) -> np.ndarray:
-        """One row per text and one column per language; zero without letters."""
+    def log_likelihoods(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """One row per text and one column per language, zero without letters; and the numbers of letters."""
         words = [words_of(t) for t in texts]
         flat = [w for ws in words for w in ws]
         if len(self) > CACHED_WORDS:
@@ -142,14 +147,15 @@ class Scorer(dict):
         for i in range(0, len(new), 20_000):
             part = new[i:i + 20_000]
             self.update(zip(part, range(len(self), len(self) + len(part))))
-            self.table = np.concatenate([self.table, _log_words(part, self.rank_file, self.chances)])
+            self.table = np.concatenate([self.table, np.column_stack(
+                [_log_words(part, self.rank_file, self.chances), [len(w) for w in part]])])
         places = np.fromiter(map(self.__getitem__, flat), np.int64, len(flat))
         sizes = np.array([len(ws) for ws in words])
-        sums = np.zeros((len(texts), self.chances.shape[1]))
+        sums = np.zeros((len(texts), self.table.shape[1]))
         if len(flat):
             starts = (np.cumsum(sizes) - sizes)[sizes > 0]
             sums[sizes > 0] = np.add.reduceat(self.table[places], starts, axis=0)
-        return sums
+        return sums[:, :-1], sums[:, -1]
 
 
 _scorers: dict[bytes, Scorer] = {}
@@ -203,6 +209,19 @@ def _expected(rank_file: bytes, languages: list[str], chances: np.ndarray):
     return run
 
 
+def _examples(documents: DataFrame, bound: int, lang_col: str, text_col: str,
+              id_col: str) -> tuple[list[str], DataFrame]:
+    """All languages, and lang, text and id of about ``bound`` documents of each, or of all if it has fewer."""
+    rows = documents.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
+    sizes = rows.groupBy("lang").count().orderBy("lang").collect()
+    if large := {name: bound / n for name, n in sizes if n > bound}:
+        shares = F.create_map(*[F.lit(x) for pair in large.items() for x in pair])
+        place = F.pmod(F.xxhash64("id", "text", "lang"), F.lit(1 << 40)) / (1 << 40)
+        rows = rows.where(place < F.coalesce(shares[F.col("lang")], F.lit(1.0)))
+    return [r[0] for r in sizes], rows
+
+
 def train(documents: DataFrame, rank_file: bytes, lang_col: str = "lang", text_col: str = "text",
           id_col: str = "doc_id") -> tuple[list[str], np.ndarray]:
     """Languages in order and piece probabilities (pieces by languages).
@@ -211,19 +230,11 @@ def train(documents: DataFrame, rank_file: bytes, lang_col: str = "lang", text_c
     all those of a rare language, about TRAINING_DOCUMENTS of any other. What reaches
     the driver has the size of the vocabulary times the number of languages.
     """
-    rows = documents.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
-    sizes = rows.groupBy("lang").count().orderBy("lang").collect()
-    languages = [r[0] for r in sizes]
+    languages, chosen = _examples(documents, TRAINING_DOCUMENTS, lang_col, text_col, id_col)
     start = np.full((len(vocabulary(rank_file)) + 1, len(languages)), 1e-4)
     if not languages:
         return languages, start
     bound_batches(documents.sparkSession)
-    chosen = rows
-    if large := {name: TRAINING_DOCUMENTS / n for name, n in sizes if n > TRAINING_DOCUMENTS}:
-        shares = F.create_map(*[F.lit(x) for pair in large.items() for x in pair])
-        place = F.pmod(F.xxhash64("id", "text", "lang"), F.lit(1 << 40)) / (1 << 40)
-        chosen = rows.where(place < F.coalesce(shares[F.col("lang")], F.lit(1.0)))
     chosen = chosen.select("lang", "text")
     words = written(chosen.mapInArrow(_count_words, "lang string, word string, n long")
                     .groupBy("lang", "word").agg(F.sum("n").alias("n")), "training-words")
@@ -237,17 +248,60 @@ def train(documents: DataFrame, rank_file: bytes, lang_col: str = "lang", text_c
     return languages, chances
 
 
-def _namer(languages: list[str], chances: np.ndarray, rank_file: bytes):
-    """A function from texts to their languages and scores."""
+def _fits(rows: DataFrame, languages: list[str], chances: np.ndarray, rank_file: bytes) -> dict[str, tuple]:
+    """How well texts fit their own language: mean log likelihood per letter, its deviation, usual letters."""
+    key = sha256(rank_file + chances.tobytes()).digest()
+    column = {name: i for i, name in enumerate(languages)}
+
+    def run(batches):
+        for batch in batches:
+            own = np.array([column[x] for x in batch.column(0).to_pylist()], np.int64)
+            logs, letters = _scorer(key, rank_file, chances).log_likelihoods(batch.column(1).to_pylist())
+            some = np.flatnonzero(letters)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(some)), pa.array(logs[some, own[some]] / letters[some]),
+                 pa.array(1 / letters[some])], ["lang", "fit", "part"])
+
+    bound_batches(rows.sparkSession)
+    known = rows.where(F.col("lang").isin(languages)).select("lang", F.col("text").cast("string"))
+    found = known.mapInArrow(run, "lang string, fit double, part double").groupBy("lang").agg(
+        F.count("*").alias("n"), F.avg("fit").alias("mean"), F.var_pop("fit").alias("spread"), F.avg("part").alias("part"))
+    return {r.lang: (r.mean, ((r.n * r.spread + SPREAD_WEIGHT * USUAL_SPREAD ** 2) / (r.n + SPREAD_WEIGHT)) ** 0.5,
+                     1 / r.part) for r in found.collect()}
+
+
+def usual_fits(documents: DataFrame, rank_file: bytes, languages: list[str], chances: np.ndarray,
+               lang_col: str = "lang", text_col: str = "text", id_col: str = "doc_id") -> np.ndarray:
+    """For each language the mean fit of its texts, its deviation and their usual number of letters.
+
+    One half of a small sample is measured by a model of the other half, as new texts
+    fit less well than learned ones. A language that is not in both halves is measured
+    by the full model.
+    """
+    _, rows = _examples(documents, max(1, TRAINING_DOCUMENTS // 10), lang_col, text_col, id_col)
+    rows = written(rows.withColumn("half", F.pmod(F.xxhash64("text", "id"), F.lit(2))), "language-fits")
+    fits = _fits(rows.where("half = 1"), *train(rows.where("half = 0"), rank_file, "lang", "text", "id"), rank_file)
+    if rest := [name for name in languages if name not in fits]:
+        fits |= _fits(rows.where(F.col("lang").isin(rest)), languages, chances, rank_file)
+    return np.array([fits.get(name, (0.0, np.inf, 1.0)) for name in languages]).reshape(-1, 3)
+
+
+def _namer(languages: list[str], chances: np.ndarray, rank_file: bytes, fits: np.ndarray | None = None):
+    """A function from texts to their languages and scores; with ``fits``, unlike texts have no language."""
     key = sha256(rank_file + chances.tobytes()).digest()
 
     def run(texts: list[str]) -> list:
         if not languages:
             return [[UNDETERMINED] * len(texts), [0.0] * len(texts)]
-        logs = _scorer(key, rank_file, chances).log_likelihoods(texts)
+        logs, letters = _scorer(key, rank_file, chances).log_likelihoods(texts)
         best = np.argmax(logs, axis=1)
         share = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
-        none = ~logs.any(axis=1)
+        none = letters == 0
+        if fits is not None:
+            # The fit of a text with fewer letters than usual varies more.
+            letters = np.maximum(letters, 1)
+            mean, spread, usual = fits[best].T
+            none |= logs.max(axis=1) / letters < mean - DEVIATIONS * spread * np.sqrt(np.maximum(1, usual / letters))
         return [[UNDETERMINED if n else languages[b] for n, b in zip(none, best)], np.where(none, 0.0, share)]
 
     return run
@@ -271,10 +325,12 @@ def accepted(documents: DataFrame, rank_file: bytes, least: float = 0.5, text_co
              lang_col: str = "lang", id_col: str = "doc_id") -> DataFrame:
     """The documents, with all their columns, in a language that is recognised.
 
-    Documents without letters and those whose best language has a posterior below
-    ``least`` go. A missing language is filled in.
+    Documents without letters go, those whose best language has a posterior below
+    ``least``, and those that fit it far worse than its own texts do: random letters
+    or a language that was not learned. A missing language is filled in.
     """
-    namer = _namer(*train(documents, rank_file, lang_col, text_col, id_col), rank_file)
+    model = train(documents, rank_file, lang_col, text_col, id_col)
+    namer = _namer(*model, rank_file, usual_fits(documents, rank_file, *model, lang_col, text_col, id_col))
     named = map_texts(documents, text_col, documents.columns, "__lang string, __score double", namer)
     return (named.where((F.col("__lang") != UNDETERMINED) & (F.col("__score") >= least))
             .withColumn(lang_col, F.coalesce(lang_col, "__lang")).drop("__lang", "__score"))

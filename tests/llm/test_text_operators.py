@@ -290,6 +290,21 @@ def test_rare_languages_are_learned_beside_a_very_large_one(spark, monkeypatch):
     assert [named[i] for i in (4000, 5000, 6000, 6001, 6002)] == ["de", "fr", "de", "fr", "en"]
 
 
+@pytest.mark.parametrize("languages", [["en"], ["en", "de"]])
+def test_texts_in_no_learned_language_are_dropped(spark, languages):
+    # Made-up sentences, random letters and a language that is not learned.
+    rng = np.random.default_rng(4)
+    words = {"en": "the house and garden are near river there was nothing that they would not do in morning".split(),
+             "de": "das haus und der garten liegen nahe am fluss es gab nichts was sie nicht tun würden".split()}
+    rows = [(i, " ".join(rng.choice(words[lang], 30)), lang) for i in range(60) for lang in [languages[i % len(languages)]]]
+    noise = [" ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(30)) for _ in range(5)]
+    noise.append("minä olen suomalainen ja asun helsingissä mutta työskentelen usein myös tampereella ja turussa")
+    rows += [(100 + i, t, None) for i, t in enumerate(noise)] + [(200, "there was a house near the river", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in language.accepted(docs, tokenizer_file(RANKS)).collect()}
+    assert kept == {*range(60), 200}
+
+
 def test_odd_rows_and_empty_tables_have_results(spark, odd):
     ranks, definition = tokenizer_file(RANKS), tokenizer_file(WORD_TOKENIZER).decode()
     labels = spark.createDataFrame([(1, 1), (5, 0), (None, 1), (3, None)], "doc_id long, quality int")
