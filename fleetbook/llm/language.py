@@ -25,7 +25,6 @@ UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 # Longer letter runs are cut into stretches of this many letters before segmentation.
 STRETCH = 32
-LONGEST_PIECE = 12
 CACHED_WORDS = 500_000
 # Documents each language is learned from, at most about, chosen by a hash of their id and text.
 TRAINING_DOCUMENTS = 20_000
@@ -48,7 +47,7 @@ def vocabulary(rank_file: bytes) -> dict[str, int]:
             piece = base64.b64decode(line.split()[0]).decode().strip().lower() if line else ""
         except UnicodeDecodeError:
             continue
-        if WORD.fullmatch(piece) and len(piece) <= LONGEST_PIECE:
+        if WORD.fullmatch(piece):
             pieces.add(piece)
     return {piece: i + 1 for i, piece in enumerate(sorted(pieces))}
 
@@ -86,8 +85,9 @@ def _lattice(words: list[str], rank_file: bytes) -> tuple[np.ndarray, ...]:
     left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(text))
     place = np.repeat(sizes, sizes) - left
     at, node = np.arange(len(text)), np.zeros(len(text), np.int64)
-    found = []
-    for depth in range(1, LONGEST_PIECE + 1):
+    found, depth = [], 0
+    while len(at) or not depth:
+        depth += 1
         key = node * width + text[at + depth - 1]
         entry = np.searchsorted(keys, key)
         down = keys[entry] == key

@@ -251,15 +251,16 @@ def test_word_probability_sums_all_segmentations():
     ranks = tokenizer_file(RANKS)
     pieces = language.vocabulary(ranks)
     chances = np.random.default_rng(0).random((len(pieces) + 1, 2)) / 10
+    assert {"responsibility", "infrastructure"} & pieces.keys()
 
     def plain(word):
         if not word:
             return np.ones(2)
         alone = 0 if word[0] in pieces else chances[0] * plain(word[1:])
-        return alone + sum((chances[pieces[word[:n]]] * plain(word[n:]) for n in range(1, min(len(word), 12) + 1)
+        return alone + sum((chances[pieces[word[:n]]] * plain(word[n:]) for n in range(1, len(word) + 1)
                             if word[:n] in pieces), np.zeros(2))
 
-    for word in ("the", "language", "zażółć", "ꙮx", "überall"):
+    for word in ("the", "language", "zażółć", "ꙮx", "überall", "responsibility", "infrastructure"):
         assert np.allclose(language._log_words([word, "a"], ranks, chances)[0], np.log(plain(word)))
 
 
