@@ -226,6 +226,19 @@ def test_random_field_finds_new_secrets_and_leaves_prose_alone(spark):
     assert clean[3] == rows[2][1] and clean[4] is None
 
 
+def test_secrets_without_digits_are_found_and_harmless_sentences_stay(spark):
+    # Made-up secrets that are not in the training table.
+    secrets = [("password = correct-horse-battery", "password = <secret>"),
+               ("log in with password=correct-horse-battery tonight", "log in with password=<secret> tonight"),
+               ("my secret: tiger-lily-moon", "my secret: <secret>"),
+               ("the passphrase is blue-cat-runs-fast", "the passphrase is <secret>")]
+    harmless = ["the secret service and the key witness met", "your password must be strong",
+                "she kept it secret from a well-known friend", "the password is required here", "key = value"]
+    rows = [*secrets, *((t, t) for t in harmless)]
+    clean = personal_data.redacted(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string"))
+    assert [r.text for r in clean.orderBy("doc_id").collect()] == [t for _, t in rows]
+
+
 def test_held_out_quality(spark):
     rng = np.random.default_rng(2)
     syllables = ["ta", "re", "mi", "lo", "ne", "su"]
