@@ -18,6 +18,15 @@ BATCH_BYTES = 2_000_000
 # Rows per Arrow batch, so that a batch of long texts still fits a worker.
 BATCH_ROWS = 1000
 
+# A word is a run of digits, letters a to z and bytes outside ASCII; the rest parts words.
+TO_WORDS = bytes(b if 0x30 <= b < 0x3A or 0x61 <= b < 0x7B or b >= 0x80 else b + 32 if 0x41 <= b < 0x5B else 0x20
+                 for b in range(256))
+
+
+def words_of(text: bytes) -> list[bytes]:
+    """The words of a UTF-8 text, with only A-Z lower-cased."""
+    return text.translate(TO_WORDS).split()
+
 
 def bound_batches(spark: SparkSession) -> None:
     """Keep Arrow batches small enough for rows that hold whole texts."""

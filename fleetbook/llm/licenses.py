@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetbook.llm.common import bound_batches, map_texts
+from fleetbook.llm.common import bound_batches, map_texts, words_of
 
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
 
@@ -46,16 +46,9 @@ TEMPLATES = (
     ("reserved", "All rights reserved."),
 )
 
-# A word is a run of digits, letters a to z and bytes outside ASCII; the rest parts words.
-_TO_WORDS = bytes(b if 0x30 <= b < 0x3A or 0x61 <= b < 0x7B or b >= 0x80 else b + 32 if 0x41 <= b < 0x5B else 0x20
-                  for b in range(256))
 _BLOCK_END = re.compile(rb"\n|(?<=[.!?])[ \t]")
 
 
-def words_of(text: bytes) -> list[bytes]:
-    return text.translate(_TO_WORDS).split()
-
-
 def _places(words: list[bytes], phrase: list[bytes]) -> list[int]:
     """Every place where the words of a phrase stand one after another."""
     found, at = [], -1
