@@ -76,11 +76,37 @@ def object_json(obj_map: Column) -> Column:
     return F.to_json(F.to_variant_object(obj_map))
 
 
-def canonical_value(v: Column) -> Column:
-    """A text form under which equal parsed JSON values coincide.
+# Doubles print as 1.0 or 1.0E7, whole numbers and decimals as 1 or 10000000.
+_DOUBLES = r"[0-9]\.0(?![0-9])|[0-9]E"
+_TOKENS = r'"[^"]*+"|-?[0-9][-+0-9.E]*+|[^-"0-9]++'
+
+
+def _plain_number(number: Column) -> Column:
+    """A JSON number written out without an exponent and without zeros at the end."""
+    whole = F.regexp_extract(number, "^-?([0-9]+)", 1)
+    part = F.regexp_extract(number, r"\.([0-9]*?)0*(?:E|$)", 1)
+    power = F.coalesce(F.regexp_extract(number, "E(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    digits, place = F.concat(whole, part), F.length(whole) + power
+    plain = (F.when(place <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -place), digits))
+             .when(place >= F.length(digits), F.rpad(digits, place, "0"))
+             .otherwise(F.concat(F.substr(digits, F.lit(1), place), F.lit("."), F.substr(digits, place + 1))))
+    return F.when(digits.rlike("^0*$"), "0").otherwise(F.concat(F.regexp_extract(number, "^-?", 0), plain))
+
 
-    Numbers compare by value (1.0 equals 1); objects print with sorted keys.
+def canonical_json(text: Column) -> Column:
+    """A form of printed VARIANT text under which equal JSON values coincide.
+
+    Numbers compare by value at any depth (1e0 and 1.0 equal 1), whole numbers exactly. Keys are
+    sorted already. Only text that may hold a double is cut into strings, numbers and the rest.
     """
-    return F.when(variant_kind(v) == "number",
-                  F.concat(F.lit("n:"), F.variant_get(v, "$", "double").cast("string"))
-                  ).otherwise(F.to_json(v))
+    # Control characters are escaped in printed text, so they can stand for escapes.
+    simple = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\u0001")), F.lit('\\"'), F.lit("\u0002"))
+    tokens = F.transform(F.regexp_extract_all(simple, F.lit(_TOKENS), F.lit(0)),
+                         lambda t: F.when(t.rlike("^-?[0-9]"), _plain_number(t)).otherwise(t))
+    whole = F.replace(F.replace(F.array_join(tokens, ""), F.lit("\u0001"), F.lit("\\\\")), F.lit("\u0002"), F.lit('\\"'))
+    return F.when(text.rlike(_DOUBLES), whole).otherwise(text)
+
+
+def canonical_value(v: Column) -> Column:
+    """A text form under which equal parsed JSON values coincide (see ``canonical_json``)."""
+    return canonical_json(F.to_json(v))

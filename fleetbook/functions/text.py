@@ -42,7 +42,7 @@ def listing_key(c: Column) -> Column:
 def name_key(c: Column) -> Column:
     """The comparison form of a name under a case- and trailing-blank-insensitive
     collation: trailing spaces removed, then upper-cased."""
-    return F.upper(F.regexp_replace(c, r" +$", ""))
+    return F.upper(F.rtrim(c))
 
 
 def safe_name(c: Column) -> Column:

@@ -41,26 +41,24 @@ def _group_parts(emitted: DataFrame, child_lists: DataFrame, gvars: DataFrame) -
             .join(gvars.select("group_id", "state", "vars_json"), "group_id", "left"))
 
 
-def group_entries(emitted: DataFrame, host_lists: DataFrame, child_lists: DataFrame,
-                  gvars: DataFrame) -> DataFrame:
-    """One entry per distinct emitted group name.
+def group_entries(heads: DataFrame, memberships: DataFrame) -> DataFrame:
+    """One entry per distinct emitted group name: its head (``entry_heads``) and its host addresses.
 
-    Groups sharing a name exactly have their lists concatenated in id order;
-    variables come from the smallest id when it parsed to a value.
+    Groups sharing a name exactly have their hosts concatenated in id order. The addresses are
+    collected once, by the name that the heads are joined on, so the lists are not shuffled again.
     """
-    parts = _group_parts(emitted, child_lists, gvars).join(
-        host_lists.select("group_id", "hosts"), "group_id", "left")
-    merged = _merge_by_name(parts, ["hosts", "children", "state", "vars_json"])
-    return merged.select("group_name", _joined("hosts").alias("hosts"), _joined("children").alias("children"),
-                         _first_vars().alias("vars_json"))
+    item = F.struct("group_id", listing_key(F.col("hostname")).alias("k"), "host_id", "host")
+    hosts = memberships.groupBy("group_name").agg(F.array_sort(F.collect_list(item)).alias("items"))
+    return (heads.join(hosts, "group_name", "left")
+            .select("group_name", F.transform("items", lambda x: x["host"]).alias("hosts"), "children", "vars_json"))
 
 
 def entry_heads(emitted: DataFrame, groups_present: DataFrame, child_lists: DataFrame,
                 gvars: DataFrame) -> DataFrame:
     """The group-level part of each entry: whether it has hosts, its children and variables.
 
-    Merged by name exactly as in ``group_entries`` but without the host
-    arrays, so its size follows the number of groups, not of memberships.
+    Groups sharing a name exactly have their children concatenated in id order; variables come
+    from the smallest id when it parsed to a value. One row per name, whatever the number of hosts.
     """
     flags = groups_present.select("group_id").withColumn("has_hosts", F.lit(True))
     parts = _group_parts(emitted, child_lists, gvars).join(flags, "group_id", "left")

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from fleetbook.session import checkpoint_dir
 
+# Steps that a search for descendants takes between two written levels.
+STEPS = 4
+
 
 def _union(levels: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
@@ -26,32 +29,33 @@ def _edges(named_edges: DataFrame) -> DataFrame:
     return named_edges.select(F.col("parent_id").alias("src"), F.col("child_id").alias("dst")).distinct()
 
 
-def descendants(named_edges: DataFrame) -> DataFrame:
+def descendants(named_edges: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """(ancestor_id, descendant_id, min_depth) for every pair joined by a path.
 
-    A group is its own descendant only when it lies on a cycle or a self-loop.
+    A group is its own descendant only when it lies on a cycle or a self-loop. With ``starts``
+    (column group_id) the search begins at those groups only, so its size follows what they reach.
     """
     checkpoint_dir(named_edges.sparkSession)
     edges = _edges(named_edges).checkpoint(eager=True)
-    frontier = edges.select(F.col("src").alias("ancestor_id"), F.col("dst").alias("descendant_id"),
-                            F.lit(1).cast("bigint").alias("min_depth"))
-    levels = [frontier.checkpoint(eager=True)]
-    frontier = levels[0]
-    level = 1
+    frontier = edges.select(F.col("src").alias("ancestor_id")).distinct() if starts is None else (
+        starts.select(F.col("group_id").alias("ancestor_id")).distinct())
+    frontier, levels = frontier.withColumn("n0", F.col("ancestor_id")), []
     while True:
-        seen = _union(levels).select("ancestor_id", "descendant_id")
-        step = (frontier.join(edges, frontier["descendant_id"] == edges["src"])
-                .select("ancestor_id", F.col("dst").alias("descendant_id"))
-                .distinct()
-                .join(seen, ["ancestor_id", "descendant_id"], "left_anti")
-                .withColumn("min_depth", F.lit(level + 1).cast("bigint"))
-                .checkpoint(eager=True))
-        if step.isEmpty():
-            break
-        levels.append(step)
-        frontier = step
-        level += 1
-    return _union(levels)
+        # Several steps run in one job, which for small graphs costs as much as one step.
+        ways = frontier.select("ancestor_id", "n0")
+        for i in range(STEPS):
+            ways = ways.join(edges.toDF(f"n{i}", f"n{i + 1}"), f"n{i}", "left")
+        nodes = F.posexplode(F.array(*[f"n{i + 1}" for i in range(STEPS)])).alias("i", "descendant_id")
+        found = (ways.select("ancestor_id", nodes).where(F.col("descendant_id").isNotNull())
+                 .groupBy("ancestor_id", "descendant_id")
+                 .agg((F.min("i") + 1 + len(levels) * STEPS).cast("bigint").alias("min_depth")))
+        if levels:
+            found = found.join(_union(levels), ["ancestor_id", "descendant_id"], "left_anti")
+        levels.append(found.checkpoint(eager=True))
+        frontier = (levels[-1].where(F.col("min_depth") == len(levels) * STEPS)
+                    .withColumnRenamed("descendant_id", "n0"))
+        if frontier.isEmpty():
+            return _union(levels)
 
 
 def scope_closure(surviving_edges: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetbook.functions.text import strip_blanks
+from fleetbook.operators.graph import descendants
 from fleetbook.operators.skew import running_max, split_hot_join
 from fleetbook.operators.variables import variable_objects
 
@@ -164,21 +165,26 @@ def limit_targets(lookups: DataFrame) -> DataFrame:
     return lookups.where(F.col("kind") == "limit").select("target").distinct()
 
 
-def resolve_limit_targets(targets: DataFrame, active: DataFrame, memberships: DataFrame,
-                          enabled_group: DataFrame, closure: DataFrame) -> DataFrame:
+def scope_groups(targets: DataFrame, enabled_group: DataFrame, surviving_edges: DataFrame) -> DataFrame:
+    """(target, group_id): the enabled groups with exactly the name of a target, and all groups below them.
+
+    Only the nesting below the named groups is searched.
+    """
+    named = (targets.join(enabled_group.select(F.col("id").alias("group_id"), F.col("name").alias("target")), "target")
+             .select("target", "group_id"))
+    below = descendants(surviving_edges, named).select(F.col("ancestor_id").alias("group_id"), "descendant_id")
+    return named.union(named.join(below, "group_id").select("target", "descendant_id")).distinct()
+
+
+def resolve_limit_targets(targets: DataFrame, active: DataFrame, memberships: DataFrame, groups: DataFrame) -> DataFrame:
     """(target, host_id, host) for every host each distinct target selects.
 
     A target selects the active host with that exact address, and all active
-    members of enabled groups with that exact name and of the groups below
-    them. ``closure`` pairs each ``group_id`` with the ``member_group_id`` below it;
-    only groups that a target names are expanded to hosts.
+    members of its ``groups`` (``scope_groups``).
     """
     by_address = targets.join(
         active.select(F.col("host").alias("target"), F.col("id").alias("host_id"), "host"), "target")
-    named = targets.join(enabled_group.select(F.col("id").alias("group_id"), F.col("name").alias("target")), "target")
-    below = named.join(closure, "group_id").select("target", F.col("member_group_id").alias("group_id"))
-    wanted = named.select("target", "group_id").union(below).distinct()
-    by_group = wanted.join(memberships.select("group_id", "host_id", "host"), "group_id").select(
+    by_group = groups.join(memberships.select("group_id", "host_id", "host"), "group_id").select(
         "target", "host_id", "host")
     return by_address.unionByName(by_group).distinct()
 

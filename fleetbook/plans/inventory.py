@@ -35,8 +35,9 @@ class Inventory:
 
     @cached_property
     def memberships(self) -> DataFrame:
+        """The active memberships without the hosts' variables, which are read once per host instead."""
         t = self.tables
-        return R.active_memberships(t.group, t.host, t.hostgroups)
+        return R.active_memberships(t.group, t.host, t.hostgroups).drop("host_vars")
 
     @cached_property
     def groups_present(self) -> DataFrame:
@@ -74,7 +75,7 @@ class Inventory:
 
     @cached_property
     def entries(self) -> DataFrame:
-        return assemble.group_entries(self.emitted, self.host_lists, self.child_lists, self.group_vars)
+        return assemble.group_entries(self.heads, self.memberships)
 
     @cached_property
     def heads(self) -> DataFrame:

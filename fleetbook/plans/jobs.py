@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetbook import session as S
-from fleetbook.functions.jsonvars import FACT_KEY
+from fleetbook.functions.jsonvars import FACT_KEY, canonical_json
 from fleetbook.functions.text import name_key
 from fleetbook.operators import approx as A, assemble, graph, intake as I, lookups as L, quality as Q
 from fleetbook.operators import impact, inheritance, learn, loading, profiles, refresh, relations as R, variables as V
@@ -45,7 +45,8 @@ def enabled_groups(spark, sf_dir):
 
 
 def active_memberships(spark, sf_dir):
-    return _inv(spark, sf_dir).memberships
+    t = read_inventory(spark, sf_dir)
+    return R.active_memberships(t.group, t.host, t.hostgroups)
 
 
 def ordered_memberships(spark, sf_dir):
@@ -264,15 +265,12 @@ def missed_lookup_alerts(spark, sf_dir, work_dir: str | None = None):
     return alerts.alerts()
 
 
-def _resolved_limits(inv: Inventory, lookups: DataFrame) -> DataFrame:
-    return L.resolve_limit_targets(L.limit_targets(lookups), inv.active_hosts, inv.memberships,
-                                   R.enabled_groups(inv.tables.group), graph.scope_closure(inv.surviving_edges))
-
-
 def limit_scope_hosts(spark, sf_dir):
     inv = _inv(spark, sf_dir)
     lk = _lookups(spark, sf_dir)
-    return L.limit_scope_hosts(lk, _resolved_limits(inv, lk))
+    targets = L.limit_targets(lk)
+    groups = L.scope_groups(targets, R.enabled_groups(inv.tables.group), inv.surviving_edges)
+    return L.limit_scope_hosts(lk, L.resolve_limit_targets(targets, inv.active_hosts, inv.memberships, groups))
 
 
 def client_lookup_summary(spark, sf_dir):
@@ -392,7 +390,6 @@ def _merged_tables(spark, sf_dir):
 def inventory_change_report(spark, sf_dir):
     S.prepare(spark)
     base, after = _merged_tables(spark, sf_dir)
-    key = lambda c: F.when(F.col(c).isNotNull(), F.to_json(F.parse_json(F.col(c))))
     b = Inventory(base).host_maps.select("host", F.col("status").alias("b_status"),
                                          F.col("vars_json").alias("before_json"))
     a = Inventory(after).host_maps.select("host", F.col("status").alias("a_status"),
@@ -401,7 +398,7 @@ def inventory_change_report(spark, sf_dir):
     change = (F.when(F.col("b_status").isNull(), "added")
               .when(F.col("a_status").isNull(), "removed")
               .when((F.col("b_status") != F.col("a_status"))
-                    | ~key("before_json").eqNullSafe(key("after_json")), "changed"))
+                    | ~canonical_json(F.col("before_json")).eqNullSafe(canonical_json(F.col("after_json"))), "changed"))
     return both.select("host", change.alias("change"), "before_json", "after_json") \
         .where(F.col("change").isNotNull())
 
@@ -633,8 +630,8 @@ def group_disable_impact(spark, sf_dir):
 def effective_host_variables(spark, sf_dir):
     """Each listed host's variables merged with those of all its groups."""
     inv = _inv(spark, sf_dir)
-    depths = graph.group_depths(R.enabled_groups(inv.tables.group), inv.surviving_edges)
-    return inheritance.effective_host_variables(inv.effective, inv.group_vars, depths, inv.host_maps)
+    return inheritance.effective_host_variables(inv.effective, inv.group_vars, graph.group_levels(inv.surviving_edges),
+                                                inv.host_maps)
 
 
 def group_variable_precedence_conflicts(spark, sf_dir):

@@ -2,7 +2,6 @@
 
 import json
 import os
-from collections import deque
 
 from fleetbook.plans import jobs
 from tests.fixtures import golden, write_tables
@@ -31,16 +30,10 @@ def brute_force(t):
     parents = {}
     for p, c in edges:
         parents.setdefault(c, set()).add(p)
-    # shortest distance below a root (an enabled group that is nobody's child)
-    children = {c for p, c in edges if p != c}
-    depth = {g: 0 for g in groups if g not in children}
-    queue = deque(depth)
-    while queue:
-        g = queue.popleft()
-        for p, c in edges:
-            if p == g and c not in depth:
-                depth[c] = depth[g] + 1
-                queue.append(c)
+    # the longest way down to each group; the tables here have no cycles
+    def level(g):
+        return max((1 + level(p) for p in parents.get(g, ()) if p != g), default=0)
+    depth = {g: level(g) for g in groups}
     out = {}
     for hid, h in hosts.items():
         direct = {g for hh, g in member if hh == hid}
@@ -94,3 +87,12 @@ def test_precedence_by_depth_name_and_own(spark, workdir):
     assert got["10.0.0.2"][0]["port"] == 80          # web sorts after edge at the same depth
     assert got["10.0.0.7"][0]["port"] == 2           # edge is deeper than tools
     assert got["10.0.0.1"][0]["cpu"] == 4            # the host's own value wins
+
+
+def test_a_child_beats_its_parent_on_every_way_down(spark, workdir):
+    # top > mid > leaf and top > leaf: the shortest way puts mid and leaf side by side
+    tables = golden(inv_group=[(1, "top", '{"v":"top","t":1}', 1), (2, "mid", '{"v":"mid","m":1}', 1), (3, "leaf", '{"v":"leaf"}', 1)],
+                    inv_host=[(1, "a", "a", None, 1), (2, "b", "b", None, 1)], inv_hostgroups=[(1, 1, 3), (2, 2, 2)],
+                    inv_childgroups=[(1, 2, 1), (2, 3, 2), (3, 3, 1)])
+    assert _run(spark, tables, workdir) == {
+        "a": ({"v": "leaf", "m": 1, "t": 1, FACT: "a"}, 3), "b": ({"v": "mid", "m": 1, "t": 1, FACT: "b"}, 3)}
