@@ -8,7 +8,7 @@ session's checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -448,6 +448,21 @@ def refresh_inventory_snapshot(spark, sf_dir, root=None, max_age_s: float = 0, f
         "version STRING, created_at TIMESTAMP, rebuilt BOOLEAN, n_groups BIGINT, n_hosts BIGINT")
 
 
+def expire_inventory_snapshots(spark, sf_dir, root=None, now=None, refresh_s: float = 3600, keep_s: float = 1800):
+    """Refresh a snapshot three times, ``refresh_s`` apart, then expire the versions older than ``keep_s``.
+
+    The first version has a reader during that time, so it stays. One row per version with what became of it.
+    """
+    S.prepare(spark)
+    root, now = root or S.new_work_dir(spark, "snapshot"), now or _now()
+    load = lambda: read_inventory(spark, sf_dir)
+    first = snap.build_snapshot(load(), root, now - timedelta(seconds=2 * refresh_s), source_id=sf_dir)
+    with snap.reading(spark, root, first.version):
+        for age in (refresh_s, 0):
+            snap.refresh_snapshot(spark, load, root, now - timedelta(seconds=age), source_id=sf_dir)
+        return snap.expire_versions(spark, root, now, keep_s)
+
+
 def list_inventory_document(spark, sf_dir, out_dir: str | None = None):
     """The whole listing as one JSON document: numbered fragments, and text parts in their order."""
     inv = _inv(spark, sf_dir)

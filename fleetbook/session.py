@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from fleetbook.sources.store import mark_own
+
 # Settings for building a session for batch inventory jobs. Adaptive execution
 # re-plans joins at run time and splits skewed shuffle partitions (a single
 # group can hold a tenth of all memberships, a single address a tenth of all
@@ -62,4 +64,4 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder under the checkpoint folder for one job run."""
     base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/fleetbook-{purpose}-{uuid.uuid4().hex}"
+    return mark_own(f"{base}/fleetbook-{purpose}-{uuid.uuid4().hex}")

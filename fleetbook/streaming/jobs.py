@@ -19,22 +19,12 @@ from pyspark.sql.types import LongType, StructType
 
 from fleetbook.operators import intake as I
 from fleetbook.operators.lookups import answer, missed_lookup_alerts, utc_day
+from fleetbook.sources.store import exists, place
 from fleetbook.sources.tables import schema_of
 
 NO_DAY = dt.date(1970, 1, 1)
 
 
-def _status(spark: SparkSession, path: str):
-    """The file system and path object of a path in any store that Spark reads."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    store, place = _status(spark, path)
-    return store.exists(place)
-
-
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of a table in ``folder``: its part files, or one Parquet file of its name.
 
@@ -45,10 +35,10 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{folder.rstrip('/')}/{table}.parquet"
-    store, place = _status(spark, path)
-    if not store.exists(place):
+    store, at = place(spark, path)
+    if not store.exists(at):
         return reader.parquet(folder)
-    if store.getFileStatus(place).isFile():
+    if store.getFileStatus(at).isFile():
         return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
     return reader.parquet(path)
 
