@@ -18,7 +18,7 @@ from fleetbook import session as S
 from fleetbook.functions.jsonvars import FACT_KEY, canonical_json
 from fleetbook.functions.text import name_key
 from fleetbook.operators import approx as A, assemble, graph, intake as I, lookups as L, quality as Q
-from fleetbook.operators import impact, inheritance, learn, loading, profiles, refresh, relations as R, variables as V
+from fleetbook.operators import impact, importing, inheritance, learn, loading, profiles, refresh, relations as R, variables as V
 from fleetbook.plans import snapshot as snap
 from fleetbook.plans.inventory import Inventory
 from fleetbook.streaming import jobs as ST
@@ -475,6 +475,23 @@ def list_inventory_document(spark, sf_dir, out_dir: str | None = None):
     return written
 
 
+def import_inventory_document(spark, sf_dir, document: str | None = None, out_dir: str | None = None, fact_key=FACT_KEY):
+    """Rows for the four source tables from a listing document, by default the one made from the tables.
+
+    The rows are also written as four tables in a folder that every job here can read.
+    """
+    S.prepare(spark)
+    path = out_dir or S.new_work_dir(spark, "import")
+    if document is None:
+        list_inventory_document(spark, sf_dir, f"{path}/document")
+        document = f"{path}/document/text"
+    importing.imported_rows(spark, document, fact_key).write.mode("errorifexists").parquet(f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")
+    for name, table in importing.source_tables(rows).items():
+        table.write.mode("errorifexists").parquet(f"{path}/tables/{name}.parquet")
+    return rows
+
+
 def export_inventory_json(spark, sf_dir, out_dir: str | None = None):
     inv = _inv(spark, sf_dir)
     path = out_dir or S.new_work_dir(spark, "export")
