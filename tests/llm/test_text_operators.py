@@ -200,6 +200,34 @@ PRIVATE = [
 ]
 
 
+# Made-up secrets far from the word that announces them, and harmless sentences with such a word.
+SECRETS = [
+    ("My password, which I have never told anyone before today, is hunter2x9", ["hunter2x9"]),
+    ("Reset password: click the link", []), ("The secret garden was a book", []), ("password = correct-horse-battery", ["correct-horse-battery"]),
+    ("word " * 900 + "token = \"24be64439e3e49cf46b2d7c90f3602a3d0b907ff\" " + "word " * 900, ["24be64439e3e49cf46b2d7c90f3602a3d0b907ff"]),
+]
+
+
+def test_secrets_are_found_at_any_distance():
+    texts = [t for t, _ in SECRETS]
+    found = personal_data.find_spans(texts, personal_data.trained())[1]
+    assert [[t[a:b] for _, a, b in spans] for t, spans in zip(texts, found)] == [s for _, s in SECRETS]
+
+
+def test_tags_are_those_of_scoring_every_path():
+    field, rng = personal_data.trained(), np.random.default_rng(7)
+    parts = ["password", "secret:", "is", "hunter2x9", "call", "(020)", "555-0134", "the", "of", "12", "word", "token=", "ssn", "123-45-6789", "x"]
+    lines = [list(rng.choice(parts, rng.integers(1, 5))) for _ in range(150)]
+    got = field.decode(lines)
+    for number, words in enumerate(lines):
+        # The score of a path from the features of each word, as in training.
+        own = field.weights[field._places(words)].sum(axis=1)
+        paths = np.array(np.meshgrid(*[range(personal_data.TAGS)] * len(words), indexing="ij")).reshape(len(words), -1).T
+        score = own[np.arange(len(words)), paths].sum(axis=1) + field.moves[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        tags = got.get(number, np.zeros(len(words), int))
+        assert np.isclose(score.max(), score[(paths == tags).all(axis=1)][0])
+
+
 def test_patterns_find_personal_data(spark):
     rows = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(PRIVATE)], "doc_id long, text string")
     found = {r.doc_id: r for r in personal_data.find(rows).collect()}
