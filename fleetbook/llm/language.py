@@ -23,8 +23,11 @@ from fleetbook.llm.common import bound_batches, map_texts, written
 
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
-# Longer letter runs are cut into stretches of this many letters before segmentation.
-STRETCH = 32
+# Number signs such as fractions, which belong to no word although the pattern takes them for letters.
+_NUMERIC = re.compile("[" + "".join(c for c in map(chr, range(0x110000))
+                                    if c.isnumeric() and not c.isdecimal() and not c.isalpha()) + "]")
+# Up to this many letters a word's probability is summed as it is, beyond that as a logarithm.
+SHORT = 32
 CACHED_WORDS = 500_000
 # Documents each language is learned from, at most about, chosen by a hash of their id and text.
 TRAINING_DOCUMENTS = 20_000
@@ -53,10 +56,8 @@ def vocabulary(rank_file: bytes) -> dict[str, int]:
 
 
 def words_of(text: str) -> list[str]:
-    words = WORD.findall(text.lower())
-    if any(len(w) > STRETCH for w in words):
-        words = [w[i:i + STRETCH] for w in words for i in range(0, len(w), STRETCH)]
-    return words
+    """All runs of letters, of any length; some scripts have no spaces between words."""
+    return WORD.findall((text if text.isascii() else _NUMERIC.sub(" ", text)).lower())
 
 
 @lru_cache(2)
@@ -108,12 +109,12 @@ def _lattice(words: list[str], rank_file: bytes) -> tuple[np.ndarray, ...]:
 def _forward(words: list[str], lattice: tuple[np.ndarray, ...], chances: np.ndarray) -> np.ndarray:
     """Probability of each prefix of each word, summed over its segmentations, by language."""
     w, start, end, piece = lattice
-    sums = np.zeros((len(words), STRETCH + 1, chances.shape[1]))
+    sums = np.zeros((len(words), SHORT + 1, chances.shape[1]))
     sums[:, 0] = 1
     order = np.argsort(end * len(words) + w)
     w, start, piece = w[order], start[order], piece[order]
-    bounds = np.searchsorted(end[order], np.arange(1, STRETCH + 2))
-    for position, low, high in zip(range(1, STRETCH + 1), bounds, bounds[1:]):
+    bounds = np.searchsorted(end[order], np.arange(1, SHORT + 2))
+    for position, low, high in zip(range(1, SHORT + 1), bounds, bounds[1:]):
         if low < high:
             own = w[low:high]
             first = np.append(0, np.flatnonzero(np.diff(own)) + 1)
@@ -122,10 +123,43 @@ def _forward(words: list[str], lattice: tuple[np.ndarray, ...], chances: np.ndar
     return sums
 
 
+def _log_forward(words: list[str], lattice: tuple[np.ndarray, ...], chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_forward`` for words of any length: logarithms, word after word, and where each word begins."""
+    w, start, end, piece = lattice
+    sizes = np.array([len(x) + 1 for x in words], np.int64)
+    first = np.cumsum(sizes) - sizes
+    logs = np.zeros((sizes.sum(), chances.shape[1]))
+    order = np.lexsort((w, end))
+    w, start, end, piece = w[order], start[order], end[order], piece[order]
+    bounds = np.searchsorted(end, np.arange(1, sizes.max() + 1))
+    for position, low, high in zip(range(1, sizes.max()), bounds, bounds[1:]):
+        own = w[low:high]
+        before = logs[first[own] + position - 1]
+        heads = np.append(0, np.flatnonzero(np.diff(own)) + 1)
+        # Every letter is a piece at least, so the sums are never zero.
+        sums = np.add.reduceat(np.exp(logs[first[own] + start[low:high]] - before) * chances[piece[low:high]], heads, axis=0)
+        logs[first[own[heads]] + position] = before[heads] + np.log(sums)
+    return logs, first
+
+
+def _by_size(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the short and of the long words."""
+    long = np.fromiter((len(w) > SHORT for w in words), bool, len(words))
+    return np.flatnonzero(~long), np.flatnonzero(long)
+
+
 def _log_words(words: list[str], rank_file: bytes, chances: np.ndarray) -> np.ndarray:
-    sums = _forward(words, _lattice(words, rank_file), chances)
-    whole = sums[np.arange(len(words)), [len(x) for x in words]]
-    return np.log(np.maximum(whole, 1e-300))
+    out = np.empty((len(words), chances.shape[1]))
+    short, long = _by_size(words)
+    if len(short):
+        own = [words[i] for i in short]
+        sums = _forward(own, _lattice(own, rank_file), chances)
+        out[short] = np.log(np.maximum(sums[np.arange(len(own)), [len(x) for x in own]], 1e-300))
+    if len(long):
+        own = [words[i] for i in long]
+        logs, first = _log_forward(own, _lattice(own, rank_file), chances)
+        out[long] = logs[first + [len(x) for x in own]]
+    return out
 
 
 class Scorer(dict):
@@ -140,16 +174,21 @@ class Scorer(dict):
         """One row per text and one column per language, zero without letters; and the numbers of letters."""
         words = [words_of(t) for t in texts]
         flat = [w for ws in words for w in ws]
-        if len(self) > CACHED_WORDS:
+        if len(self.table) > CACHED_WORDS:
             self.clear()
             self.table = self.table[:0]
-        new = list(set(flat) - self.keys())
+        new = sorted(set(flat) - self.keys(), key=len)
         for i in range(0, len(new), 20_000):
             part = new[i:i + 20_000]
-            self.update(zip(part, range(len(self), len(self) + len(part))))
+            self.update(zip(part, range(len(self.table), len(self.table) + len(part))))
             self.table = np.concatenate([self.table, np.column_stack(
                 [_log_words(part, self.rank_file, self.chances), [len(w) for w in part]])])
         places = np.fromiter(map(self.__getitem__, flat), np.int64, len(flat))
+        for word in reversed(new):
+            # Long runs rarely come again and would fill the memory.
+            if len(word) <= SHORT:
+                break
+            del self[word]
         sizes = np.array([len(ws) for ws in words])
         sums = np.zeros((len(texts), self.table.shape[1]))
         if len(flat):
@@ -182,6 +221,20 @@ def _count_words(batches):
                  pa.array([n for _, n in part], pa.int64())], ["lang", "word", "n"])
 
 
+def _short_use(words, lattice, turned, size, lang, chances) -> np.ndarray:
+    """For each piece of the lattices, the share of all segmentations around it, without its own chance."""
+    w, start, end, _ = lattice
+    ahead, back = _forward(words, lattice, chances), _forward(words, turned, chances)
+    return ahead[w, start, lang] * back[w, size[w] - end, lang] / np.maximum(ahead[w, size[w], lang], 1e-300)
+
+
+def _long_use(words, lattice, turned, size, lang, chances) -> np.ndarray:
+    w, start, end, _ = lattice
+    (ahead, first), (back, _) = _log_forward(words, lattice, chances), _log_forward(words, turned, chances)
+    at = first[w]
+    return np.exp(ahead[at + start, lang] + back[at + size[w] - end, lang] - ahead[at + size[w], lang])
+
+
 def _expected(rank_file: bytes, languages: list[str], chances: np.ndarray):
     """How often each piece is used, on average over the segmentations of all words."""
     def run(batches):
@@ -191,18 +244,17 @@ def _expected(rank_file: bytes, languages: list[str], chances: np.ndarray):
             words = batch.column(1).to_pylist()
             if not words:
                 continue
-            own = np.array([column[x] for x in batch.column(0).to_pylist()])
+            langs = np.array([column[x] for x in batch.column(0).to_pylist()])
             n = batch.column(2).to_numpy()
-            lattice = _lattice(words, rank_file)
-            w, start, end, piece = lattice
-            size = np.array([len(x) for x in words])
-            ahead = _forward(words, lattice, chances)
-            turned = (w, size[w] - end, size[w] - start, piece)
-            back = _forward(words, turned, chances)
-            lang = own[w]
-            use = (ahead[w, start, lang] * chances[piece, lang] * back[w, size[w] - end, lang]
-                   / np.maximum(ahead[w, size[w], lang], 1e-300)) * n[w]
-            np.add.at(total, (piece, lang), use)
+            for numbers, used in zip(_by_size(words), (_short_use, _long_use)):
+                if len(numbers):
+                    own = [words[i] for i in numbers]
+                    lattice = _lattice(own, rank_file)
+                    w, start, end, piece = lattice
+                    size = np.array([len(x) for x in own])
+                    lang = langs[numbers][w]
+                    use = used(own, lattice, (w, size[w] - end, size[w] - start, piece), size, lang, chances)
+                    np.add.at(total, (piece, lang), use * chances[piece, lang] * n[numbers][w])
         pieces, langs = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.int64()), pa.array(langs, pa.int64()),
                                           pa.array(total[pieces, langs])], ["piece", "lang", "n"])

@@ -305,6 +305,27 @@ def test_word_probability_sums_all_segmentations():
         assert np.allclose(language._log_words([word, "a"], ranks, chances)[0], np.log(plain(word)))
 
 
+def test_long_runs_are_segmented_whole(monkeypatch):
+    ranks, rng = tokenizer_file(RANKS), np.random.default_rng(3)
+    chances = rng.dirichlet(np.ones(len(language.vocabulary(ranks)) + 1), 2).T
+    words = ["".join(rng.choice(list("aeinrst漢é"), n)) for n in (33, 40, 31, 3, 60)]
+    lattice = language._lattice(words, ranks)
+    size = np.array([len(w) for w in words])
+    turned = (lattice[0], size[lattice[0]] - lattice[2], size[lattice[0]] - lattice[1], lattice[3])
+    lang = np.zeros(len(lattice[0]), int)
+    whole, use = language._log_words(words, ranks, chances), language._long_use(words, lattice, turned, size, lang, chances)
+    monkeypatch.setattr(language, "SHORT", 60)
+    assert np.allclose(whole, language._log_words(words, ranks, chances))
+    assert np.allclose(use, language._short_use(words, lattice, turned, size, lang, chances))
+    # Far too long for a plain product of probabilities.
+    assert np.isfinite(language._log_words(["na漢" * 5000], ranks, chances)).all()
+
+
+@pytest.mark.parametrize("text, words", [("½ ² ① Ⅷ 12", []), ("a½b Ａ_c", ["a", "b", "ａ", "c"]), ("三 x²", ["三", "x"]), ("y" * 100, ["y" * 100])])
+def test_words_are_letters_only(text, words):
+    assert language.words_of(text) == words
+
+
 def test_languages(spark, odd):
     # Made-up sentences in two languages.
     english = ["the house and the garden are near the river", "there was nothing that they would not do"]
