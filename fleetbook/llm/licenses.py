@@ -37,14 +37,20 @@ TEMPLATES = (
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("cc-by", "Licensed under CC BY 4.0."),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-nd", "Licensed under CC BY-ND 4.0."),
-    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0."),
-    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0."),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+            "to this work"),
     ("reserved", "All rights reserved."),
+    *((f"cc-{terms.lower()}", f"CC {terms} {version}") for terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+      for version in ("1.0", "2.0", "2.5", "3.0", "4.0")),
+    *((label, f"SPDX-License-Identifier: {name}") for label, name in (
+        ("mit", "MIT"), ("apache", "Apache-2.0"), ("gpl", "GPL"), ("lgpl", "LGPL"), ("bsd", "BSD"), ("mpl", "MPL"), ("isc", "ISC"),
+        ("unlicense", "Unlicense"), ("cc0", "CC0-1.0"))),
 )
+# The words of a shorter template mean nothing unless they stand in order.
+LOOSE_WORDS = 5
 
 _BLOCK_END = re.compile(rb"\n|(?<=[.!?])[ \t]")
 
@@ -121,14 +127,18 @@ class Templates:
                     break
         return best / size if best >= need else 0.0
 
-    def notices(self, words: list[bytes]) -> dict[int, float]:
-        """The templates that a block holds, with their shares.
+    def matches(self, words: list[bytes]) -> dict[int, float]:
+        """Every template of which a block holds a large enough share, with that share."""
+        return {n: share for n, share in self.held(words).items()
+                if self.places[n][1] >= LOOSE_WORDS or self.run_share(n, words)}
+
+    def notices(self, words: list[bytes], found: dict[int, float]) -> dict[int, float]:
+        """The templates that name the notices of a block, out of its matches.
 
         A template whose words are all part of another one found (CC BY in CC BY-NC) counts
         only if it also stands there by itself, in order. One whose words are only scattered
         over the block does not count if such a smaller notice explains them.
         """
-        found = self.held(words)
         if len(found) < 2:
             return found
         sets = {n: set(self.sets[n][1]) for n in found}
@@ -147,10 +157,12 @@ def _scan(text: str, templates: Templates, phrases) -> tuple:
             if places := _places(words, phrase):
                 starts += places
                 base.add(label)
-    labels, score = set(base), 1.0 if base else 0.0
+    labels, matches, score = set(base), set(), 1.0 if base else 0.0
     if possible := templates.held(present):
         for block in _BLOCK_END.split(data):
-            for number, share in templates.notices(words_of(block)).items():
+            found = templates.matches(own := words_of(block))
+            matches.update(templates.sets[n][0] for n in found)
+            for number, share in templates.notices(own, found).items():
                 labels.add(templates.sets[number][0])
                 score = max(score, share)
         for number in possible:
@@ -158,7 +170,7 @@ def _scan(text: str, templates: Templates, phrases) -> tuple:
                 labels.add(templates.sets[number][0])
                 score = max(score, share)
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None),
-            ",".join(sorted(base)), ",".join(sorted(labels)), score)
+            ",".join(sorted(base)), ",".join(sorted(labels)), score, ",".join(sorted(matches | labels)))
 
 
 def word_frequencies(documents: DataFrame, words: set[bytes], text_col: str = "text") -> dict[bytes, int]:
@@ -190,13 +202,15 @@ def scan(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", t
     wherever lines and sentences end, so wrapped notices are found. Returns the id,
     ``n_words``, ``n_base`` (places of the phrases), ``first_word`` and
     ``last_word`` (their smallest and largest start; null without any),
-    ``base_labels``, ``labels`` (those of phrases and templates) and ``score``, the
-    largest share found, 1 for a phrase. A null text counts as empty.
+    ``base_labels``, ``labels`` (those of phrases and templates), ``score``, the
+    largest share found, 1 for a phrase, and ``matches``, the labels of all templates that any
+    block holds enough of, also those that are only part of another notice. A null text counts as empty.
     """
     vocabulary = {w for _, text in templates for w in words_of(text.encode())}
     prepared = Templates(templates, word_frequencies(documents, vocabulary, text_col), threshold)
     split = [(words_of(phrase.encode()), label) for phrase, label in phrases]
     return map_texts(
         documents, text_col, [id_col],
-        "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double",
+        "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, "
+        "matches string",
         lambda texts: list(zip(*(_scan(t, prepared, split) for t in texts))))

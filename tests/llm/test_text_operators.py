@@ -159,6 +159,17 @@ def test_all_notices_of_one_sentence_are_found(spark):
     assert [r.labels for r in found.orderBy("doc_id").collect()] == [labels for _, labels in rows]
 
 
+def test_short_notices_stand_in_order_and_all_matches_are_reported(spark):
+    rows = [("These rights are reserved for all members", "", ""), ("(c) 2020. All rights reserved.", "reserved", "reserved"),
+            ("Text: CC BY 3.0", "cc-by", "cc-by"), ("// SPDX-License-Identifier: Apache-2.0", "apache", "apache"),
+            ("# SPDX-License-Identifier: GPL-2.0-or-later", "gpl", "gpl"),
+            ("This is free and unencumbered software\nreleased into the public domain.", "unlicense", "unlicense"),
+            ("Text is licensed under CC BY-SA 4.0, images are licensed under CC BY-NC 4.0", "cc-by-nc,cc-by-sa",
+             "cc-by-nc,cc-by-nc-sa,cc-by-sa")]
+    found = licenses.scan(spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(rows)], "doc_id long, text string"))
+    assert [(r.labels, r.matches) for r in found.orderBy("doc_id").collect()] == [r[1:] for r in rows]
+
+
 def test_packed_pieces_hold_every_id_once(spark, odd):
     definition = tokenizer_file(WORD_TOKENIZER).decode()
     plain = Tokenizer.from_str(definition)
