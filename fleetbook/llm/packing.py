@@ -4,7 +4,7 @@ A document's tokens are hashed into a count vector, which is projected to a few
 dimensions; its place on the Hilbert curve through that space is the sort key.
 Documents that share words are near each other on the curve, so neighbouring
 pieces of a sequence are alike. Sequences are cut from the sorted stream of each
-partition; what is left at its end is packed together in one further step.
+partition; what is left at the ends is packed together in further steps.
 """
 
 from __future__ import annotations
@@ -28,7 +28,10 @@ END_ID = 1
 CACHED_WORDS = 1_000_000
 LONGEST_CACHED = 64
 BUCKETS, DIMENSIONS, BITS = 256, 4, 10
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
+PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
+          "ids array<int>, open boolean")
+# Partly filled sequences that one task packs together.
+RESTS = 4096
 
 
 class WordTokenizer(dict):
@@ -199,7 +202,7 @@ def _wide(ids: bytes) -> np.ndarray:
 
 
 class _Packer:
-    """Cuts a stream of documents into full sequences; the last, partly filled one is kept apart."""
+    """Cuts a stream of documents into full sequences; the last, partly filled one stays open."""
 
     def __init__(self, length: int, first: int):
         self.length, self.sequence, self.offset = length, first, 0
@@ -214,15 +217,18 @@ class _Packer:
             at += len(piece)
             self.offset += len(piece)
             if self.offset == self.length:
-                self.full += [(*p[:-1], None) for p in self.part]
+                self.full += self.part
                 self.part, self.offset, self.sequence = [], 0, self.sequence + 1
 
-    def rows(self, pieces: list[tuple]) -> pa.RecordBatch:
-        columns = list(zip(*pieces)) or [()] * 8
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.int64()) for c in columns[:7]]
-            + [pa.array([None if i is None else i.tobytes() for i in columns[7]], pa.binary())],
-            ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
+
+def _rows(pieces: list[tuple], still_open: bool) -> pa.RecordBatch:
+    *columns, ids = list(zip(*pieces)) or [()] * 8
+    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    flat = np.concatenate([*ids, np.empty(0, "<u4")]).astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [*(pa.array(c, pa.int64()) for c in columns), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
+         pa.array([still_open] * len(ids), pa.bool_())],
+        ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids", "open"])
 
 
 def _pack(length: int):
@@ -232,19 +238,23 @@ def _pack(length: int):
             for doc, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
                 wide = _wide(ids.as_py())
                 packer.add(doc, wide, 0, len(wide))
-            yield packer.rows(packer.full)
-            packer.full = []
-        yield packer.rows(packer.part)
+                if len(packer.full) >= 1000:
+                    yield _rows(packer.full, False)
+                    packer.full = []
+        yield _rows(packer.full, False)
+        yield _rows(packer.part, True)
     return run
 
 
-def _pack_rest(length: int):
+def _pack_rests(length: int, first: int, last: bool):
+    """Pack what other tasks have left over; in the last step nothing stays open."""
     def run(batches):
-        packer = _Packer(length, -1 << 62)
+        packer = _Packer(length, first + (TaskContext.get().partitionId() << 32))
         for batch in batches:
-            for doc, start, total, ids in zip(*(c.to_pylist() for c in batch.columns)):
-                packer.add(doc, np.frombuffer(ids, "<u4"), start, total)
-        yield packer.rows([(*p[:-1], None) for p in packer.full + packer.part])
+            for doc, start, total, ids in zip(*(c.to_pylist() for c in batch.columns[:3]), batch.column(3)):
+                packer.add(doc, ids.values.to_numpy().astype("<u4"), start, total)
+        yield _rows(packer.full, False)
+        yield _rows(packer.part, not last)
     return run
 
 
@@ -256,16 +266,24 @@ def pack(documents: DataFrame, definition: str, length: int = SEQUENCE, id_col:
     document's ids are followed by the end id, so an empty or null text is that id
     alone. Returns a row per piece: ``doc_id``, ``start`` (ids of the document
     before the piece), ``length``, ``ids_crc32`` (of the ids as little-endian
-    unsigned 32-bit integers), ``doc_tokens``, ``sequence_id`` and ``offset`` there.
+    unsigned 32-bit integers), ``doc_tokens``, ``sequence_id``, ``offset`` there and the ``ids`` themselves.
     Repeated rows are packed each.
     """
-    coded = written(tokenized(documents, definition, id_col, text_col), "tokens")
+    coded = written(tokenized(documents, definition, id_col, text_col), "tokens", "zstd")
     # The id and a digest part equal keys, so many copies of a text spread over partitions.
     ordered = (coded.repartitionByRange("curve", "doc_id", F.crc32("ids"))
                .sortWithinPartitions("curve", "doc_id", F.crc32("ids")).select("doc_id", "ids"))
-    pieces = written(ordered.mapInArrow(_pack(length), PIECES), "pieces")
-    # Less than one sequence is left of each partition.
-    rest = (pieces.where("ids is not null").select("sequence_id", "offset", "doc_id", "start", "doc_tokens", "ids")
-            .coalesce(1).sortWithinPartitions("sequence_id", "offset").select("doc_id", "start", "doc_tokens", "ids")
-            .mapInArrow(_pack_rest(length), PIECES))
-    return pieces.where("ids is null").union(rest).drop("ids")
+    pieces = written(ordered.mapInArrow(_pack(length), PIECES), "pieces", "zstd")
+    done = pieces.where("not open")
+    # Less than one sequence is left of each partition; these are packed in groups until one group is left.
+    level, rests = 0, pieces.where("open")
+    left = rests.agg(F.count_distinct("sequence_id")).first()[0]
+    while True:
+        groups, level = -(-left // RESTS) or 1, level + 1
+        spread = rests.repartition(groups, F.pmod(F.hash("sequence_id"), F.lit(groups))) if groups > 1 else rests.repartition(1)
+        packed = (spread.sortWithinPartitions("sequence_id", "offset").select("doc_id", "start", "doc_tokens", "ids")
+                  .mapInArrow(_pack_rests(length, (-1 << 62) + (level << 54), groups == 1), PIECES))
+        if groups == 1:
+            return done.union(packed).drop("open")
+        packed = written(packed, "rests", "zstd")
+        done, rests, left = done.union(packed.where("not open")), packed.where("open"), groups

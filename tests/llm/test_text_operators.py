@@ -170,6 +170,19 @@ def test_short_notices_stand_in_order_and_all_matches_are_reported(spark):
     assert [(r.labels, r.matches) for r in found.orderBy("doc_id").collect()] == [r[1:] for r in rows]
 
 
+def test_leftovers_are_packed_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "RESTS", 2)
+    docs = spark.createDataFrame([(i, f"word{i} " * (i % 40)) for i in range(300)], "doc_id long, text string").repartition(9)
+    rows = packing.pack(docs, tokenizer_file(WORD_TOKENIZER).decode(), length=256).collect()
+    filled = {}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert filled.get(r.sequence_id, 0) == r.offset and r.length == len(r.ids)
+        filled[r.sequence_id] = r.offset + r.length
+    assert sorted(filled.values())[1:] == [256] * (len(filled) - 1)
+    assert sum(r.length for r in rows) == sum({r.doc_id: r.doc_tokens for r in rows}.values())
+    assert len({r.doc_id for r in rows}) == 300
+
+
 def test_packed_pieces_hold_every_id_once(spark, odd):
     definition = tokenizer_file(WORD_TOKENIZER).decode()
     plain = Tokenizer.from_str(definition)
