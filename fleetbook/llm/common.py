@@ -35,15 +35,20 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(key, str(BATCH_ROWS))
 
 
+def written_at(df: DataFrame, purpose: str, compression: str = "snappy") -> tuple[DataFrame, str]:
+    """Write a table to a new folder of the shared work folder; the table read back, and that folder."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.option("compression", compression).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
 def written(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write a table to the shared work folder and read it back.
 
     Later steps then start from files that outlive any executor.
     """
-    spark = df.sparkSession
-    path = new_work_dir(spark, purpose)
-    df.write.option("compression", compression).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return written_at(df, purpose, compression)[0]
 
 
 def _cuts(column: pa.Array) -> Iterator[tuple[int, int]]:

@@ -12,20 +12,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetbook.llm.common import written
+from fleetbook.llm.common import written_at
+from fleetbook.sources.store import remove_own
 
 
-def _larger_star(edges: DataFrame) -> DataFrame:
-    both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-    return (both.where("v > u").join(least, "u")
-            .select(F.col("v").alias("u"), F.col("m").alias("v")))
+class _Stars:
+    """The two star operations; what a round has written is removed once the next one is there.
 
+    The smallest neighbour of each node is written before it is joined back. Both sides of the
+    join are then plain tables, so Spark can split the partition that holds the centre of a large star.
+    """
+
+    def __init__(self, links: DataFrame):
+        self.spark, self.used = links.sparkSession, []
+        self.edges, self.path = written_at(links, "links")
+
+    def _least(self, rows: DataFrame) -> DataFrame:
+        least, path = written_at(rows, "least")
+        self.used.append(path)
+        return least
+
+    def _write(self, edges: DataFrame) -> None:
+        self.used.append(self.path)
+        self.edges, self.path = written_at(edges.distinct(), "stars")
+        for path in self.used:
+            remove_own(self.spark, path)
+        self.used = []
+
+    def larger(self) -> None:
+        edges = self.edges
+        both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = self._least(both.groupBy("u").agg(F.least("u", F.min("v")).alias("m")))
+        self._write(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
 
-def _smaller_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("u").agg(F.min("v").alias("m"))
-    return (edges.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-            .union(least.select("u", F.col("m").alias("v"))))
+    def smaller(self) -> None:
+        least = self._least(self.edges.groupBy("u").agg(F.min("v").alias("m")))
+        self._write(self.edges.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                    .union(least.select("u", F.col("m").alias("v"))))
 
 
 def _summary(edges: DataFrame) -> tuple:
@@ -40,11 +63,13 @@ def components(links: DataFrame) -> DataFrame:
     not returned.
     """
     edges = links.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-    edges = written(edges, "links")
-    before, now = None, _summary(edges)
+    stars = _Stars(edges)
+    before, now = None, _summary(stars.edges)
     while before != now:
-        edges = written(_smaller_star(_larger_star(edges).distinct()).distinct(), "stars")
-        before, now = now, _summary(edges)
+        stars.larger()
+        stars.smaller()
+        before, now = now, _summary(stars.edges)
+    edges = stars.edges
     roots = edges.select(F.col("v").alias("node")).distinct()
     return (edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
             .union(roots.select("node", F.col("node").alias("root"))))
