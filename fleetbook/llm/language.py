@@ -24,8 +24,11 @@ from fleetbook.llm.common import bound_batches, map_texts, written
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 # Number signs such as fractions, which belong to no word although the pattern takes them for letters.
-_NUMERIC = re.compile("[" + "".join(c for c in map(chr, range(0x110000))
-                                    if c.isnumeric() and not c.isdecimal() and not c.isalpha()) + "]")
+_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
+_NUMERIC = re.compile(f"[{_SIGNS}]")
+_LATIN_SIGNS = [c for c in _SIGNS if ord(c) < 256]
+_IS_SIGN = np.zeros(0x110000, bool)
+_IS_SIGN[[ord(c) for c in _SIGNS]] = True
 # Up to this many letters a word's probability is summed as it is, beyond that as a logarithm.
 SHORT = 32
 CACHED_WORDS = 500_000
@@ -55,9 +58,19 @@ def vocabulary(rank_file: bytes) -> dict[str, int]:
     return {piece: i + 1 for i, piece in enumerate(sorted(pieces))}
 
 
+def _has_signs(text: str) -> bool:
+    if text.isascii():
+        return False
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return bool(_IS_SIGN[np.frombuffer(text.encode("utf-32-le"), np.uint32)].any())
+    return any(sign in text for sign in _LATIN_SIGNS)
+
+
 def words_of(text: str) -> list[str]:
     """All runs of letters, of any length; some scripts have no spaces between words."""
-    return WORD.findall((text if text.isascii() else _NUMERIC.sub(" ", text)).lower())
+    return WORD.findall((_NUMERIC.sub(" ", text) if _has_signs(text) else text).lower())
 
 
 @lru_cache(2)
