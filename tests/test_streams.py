@@ -93,3 +93,39 @@ def test_strict_report_quarantine_and_text_parts(spark, workdir):
     names = sorted(n for n in os.listdir(f"{workdir}/doc/text") if n.startswith("part-"))
     text = "".join(open(f"{workdir}/doc/text/{n}", encoding="utf-8").read() for n in names)
     assert text.replace("\n", "") == "".join(r.fragment for r in rows).replace("\n", "")
+
+
+HOST = "id long, host string, hostname string, variables string, enabled int"
+CHANGE = "change_id long, host string, op string, hostname string, variables string, enabled int, changed_at timestamp"
+
+
+def test_a_batch_rewrites_only_the_parts_it_touches(spark, workdir):
+    """Made-up hosts and changes: late, re-sent, deleting and reviving ones."""
+    start = spark.createDataFrame([(i, f"h{i}", f"n{i}", "{}", 1) for i in range(1, 41)], HOST)
+    table = streams.HostTableUpserter(spark, f"{workdir}/hosts", start, parts=16)
+
+    def apply(batch_id, *changes):
+        rows = [(i, host, op, name, "{}", 1, dt.datetime(2026, 3, day)) for i, host, op, name, day in changes]
+        table.apply(spark.createDataFrame(rows, CHANGE), batch_id)
+        return {r.host: (r.id, r.hostname) for r in table.hosts().collect()}
+
+    hosts = apply(0, (1, "h1", "upsert", "new", 5), (2, "gone", "delete", None, 5))
+    assert len(hosts) == 40 and hosts["h1"] == (1, "new") and hosts["h2"] == (2, "n2")
+    assert 1 <= sum(n.startswith("part=") for n in os.listdir(f"{workdir}/hosts/table/batch=0")) <= 2
+    late = apply(1, (3, "h1", "upsert", "old", 4), (4, "gone", "upsert", "old", 4), (5, "h2", "delete", None, 5))
+    assert late == {host: row for host, row in hosts.items() if host != "h2"}
+    revived = apply(2, (6, "h2", "upsert", "back", 6), (7, "added", "upsert", "x", 6), (1, "h1", "upsert", "new", 5))
+    assert revived["h2"] == (2, "back") and revived["h1"] == (1, "new") and revived["added"][0] > 41
+    assert apply(3) == revived
+
+
+def test_earlier_answers_are_read_for_the_days_of_a_batch_only(spark, workdir, capsys):
+    rows = spark.createDataFrame([(i, dt.date(2026, 3, i)) for i in range(1, 6)], "request_id long, day date")
+    streams.write_new(rows, 0, "request_id", f"{workdir}/out")
+    plans = []
+    streams.write_new(rows.where("request_id = 2").unionByName(spark.createDataFrame([(9, dt.date(2026, 3, 2))], rows.schema)),
+                      1, "request_id", f"{workdir}/out", lambda fresh: plans.append(fresh) or fresh)
+    assert spark_rows(streams.read_output(spark, f"{workdir}/out"), ["request_id"]) == {(i,): 1 for i in (1, 2, 3, 4, 5, 9)}
+    plans[0].explain()
+    filters = capsys.readouterr().out.split("PartitionFilters: [")[1].split("]")[0]
+    assert "day" in filters and "2026-03-02" in filters
