@@ -48,7 +48,8 @@ def suggest_groups(train_tokens: DataFrame, labels: DataFrame, query_tokens: Dat
     they share at least one token: a group with no evidence in common is never
     a suggestion, however large its prior. The best ``top_k`` eligible groups
     per host are kept (ties by group id); a host sharing no token with any
-    group gets no suggestion.
+    group gets no suggestion. Hosts with the same tokens get the same groups, so
+    each distinct set of tokens is scored once.
     """
     vocab = train_tokens.select("token").distinct().count() or 1
     n_train = labels.select("host_id").distinct().count() or 1
@@ -59,16 +60,20 @@ def suggest_groups(train_tokens: DataFrame, labels: DataFrame, query_tokens: Dat
                  .withColumn("tokens_g", F.coalesce("tokens_g", F.lit(0)))
                  .withColumn("prior", F.log(F.col("n_g") / F.lit(float(n_train))))
                  .withColumn("denom", F.log(F.col("tokens_g") + F.lit(alpha * vocab))))
-    q_len = query_tokens.groupBy("host_id").agg(F.count(F.lit(1)).alias("n_tokens"))
-    shared = (query_tokens.join(counts, "token")
-              .groupBy("host_id", "group_id")
+    described = (query_tokens.groupBy("host_id").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+                 .withColumn("set_id", F.sha2(F.to_json("tokens"), 256)))
+    sets = described.select("set_id", "tokens").dropDuplicates(["set_id"])
+    q_len = sets.select("set_id", F.size("tokens").alias("n_tokens"))
+    shared = (sets.select("set_id", F.explode("tokens").alias("token")).join(counts, "token")
+              .groupBy("set_id", "group_id")
               .agg(F.sum(F.log(F.col("n_tg") + alpha) - F.log(F.lit(alpha))).alias("gain")))
-    scored = (shared.join(per_group, "group_id").join(q_len, "host_id")
+    scored = (shared.join(per_group, "group_id").join(q_len, "set_id")
               .withColumn("score", F.col("prior") + F.col("gain")
                           + F.col("n_tokens") * (F.log(F.lit(alpha)) - F.col("denom"))))
-    w = Window.partitionBy("host_id").orderBy(F.col("score").desc(), F.col("group_id").asc())
-    return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_k)
-            .join(groups, "group_id").select("host_id", "group_id", "group_name", "score", "rank"))
+    w = Window.partitionBy("set_id").orderBy(F.col("score").desc(), F.col("group_id").asc())
+    best = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_k).join(groups, "group_id")
+    return (described.select("host_id", "set_id").join(best, "set_id")
+            .select("host_id", "group_id", "group_name", "score", "rank"))
 
 
 def cluster_hosts(hosts: DataFrame, tokens: DataFrame, k: int = 8, num_features: int = 1 << 12, seed: int = 7,
