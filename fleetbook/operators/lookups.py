@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetbook.functions.jsonvars import canonical_json
 from fleetbook.functions.text import strip_blanks
 from fleetbook.operators.graph import descendants
 from fleetbook.operators.skew import running_max, split_hot_join
@@ -199,16 +200,51 @@ def limit_scope_hosts(lookups: DataFrame, resolved: DataFrame) -> DataFrame:
     return reqs.join(resolved, "target").select("request_id", "host_id", "host")
 
 
-def snapshot_staleness(lookups: DataFrame, answers: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Each request with the snapshot that its first answer came from, why that was built and its age then."""
+def answered_requests(lookups: DataFrame, answers: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each request with its first answer (``answered_at``) and the snapshot that this came from, null if there is none."""
     first = (answers.groupBy("request_id").agg(F.min(F.struct("answer_id", "snapshot_id", "took_ms")).alias("a"))
              .select("request_id", "a.snapshot_id", "a.took_ms", F.lit(True).alias("answered")))
-    answered_at = F.unix_micros("requested_at") + F.col("took_ms") * 1000
-    return (requests(lookups).select("request_id", "requested_at").join(first, "request_id", "left")
-            .join(snapshots.dropDuplicates(["snapshot_id"]), "snapshot_id", "left")
-            .select("request_id", F.coalesce("answered", F.lit(False)).alias("answered"), "snapshot_id", "reason",
-                    ((answered_at - F.unix_micros("created_at")) / 1_000_000).alias("age_s"),
-                    (F.col("created_at") > F.col("requested_at")).alias("waited")))
+    answered_at = F.timestamp_micros(F.unix_micros("requested_at") + F.col("took_ms") * 1000)
+    return (requests(lookups).select("request_id", "requested_at", "kind", "target").join(first, "request_id", "left")
+            .withColumn("answered_at", answered_at)
+            .join(snapshots.dropDuplicates(["snapshot_id"]), "snapshot_id", "left"))
+
+
+def snapshot_staleness(lookups: DataFrame, answers: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each request with the snapshot that its first answer came from, why that was built and its age then."""
+    age = (F.unix_micros("answered_at") - F.unix_micros("created_at")) / 1_000_000
+    return answered_requests(lookups, answers, snapshots).select(
+        "request_id", F.coalesce("answered", F.lit(False)).alias("answered"), "snapshot_id", "reason",
+        age.alias("age_s"), (F.col("created_at") > F.col("requested_at")).alias("waited"))
+
+
+def alert_backlog(lookups: DataFrame, arrivals: DataFrame, maps: DataFrame, delays: list[int]) -> DataFrame:
+    """Missed host requests per UTC day, and how many arrived only after the day's alerts were published.
+
+    Alerts are published each of ``delays`` seconds after the day ends. An alert is lost if all
+    requests for its target came too late. Requests without an arrival time are left out.
+    """
+    arrived = arrivals.where(F.col("arrived_at").isNotNull()).dropDuplicates(["request_id"])
+    day = utc_day(F.col("requested_at"))
+    day_end = (F.unix_date(day).cast("bigint") + 1) * 86_400_000_000
+    late = lambda delay: F.col("behind") > delay * 1_000_000
+    per_target = (requests(lookups, "host").join(arrived, "request_id")
+                  .select("target", day.alias("day"), (F.unix_micros("arrived_at") - day_end).alias("behind"))
+                  .groupBy("target", "day")
+                  .agg(F.count(F.lit(1)).alias("n"), F.min("behind").alias("behind"),
+                       F.array(*[F.count_if(late(d)) for d in delays]).alias("late")))
+    missed = per_target.join(host_answers(maps).select("target"), "target", "left_anti")
+    counts = [F.struct(F.lit(d).cast("bigint").alias("delay_s"), F.sum(F.col("late")[i]).alias("n_late"),
+                       F.count_if(late(d)).alias("n_alerts_lost")) for i, d in enumerate(delays)]
+    return (missed.groupBy("day").agg(F.sum("n").alias("n_missed"), F.array(*counts).alias("counts"))
+            .select("day", "n_missed", F.inline("counts")).select("day", "delay_s", "n_missed", "n_late", "n_alerts_lost"))
+
+
+def changed_variables(changes: DataFrame, linked: DataFrame, fact_key: str) -> DataFrame:
+    """The variables (``then_json``) that an address has under each change; no row if that leaves it unlisted."""
+    listed = changes.where((F.col("op") == "upsert") & (F.col("enabled") == 1)).join(linked, "host", "left_semi")
+    return (variable_objects(listed.select("host", F.col("change_id").alias("host_id"), "hostname", "variables"), fact_key)
+            .where(F.col("status") == "ok").select(F.col("host_id").alias("change_id"), F.col("vars_json").alias("then_json")))
 
 
 def replay_as_of(lookups: DataFrame, changes: DataFrame, maps: DataFrame, linked: DataFrame, fact_key: str) -> DataFrame:
@@ -223,9 +259,7 @@ def replay_as_of(lookups: DataFrame, changes: DataFrame, maps: DataFrame, linked
     timeline = running_max(asked.unionByName(made, allowMissingColumns=True), "target", "at",
                            F.when(F.col("change_id").isNotNull(), F.struct("at", "change_id")))
     timed = timeline.where(F.col("request_id").isNotNull()).select("request_id", "target", "latest.change_id")
-    listed = changes.where((F.col("op") == "upsert") & (F.col("enabled") == 1)).join(linked, "host", "left_semi")
-    changed = (variable_objects(listed.select("host", F.col("change_id").alias("host_id"), "hostname", "variables"), fact_key)
-               .where(F.col("status") == "ok").select(F.col("host_id").alias("change_id"), F.col("vars_json").alias("then_json")))
+    changed = changed_variables(changes, linked, fact_key)
     both = (answer(timed, host_answers(maps), skew_safe=True, counted=lookups.where(F.col("kind") == "host"))
             .join(changed, "change_id", "left"))
     unchanged = F.col("change_id").isNull()
@@ -233,3 +267,43 @@ def replay_as_of(lookups: DataFrame, changes: DataFrame, maps: DataFrame, linked
                        F.when(unchanged, F.col("found")).otherwise(F.col("then_json").isNotNull()).alias("found"),
                        "change_id",
                        F.when(unchanged, F.col("vars_json")).otherwise(F.coalesce("then_json", F.lit("{}"))).alias("vars_json"))
+
+
+def _in_force(asked: DataFrame, changes: DataFrame, known_at: str) -> DataFrame:
+    """Adds ``change_id``: the latest change of the ``target`` among those whose ``known_at`` is no later than ``at``."""
+    made = changes.select(F.col("host").alias("target"), F.col(known_at).alias("at"), F.struct("changed_at", "change_id").alias("change"))
+    timeline = running_max(asked.withColumn("asked", F.lit(True)).unionByName(made, allowMissingColumns=True), "target", "at", F.col("change"))
+    return timeline.where("asked").select(*asked.columns, "latest.change_id")
+
+
+def outdated_answers(answered: DataFrame, changes: DataFrame, maps: DataFrame, linked: DataFrame, fact_key: str) -> DataFrame:
+    """Host requests whose answer (``answered_requests``) differs from what was true at that moment.
+
+    A snapshot knows the changes received until it was built; true are all changes made until the
+    answer. Only requests for which these end in different changes are compared, and each such
+    pair of changes once. ``maps`` and ``linked`` are as in ``replay_as_of``.
+    """
+    asked = answered.where((F.col("kind") == "host") & F.col("answered_at").isNotNull() & F.col("created_at").isNotNull())
+    # A frequent target has one row for each snapshot here, not one for each request.
+    known = (_in_force(asked.select("target", "snapshot_id", F.col("created_at").alias("at")).distinct(), changes, "received_at")
+             .select("target", "snapshot_id", F.col("change_id").alias("known_id")))
+    true = _in_force(asked.select("request_id", "target", "snapshot_id", F.col("answered_at").alias("at")), changes, "changed_at")
+    behind = (true.join(known, ["target", "snapshot_id"]).where(~F.col("known_id").eqNullSafe(F.col("change_id")))
+              .select("request_id", "target", "snapshot_id", "known_id", "change_id").checkpoint(eager=True))
+
+    values = changed_variables(changes, linked, fact_key)
+    unchanged = host_answers(maps).select("target", F.col("vars_json").alias("first_json"))
+
+    def value(change: str, then: str) -> Column:
+        return F.coalesce(F.when(F.col(change).isNull(), F.col("first_json")).otherwise(F.col(then)), F.lit("{}"))
+
+    differing = (behind.select("target", "known_id", "change_id").distinct()
+                 .join(unchanged, "target", "left")
+                 .join(values.toDF("known_id", "known_json"), "known_id", "left")
+                 .join(values.toDF("change_id", "true_json"), "change_id", "left")
+                 .select(F.col("target").alias("_target"), F.col("known_id").alias("_known"), F.col("change_id").alias("_change"),
+                         value("known_id", "known_json").alias("served_json"), value("change_id", "true_json").alias("actual_json"))
+                 .where(canonical_json(F.col("served_json")) != canonical_json(F.col("actual_json"))))
+    same = ((F.col("target") == F.col("_target")) & F.col("known_id").eqNullSafe(F.col("_known"))
+            & F.col("change_id").eqNullSafe(F.col("_change")))
+    return behind.join(differing, same).select("request_id", "target", "snapshot_id", "change_id", "served_json", "actual_json")

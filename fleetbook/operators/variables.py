@@ -174,6 +174,31 @@ def host_variable_history(revisions: DataFrame) -> DataFrame:
             .drop("span"))
 
 
+def unusable(df: DataFrame) -> DataFrame:
+    """Rows whose variables are malformed or no object, so that a strict rebuild stops at them."""
+    return variables_state(df).where(F.col("state").isin(J.MALFORMED, J.NOT_OBJECT)).drop("state")
+
+
+def last_good_variables(host: DataFrame, revisions: DataFrame) -> DataFrame:
+    """For each host with unusable variables, its latest revision that is blank or an object; nulls if there is none.
+
+    Only revisions of such hosts are parsed. Equal times go to the greatest revision id.
+    """
+    bad = unusable(host.select("id", "variables")).select(F.col("id").alias("host_id"))
+    good = (variables_state(revisions.join(bad, "host_id", "left_semi")).where(F.col("state").isin(J.BLANK, J.OBJECT))
+            .groupBy("host_id").agg(F.max(F.struct("revised_at", "revision_id", "variables")).alias("r")))
+    return (bad.distinct().join(good, "host_id", "left")
+            .select("host_id", "r.revision_id", "r.revised_at", "r.variables"))
+
+
+def restore_variables(host: DataFrame, restored: DataFrame) -> DataFrame:
+    """The host table with the restored texts (``last_good_variables``) in place of unusable ones."""
+    found = restored.where(F.col("revision_id").isNotNull()).select(F.col("host_id").alias("id"), F.col("variables").alias("_good"),
+                                                                     F.lit(True).alias("_found"))
+    text = F.when(F.col("_found") & F.col("state").isin(J.MALFORMED, J.NOT_OBJECT), F.col("_good")).otherwise(F.col("variables"))
+    return variables_state(host).join(found, "id", "left").withColumn("variables", text).select(*host.columns)
+
+
 def json_validity_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Counts of variables texts per table and parse state (repeats included)."""
     parts = [variables_state(df.select("variables"))

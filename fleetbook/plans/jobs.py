@@ -18,8 +18,8 @@ from fleetbook import session as S
 from fleetbook.functions.jsonvars import FACT_KEY, canonical_json
 from fleetbook.functions.text import name_key
 from fleetbook.operators import approx as A, assemble, graph, intake as I, lookups as L, quality as Q
-from fleetbook.operators import impact, importing, inheritance, learn, loading, profiles, refresh, relations as R, variables as V
-from fleetbook.plans import snapshot as snap
+from fleetbook.operators import growth, impact, importing, inheritance, learn, loading, profiles, refresh, relations as R, variables as V
+from fleetbook.plans import snapshot as snap, updates
 from fleetbook.plans.inventory import Inventory
 from fleetbook.streaming import jobs as ST
 from fleetbook.sources.tables import CORE_TABLES, read_inventory, read_table, stage_tables
@@ -381,6 +381,21 @@ def upsert_host_intake(spark, sf_dir, out_dir: str | None = None):
     return spark.read.parquet(f"{path}/hosts")
 
 
+def restore_host_variables(spark, sf_dir, out_dir: str | None = None):
+    """Put the last good text in place of unusable host variables, which would stop a strict rebuild.
+
+    Writes the repaired host table beside the list of what was restored, which is returned.
+    """
+    S.prepare(spark)
+    host = read_table(spark, sf_dir, "inv_host")
+    path = out_dir or S.new_work_dir(spark, "restore")
+    V.last_good_variables(host, read_table(spark, sf_dir, "inv_host_revisions")) \
+        .write.mode("errorifexists").parquet(f"{path}/restored")
+    restored = spark.read.parquet(f"{path}/restored")
+    V.restore_variables(host, restored).write.mode("errorifexists").parquet(f"{path}/hosts")
+    return restored
+
+
 def _merged_tables(spark, sf_dir):
     base = read_inventory(spark, sf_dir)
     merged = upsert_host_intake(spark, sf_dir)
@@ -448,6 +463,20 @@ def refresh_inventory_snapshot(spark, sf_dir, root=None, max_age_s: float = 0, f
         "version STRING, created_at TIMESTAMP, rebuilt BOOLEAN, n_groups BIGINT, n_hosts BIGINT")
 
 
+def update_snapshot_from_intake(spark, sf_dir, root=None, now=None):
+    """Add the change feed to the latest snapshot by remaking only the entries it affects.
+
+    The folder gets a first snapshot, built from the tables, if it has none.
+    """
+    S.prepare(spark)
+    root = root or S.new_work_dir(spark, "snapshot")
+    tables = read_inventory(spark, sf_dir)
+    if snap.latest_manifest(spark, root) is None:
+        snap.build_snapshot(tables, root, now or _now(), source_id=sf_dir)
+    m = updates.update_snapshot(spark, root, tables, _intake(spark, sf_dir), now or _now())
+    return snap.read_version(spark, root, m.version)
+
+
 def expire_inventory_snapshots(spark, sf_dir, root=None, now=None, refresh_s: float = 3600, keep_s: float = 1800):
     """Refresh a snapshot three times, ``refresh_s`` apart, then expire the versions older than ``keep_s``.
 
@@ -636,13 +665,39 @@ def snapshot_staleness_report(spark, sf_dir):
                                 read_table(spark, sf_dir, "inv_snapshots"))
 
 
+def _linked_addresses(inv: Inventory) -> DataFrame:
+    """Addresses of hosts with an enabled group, whether they are enabled or not."""
+    groups = R.enabled_groups(inv.tables.group).select(F.col("id").alias("group_id"))
+    in_groups = R.distinct_links(inv.tables.hostgroups).join(groups, "group_id", "left_semi").select(F.col("host_id").alias("id"))
+    return inv.tables.host.join(in_groups, "id", "left_semi").select("host")
+
+
 def replay_lookups_as_of(spark, sf_dir, fact_key=FACT_KEY):
     """Answer every host lookup with the variables in force when it was made."""
     inv = _inv(spark, sf_dir, fact_key)
-    groups = R.enabled_groups(inv.tables.group).select(F.col("id").alias("group_id"))
-    in_groups = R.distinct_links(inv.tables.hostgroups).join(groups, "group_id", "left_semi").select(F.col("host_id").alias("id"))
-    linked = inv.tables.host.join(in_groups, "id", "left_semi").select("host")
-    return L.replay_as_of(_lookups(spark, sf_dir), I.valid_changes(_intake(spark, sf_dir)), inv.host_maps, linked, fact_key)
+    return L.replay_as_of(_lookups(spark, sf_dir), I.valid_changes(_intake(spark, sf_dir)), inv.host_maps,
+                          _linked_addresses(inv), fact_key)
+
+
+def outdated_answers(spark, sf_dir, fact_key=FACT_KEY):
+    """Host lookups answered with variables that had already changed, because of an old snapshot or a late change."""
+    inv = _inv(spark, sf_dir, fact_key)
+    S.checkpoint_dir(spark)
+    answered = L.answered_requests(_lookups(spark, sf_dir), read_table(spark, sf_dir, "inv_answers"),
+                                   read_table(spark, sf_dir, "inv_snapshots"))
+    return L.outdated_answers(answered, I.valid_changes(_intake(spark, sf_dir)), inv.host_maps, _linked_addresses(inv), fact_key)
+
+
+def alert_backlog_report(spark, sf_dir, delays=(0, 3600, 21600, 86400, 172800)):
+    """Missed requests that came after their day's alerts, to choose how long to wait before publishing them."""
+    return L.alert_backlog(_lookups(spark, sf_dir), read_table(spark, sf_dir, "inv_arrivals"),
+                           _inv(spark, sf_dir).host_maps, list(delays))
+
+
+def group_sizes_daily(spark, sf_dir):
+    """Active hosts per group and day, with how many joined or left, to follow the fleet's growth."""
+    t = read_inventory(spark, sf_dir)
+    return growth.group_sizes_daily(_intake(spark, sf_dir), t.group, t.host, t.hostgroups)
 
 
 def simulate_refresh_windows(spark, sf_dir, lifetimes=(0, 60, 300, 3600, 86400)):

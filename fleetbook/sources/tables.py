@@ -27,6 +27,7 @@ SCHEMAS: dict[str, str] = {
     "inv_host_revisions": "revision_id BIGINT, host_id BIGINT, revised_at TIMESTAMP, variables STRING",
     "inv_snapshots": "snapshot_id BIGINT, created_at TIMESTAMP, reason STRING",
     "inv_answers": "answer_id BIGINT, request_id BIGINT, snapshot_id BIGINT, took_ms BIGINT",
+    "inv_arrivals": "request_id BIGINT, arrived_at TIMESTAMP",
 }
 
 CORE_TABLES = ("inv_group", "inv_host", "inv_hostgroups", "inv_childgroups")
