@@ -6,6 +6,10 @@ no link is lost at a cell's edge: a member ``x`` of cell ``c`` is at least as ne
 to ``c`` as to the home centre ``h`` of ``y``, hence ``y`` within angle t of ``x``
 has (h - c) . y <= sin(t) |h - c|. Vectors without any structure are shown in most
 cells; then nearly all pairs are compared, in blocks.
+
+The vectors are dealt into a bounded number of parts, and each pair of parts is
+compared by one task. So a vector is copied once for each part, however many
+cells it is shown in.
 """
 
 from __future__ import annotations
@@ -24,7 +28,10 @@ SAMPLE = 20_000
 CELL_VECTORS = 4096
 MAX_CELLS = 256
 ROUNDS = 10
+# Vectors of either side whose products are held at once.
 BLOCK = 2048
+# Parts that the vectors are dealt into, at most; each vector is sent to as many tasks.
+PARTS = 16
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -46,23 +53,14 @@ def fit_centres(sample: np.ndarray, cells: int) -> np.ndarray:
 
 
 def _cells(centres: np.ndarray, threshold: float):
-    """Rows (cell, home, id, weight, unit vector) for all cells a vector is shown in."""
+    """A function from unit vectors to the home cell of each and, by cell, whether it is shown there."""
     reach = np.sqrt(max(0.0, 1 - threshold ** 2)) if threshold > 0 else 2.0
     apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
 
-    def run(batches):
-        for batch in batches:
-            units = _unit(matrix(batch.column(1)))
-            score = units @ centres.T
-            home = np.argmax(score, axis=1)
-            best = score[np.arange(len(units)), home]
-            rows, cells = np.nonzero(best[:, None] - score <= reach * apart[home] + 1e-9)
-            for start in range(0, len(rows), BLOCK):
-                r, c = rows[start:start + BLOCK], cells[start:start + BLOCK]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c.astype(np.int32)), pa.array(home[r] == c), batch.column(0).take(pa.array(r)),
-                     batch.column(2).take(pa.array(r)), pa.array([u.tobytes() for u in units[r]])],
-                    ["cell", "home", "id", "weight", "unit"])
+    def run(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        score = units @ centres.T
+        home = np.argmax(score, axis=1)
+        return home, score.max(axis=1, keepdims=True) - score <= reach * apart[home] + 1e-9
     return run
 
 
@@ -89,22 +87,54 @@ def _tree(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(columns)
 
 
-def _compare(threshold: float, dimension: int):
-    """Compare a block of a cell's own vectors with a block of all shown in it."""
-    def run(own: pa.Table, shown: pa.Table) -> pa.Table:
-        names = ["id", "other", "weight"]
-        if not len(own) or not len(shown):
-            return pa.table([pa.array([], pa.int64())] * 3, names)
-        left, right = (np.frombuffer(b"".join(t["unit"].to_pylist()), np.float64).reshape(-1, dimension)
-                       for t in (own, shown))
-        linked = left @ right.T >= threshold
-        ids, others = own["id"].to_numpy(), shown["id"].to_numpy()
-        weight = linked @ shown["weight"].to_numpy()
-        rows, columns = _tree(linked)
-        rows, columns = rows[ids[rows] != others[columns]], columns[ids[rows] != others[columns]]
-        return pa.table([pa.array(np.concatenate([ids, ids[rows]])),
-                         pa.array(np.concatenate([ids, others[columns]])),
-                         pa.array(np.concatenate([weight, np.zeros(len(rows), np.int64)]))], names)
+def _joined(root: np.ndarray, u: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """The smallest member of each node's group, once ``u`` and ``v`` are linked as well."""
+    while (root[u] != root[v]).any():
+        least, joined = np.minimum(root[u], root[v]), root.copy()
+        np.minimum.at(joined, root[u], least)
+        np.minimum.at(joined, root[v], least)
+        while (joined[joined] != joined).any():
+            joined = joined[joined]
+        root = joined
+    return root
+
+
+def _compare(centres: np.ndarray, threshold: float):
+    """Compare the vectors of part ``i`` with those of part ``j``, cell by cell.
+
+    Gives the weight of all that each vector is linked with (a row with itself), and links
+    that join what the links found join, at most one for each vector.
+    """
+    cells = _cells(centres, threshold)
+
+    def run(key: tuple, tile: pa.Table) -> pa.Table:
+        i, j = (k.as_py() for k in key)
+        ids, weight, part = (tile[c].to_numpy() for c in ("id", "weight", "part"))
+        units = _unit(matrix(tile["vector"]))
+        home, shown = cells(units)
+        total, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        for cell in np.unique(home[part == i]):
+            left, right = np.flatnonzero((part == i) & (home == cell)), np.flatnonzero((part == j) & shown[:, cell])
+            near, ends = units[right], []
+            for a in range(0, len(left), BLOCK):
+                rows = left[a:a + BLOCK]
+                for b in range(0, len(right), BLOCK):
+                    columns = right[b:b + BLOCK]
+                    linked = units[rows] @ near[b:b + BLOCK].T >= threshold
+                    some = np.flatnonzero(linked.any(axis=1))
+                    if not len(some):
+                        continue
+                    total[rows[some]] += linked[some] @ weight[columns]
+                    if i != j:
+                        some = np.flatnonzero(linked.any(axis=0))
+                        total[columns[some]] += weight[rows] @ linked[:, some]
+                    u, v = _tree(linked)
+                    ends.append((rows[u], columns[v]))
+            if ends:
+                root = _joined(root, *map(np.concatenate, zip(*ends)))
+        counted, below = np.flatnonzero((total > 0) | (i == j)), np.flatnonzero(root != np.arange(len(ids)))
+        return pa.table([np.concatenate([ids[counted], ids[below]]), np.concatenate([ids[counted], ids[root[below]]]),
+                         np.concatenate([total[counted], np.zeros(len(below), np.int64)])], ["id", "other", "weight"])
     return run
 
 
@@ -118,7 +148,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, id_col: str = "v
     vectors of another length than most and rows without an id link with nothing.
     Exact copies are compared once and counted each.
     """
-    rows, count, dimension = taking_part(vectors, id_col, vector_col)
+    rows, count, _ = taking_part(vectors, id_col, vector_col)
     points = written(rows.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight"),
                                                 F.min("id").alias("point")), "distinct-vectors")
     # An id may stand for several vectors, so points are numbered by a hash of both.
@@ -130,23 +160,15 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, id_col: str = "v
     found = points.select("point", F.lit(0).cast("long").alias("n"), F.col("point").alias("root")).limit(0)
     if len(sample):
         centres = fit_centres(matrix(sample["vector"]), min(MAX_CELLS, -(-count // CELL_VECTORS)))
-        shown = written(points.select(F.col("point").alias("id"), "vector", "weight").mapInArrow(
-            _cells(centres, threshold), "cell int, home boolean, id long, weight long, unit binary"), "cells")
-        blocks = (shown.groupBy("cell").agg(F.count(F.when(F.col("home"), 1)).alias("own"), F.count(F.lit(1)).alias("all"))
-                  .select("cell", F.ceil(F.col("own") / BLOCK).cast("int").alias("own"),
-                          F.ceil(F.col("all") / BLOCK).cast("int").alias("all")))
-        # A block of own vectors and a block of shown ones meet in each pair of blocks.
-        dealt = shown.join(F.broadcast(blocks), "cell").where("own > 0")
-        number = F.xxhash64("id", F.lit("block"))
-        own = (dealt.where("home").withColumn("i", F.pmod(number, F.col("own")).cast("int"))
-               .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("all") - 1))))
-        key = ["cell", "i", "j"]
-        other = (dealt.withColumn("j", F.pmod(number, F.col("all")).cast("int"))
-                 .withColumn("i", F.explode(F.sequence(F.lit(0), F.col("own") - 1)))
-                 .select(*key, "id", "weight", "unit"))
-        compared = written(own.select(*key, "id", "unit").groupBy(*key)
-                           .cogroup(other.toDF(*other.columns).groupBy(*key))
-                           .applyInArrow(_compare(threshold, dimension), "id long, other long, weight long"), "vector-links")
+        parts = min(PARTS, -(-count // BLOCK))
+        # A vector meets those of each part, its own included, in one group.
+        tiles = (points.select(F.col("point").alias("id"), "vector", "weight",
+                               F.pmod(F.xxhash64("point", F.lit("part")), F.lit(parts)).cast("int").alias("part"))
+                 .withColumn("met", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+                 .select("id", "vector", "weight", "part", F.least("part", "met").alias("i"), F.greatest("part", "met").alias("j"))
+                 .repartition(parts * (parts + 1) // 2, "i", "j"))
+        compared = written(tiles.groupBy("i", "j").applyInArrow(
+            _compare(centres, threshold), "id long, other long, weight long"), "vector-links")
         links = compared.where("id != other").select(F.col("id").alias("u"), F.col("other").alias("v"))
         groups = components(links)
         found = (compared.where("id = other").groupBy("id").agg((F.sum("weight") - 1).alias("n"))
