@@ -4,6 +4,7 @@ from collections import defaultdict, deque
 
 import pytest
 
+from fleetbook.operators import graph
 from fleetbook.plans import jobs
 from tests.conftest import data_dir
 
@@ -158,3 +159,17 @@ def test_host_group_paths(spark):
         assert all((a, b) in surv for a, b in zip(p, p[1:]))
         assert (r["host_id"], tuple(p)) not in seen
         seen.add((r["host_id"], tuple(p)))
+
+
+def _pairs(spark, monkeypatch):
+    """Effective groups of 40 made-up hosts in one group below another, two links to a task."""
+    monkeypatch.setattr(graph, "TASK_LINKS", 2)
+    members = spark.createDataFrame([(h, 2) for h in range(40)] + [(0, 1)], "host_id BIGINT, group_id BIGINT")
+    edges = spark.createDataFrame([(1, 2)], "parent_id BIGINT, child_id BIGINT")
+    return graph.effective_host_groups(members, edges, 41)
+
+
+def test_host_groups_are_merged_in_tasks_of_bounded_size(spark, monkeypatch):
+    pairs = _pairs(spark, monkeypatch)
+    assert pairs.rdd.getNumPartitions() == 21
+    assert {tuple(r) for r in pairs.collect()} == {(h, 2, True) for h in range(40)} | {(h, 1, h == 0) for h in range(40)}
