@@ -173,3 +173,8 @@ def test_host_groups_are_merged_in_tasks_of_bounded_size(spark, monkeypatch):
     pairs = _pairs(spark, monkeypatch)
     assert pairs.rdd.getNumPartitions() == 21
     assert {tuple(r) for r in pairs.collect()} == {(h, 2, True) for h in range(40)} | {(h, 1, h == 0) for h in range(40)}
+
+
+def test_scope_sizes_count_each_host_once_over_all_tasks(spark, monkeypatch):
+    sizes = graph.group_scope_sizes(_pairs(spark, monkeypatch))
+    assert {tuple(r) for r in sizes.collect()} == {(1, 40, 1), (2, 40, 40)}
