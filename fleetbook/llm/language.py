@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import lru_cache
 from hashlib import sha256
 
@@ -32,8 +32,6 @@ _IS_SIGN[[ord(c) for c in _SIGNS]] = True
 # Up to this many letters a word's probability is summed as it is, beyond that as a logarithm.
 SHORT = 32
 CACHED_WORDS = 500_000
-# Documents each language is learned from, at most about, chosen by a hash of their id and text.
-TRAINING_DOCUMENTS = 20_000
 ROUNDS = 2
 # Expected uses added to every piece in every language.
 SMOOTHING = 0.1
@@ -222,16 +220,19 @@ def _scorer(key: bytes, rank_file: bytes, chances: np.ndarray) -> Scorer:
 
 
 def _count_words(batches):
-    """Distinct words of each batch with their number, by language."""
+    """Distinct words of each batch with their number, by language and half."""
     for batch in batches:
-        counts = Counter()
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            counts.update((lang, w) for w in words_of(text))
-        for start in range(0, len(counts), 50_000):
-            part = list(counts.items())[start:start + 50_000]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k, _ in part], pa.string()), pa.array([k[1] for k, _ in part], pa.string()),
-                 pa.array([n for _, n in part], pa.int64())], ["lang", "word", "n"])
+        counts = defaultdict(Counter)
+        for lang, half, text in zip(*(column.to_pylist() for column in batch.columns)):
+            counts[lang, half].update(words_of(text))
+        for (lang, half), own in counts.items():
+            words, numbers = list(own), list(own.values())
+            for start in range(0, len(words), 50_000):
+                part = words[start:start + 50_000]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(part), pa.string()), pa.array([half] * len(part), pa.int64()),
+                     pa.array(part, pa.string()), pa.array(numbers[start:start + 50_000], pa.int64())],
+                    ["lang", "half", "word", "n"])
 
 
 def _short_use(words, lattice, turned, size, lang, chances) -> np.ndarray:
@@ -274,43 +275,43 @@ def _expected(rank_file: bytes, languages: list[str], chances: np.ndarray):
     return run
 
 
-def _examples(documents: DataFrame, bound: int, lang_col: str, text_col: str,
-              id_col: str) -> tuple[list[str], DataFrame]:
-    """All languages, and lang, text and id of about ``bound`` documents of each, or of all if it has fewer."""
-    rows = documents.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
-    sizes = rows.groupBy("lang").count().orderBy("lang").collect()
-    if large := {name: bound / n for name, n in sizes if n > bound}:
-        shares = F.create_map(*[F.lit(x) for pair in large.items() for x in pair])
-        place = F.pmod(F.xxhash64("id", "text", "lang"), F.lit(1 << 40)) / (1 << 40)
-        rows = rows.where(place < F.coalesce(shares[F.col("lang")], F.lit(1.0)))
-    return [r[0] for r in sizes], rows
+def _examples(documents: DataFrame, lang_col: str, text_col: str, id_col: str) -> DataFrame:
+    """Language, half and text of all documents that have a language and a text; a hash deals the halves."""
+    return documents.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(lang_col).cast("string").alias("lang"), F.pmod(F.xxhash64(text_col, id_col), F.lit(2)).alias("half"),
+        F.col(text_col).cast("string").alias("text"))
 
 
-def train(documents: DataFrame, rank_file: bytes, lang_col: str = "lang", text_col: str = "text",
-          id_col: str = "doc_id") -> tuple[list[str], np.ndarray]:
-    """Languages in order and piece probabilities (pieces by languages).
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """How often each language has each word, in all examples (``n``) and in their first half (``n_first``)."""
+    bound_batches(examples.sparkSession)
+    first = F.sum(F.when(F.col("half") == 0, F.col("n")).otherwise(0))
+    return written(examples.mapInArrow(_count_words, "lang string, half long, word string, n long")
+                   .groupBy("lang", "word").agg(F.sum("n").alias("n"), first.alias("n_first")), "training-words")
 
-    Learns by expectation maximisation from the documents with a language and a text:
-    all those of a rare language, about TRAINING_DOCUMENTS of any other. What reaches
-    the driver has the size of the vocabulary times the number of languages.
-    """
-    languages, chosen = _examples(documents, TRAINING_DOCUMENTS, lang_col, text_col, id_col)
-    start = np.full((len(vocabulary(rank_file)) + 1, len(languages)), 1e-4)
-    if not languages:
-        return languages, start
-    bound_batches(documents.sparkSession)
-    chosen = chosen.select("lang", "text")
-    words = written(chosen.mapInArrow(_count_words, "lang string, word string, n long")
-                    .groupBy("lang", "word").agg(F.sum("n").alias("n")), "training-words")
-    chances = start
-    for _ in range(ROUNDS):
+
+def _learned(words: DataFrame, languages: list[str], rank_file: bytes) -> np.ndarray:
+    """Piece probabilities (pieces by languages) by expectation maximisation over words with their number."""
+    chances = np.full((len(vocabulary(rank_file)) + 1, len(languages)), 1e-4)
+    for _ in range(ROUNDS if languages else 0):
         used = (words.mapInArrow(_expected(rank_file, languages, chances), "piece long, lang long, n double")
                 .groupBy("piece", "lang").agg(F.sum("n").alias("n")).toArrow())
         counts = np.full(chances.shape, SMOOTHING)
         np.add.at(counts, (used["piece"].to_numpy(), used["lang"].to_numpy()), used["n"].to_numpy())
         chances = counts / counts.sum(axis=0)
-    return languages, chances
+    return chances
+
+
+def train(documents: DataFrame, rank_file: bytes, lang_col: str = "lang", text_col: str = "text",
+          id_col: str = "doc_id") -> tuple[list[str], np.ndarray]:
+    """Languages in order and piece probabilities (pieces by languages).
+
+    Learns from all documents with a language and a text. What reaches the driver has
+    the size of the vocabulary times the number of languages.
+    """
+    examples = _examples(documents, lang_col, text_col, id_col)
+    languages = [r.lang for r in examples.select("lang").distinct().orderBy("lang").collect()]
+    return languages, _learned(_word_counts(examples).select("lang", "word", "n"), languages, rank_file)
 
 
 def _fits(rows: DataFrame, languages: list[str], chances: np.ndarray, rank_file: bytes) -> dict[str, tuple]:
@@ -335,20 +336,30 @@ def _fits(rows: DataFrame, languages: list[str], chances: np.ndarray, rank_file:
                      1 / r.part) for r in found.collect()}
 
 
-def usual_fits(documents: DataFrame, rank_file: bytes, languages: list[str], chances: np.ndarray,
-               lang_col: str = "lang", text_col: str = "text", id_col: str = "doc_id") -> np.ndarray:
+def train_with_fits(documents: DataFrame, rank_file: bytes, lang_col: str = "lang", text_col: str = "text",
+                    id_col: str = "doc_id") -> tuple[list[str], np.ndarray, np.ndarray]:
+    """What ``train`` gives, and for each language how well its texts fit (``usual_fits``)."""
+    examples = _examples(documents, lang_col, text_col, id_col)
+    halves = examples.groupBy("lang").agg(F.min("half").alias("half")).orderBy("lang").collect()
+    languages, first = [r.lang for r in halves], [r.lang for r in halves if r.half == 0]
+    words = _word_counts(examples)
+    chances = _learned(words.select("lang", "word", "n"), languages, rank_file)
+    half = _learned(words.where("n_first > 0").select("lang", "word", "n_first"), first, rank_file)
+    return languages, chances, usual_fits(examples, rank_file, (languages, chances), (first, half))
+
+
+def usual_fits(examples: DataFrame, rank_file: bytes, model: tuple[list[str], np.ndarray],
+               first: tuple[list[str], np.ndarray]) -> np.ndarray:
     """For each language the mean fit of its texts, its deviation and their usual number of letters.
 
-    One half of a small sample is measured by a model of the other half, as new texts
+    The second half of the examples is measured by the model of the ``first`` half, as new texts
     fit less well than learned ones. A language that is not in both halves is measured
     by the full model.
     """
-    _, rows = _examples(documents, max(1, TRAINING_DOCUMENTS // 10), lang_col, text_col, id_col)
-    rows = written(rows.withColumn("half", F.pmod(F.xxhash64("text", "id"), F.lit(2))), "language-fits")
-    fits = _fits(rows.where("half = 1"), *train(rows.where("half = 0"), rank_file, "lang", "text", "id"), rank_file)
-    if rest := [name for name in languages if name not in fits]:
-        fits |= _fits(rows.where(F.col("lang").isin(rest)), languages, chances, rank_file)
-    return np.array([fits.get(name, (0.0, np.inf, 1.0)) for name in languages]).reshape(-1, 3)
+    fits = _fits(examples.where("half = 1"), *first, rank_file)
+    if rest := [name for name in model[0] if name not in fits]:
+        fits |= _fits(examples.where(F.col("lang").isin(rest)), *model, rank_file)
+    return np.array([fits.get(name, (0.0, np.inf, 1.0)) for name in model[0]]).reshape(-1, 3)
 
 
 def _namer(languages: list[str], chances: np.ndarray, rank_file: bytes, fits: np.ndarray | None = None):
@@ -394,8 +405,8 @@ def accepted(documents: DataFrame, rank_file: bytes, least: float = 0.5, text_co
     ``least``, and those that fit it far worse than its own texts do: random letters
     or a language that was not learned. A missing language is filled in.
     """
-    model = train(documents, rank_file, lang_col, text_col, id_col)
-    namer = _namer(*model, rank_file, usual_fits(documents, rank_file, *model, lang_col, text_col, id_col))
+    languages, chances, fits = train_with_fits(documents, rank_file, lang_col, text_col, id_col)
+    namer = _namer(languages, chances, rank_file, fits)
     named = map_texts(documents, text_col, documents.columns, "__lang string, __score double", namer)
     return (named.where((F.col("__lang") != UNDETERMINED) & (F.col("__score") >= least))
             .withColumn(lang_col, F.coalesce(lang_col, "__lang")).drop("__lang", "__score"))

@@ -364,8 +364,7 @@ def test_languages(spark, odd):
     assert kept.columns == docs.columns and {102, 103}.isdisjoint(r.doc_id for r in kept.collect())
 
 
-def test_rare_languages_are_learned_beside_a_very_large_one(spark, monkeypatch):
-    monkeypatch.setattr(language, "TRAINING_DOCUMENTS", 40)
+def test_rare_languages_are_learned_beside_a_very_large_one(spark):
     # Made-up sentences; two thirds of the English documents are copies of one text.
     rows = [(i, "the same text again" if i % 3 else f"there are {i} houses near the river", "en") for i in range(4000)]
     rows += [(4000 + i, "das haus und der garten liegen nahe am fluss", "de") for i in range(4)]
@@ -377,6 +376,26 @@ def test_rare_languages_are_learned_beside_a_very_large_one(spark, monkeypatch):
     assert [named[i] for i in (4000, 5000, 6000, 6001, 6002)] == ["de", "fr", "de", "fr", "en"]
 
 
+def test_models_and_fits_are_learned_from_every_document(spark):
+    # Made-up texts; more of one language than any bound on examples would let in.
+    rows = [(i, f"w{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]} house", "en") for i in range(45_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)
+    examples = language._examples(docs, "lang", "text", "doc_id")
+    counted = language._word_counts(examples)
+    assert counted.where("word = 'house'").first().n == 45_000
+    ranks, measured = tokenizer_file(RANKS), []
+    fits = language._fits
+
+    def seen(rows, *model):
+        measured.append(rows.count())
+        return fits(rows, *model)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(language, "_fits", seen)
+        language.train_with_fits(docs, ranks)
+    assert measured == [examples.where("half = 1").count()] and measured[0] > 20_000
+
+
 @pytest.mark.parametrize("languages", [["en"], ["en", "de"]])
 def test_texts_in_no_learned_language_are_dropped(spark, languages):
     # Made-up sentences, random letters and a language that is not learned.
