@@ -9,10 +9,17 @@ and two address tokens, the leading letters of the first label (``web`` in
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetbook.functions.jsonvars import FACT_KEY, variant_kind
+from fleetbook.session import checkpoint_dir
+
+# Parts that groups and sets of tokens are dealt into; each two parts are scored by one task.
+PARTS = 8
 
 
 def address_tokens(host: Column) -> Column:
@@ -35,6 +42,37 @@ def host_tokens(hosts: DataFrame, map_col: str = "obj", fact_key: str = FACT_KEY
     return kv.unionByName(addr).distinct()
 
 
+def _best_groups(top_k: int, alpha: float):
+    """The best groups of one part for each set of tokens of another; see ``suggest_groups``."""
+    def run(sets: pa.Table, counts: pa.Table) -> pa.Table:
+        names, empty = ["set_id", "group_id", "score"], [pa.array([], pa.string()), pa.array([], pa.int64()), pa.array([], pa.float64())]
+        if not len(sets) or not len(counts):
+            return pa.table(empty, names)
+        groups, first, group = np.unique(counts["group_id"].to_numpy(), return_index=True, return_inverse=True)
+        prior, unseen = counts["prior"].to_numpy()[first], np.log(alpha) - counts["denom"].to_numpy()[first]
+        tokens = counts["token"].combine_chunks().unique()
+        token = pc.index_in(counts["token"], value_set=tokens).to_numpy()
+        order = np.argsort(token, kind="stable")
+        group, gain = group[order], (np.log(counts["n_tg"].to_numpy() + alpha) - np.log(alpha))[order]
+        starts = np.searchsorted(token[order], np.arange(len(tokens) + 1))
+        listed = sets["tokens"].combine_chunks()
+        asked = pc.index_in(listed.flatten(), value_set=tokens).fill_null(-1).to_numpy()
+        ends, found = np.cumsum(listed.value_lengths().to_numpy()), []
+        for i, own in enumerate(np.split(asked, ends[:-1])):
+            score, shared = prior + len(own) * unseen, np.zeros(len(groups), bool)
+            for t in own[own >= 0]:
+                having = slice(starts[t], starts[t + 1])
+                score[group[having]] += gain[having]
+                shared[group[having]] = True
+            own = np.flatnonzero(shared)
+            # Groups stand in order of their ids, which decide between equal scores.
+            best = own[np.argsort(-score[own], kind="stable")[:top_k]]
+            found.append((np.full(len(best), i), groups[best], score[best]))
+        rows, ids, scores = map(np.concatenate, zip(*found))
+        return pa.table([sets["set_id"].take(pa.array(rows)), pa.array(ids), pa.array(scores)], names)
+    return run
+
+
 def suggest_groups(train_tokens: DataFrame, labels: DataFrame, query_tokens: DataFrame,
                    groups: DataFrame, top_k: int = 3, alpha: float = 1.0) -> DataFrame:
     """Multinomial naive Bayes over tokens, scored only on shared tokens.
@@ -49,12 +87,15 @@ def suggest_groups(train_tokens: DataFrame, labels: DataFrame, query_tokens: Dat
     a suggestion, however large its prior. The best ``top_k`` eligible groups
     per host are kept (ties by group id); a host sharing no token with any
     group gets no suggestion. Hosts with the same tokens get the same groups, so
-    each distinct set of tokens is scored once.
+    each distinct set of tokens is scored once. Common tokens join nearly all sets
+    with nearly all groups, so the pairs are scored inside tasks and only the best
+    of each part leave them.
     """
+    checkpoint_dir(labels.sparkSession)
     vocab = train_tokens.select("token").distinct().count() or 1
     n_train = labels.select("host_id").distinct().count() or 1
     counts = (train_tokens.join(labels, "host_id")
-              .groupBy("group_id", "token").agg(F.count(F.lit(1)).alias("n_tg")))
+              .groupBy("group_id", "token").agg(F.count(F.lit(1)).alias("n_tg")).checkpoint(eager=True))
     per_group = (labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("n_g"))
                  .join(counts.groupBy("group_id").agg(F.sum("n_tg").alias("tokens_g")), "group_id", "left")
                  .withColumn("tokens_g", F.coalesce("tokens_g", F.lit(0)))
@@ -63,13 +104,14 @@ def suggest_groups(train_tokens: DataFrame, labels: DataFrame, query_tokens: Dat
     described = (query_tokens.groupBy("host_id").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
                  .withColumn("set_id", F.sha2(F.to_json("tokens"), 256)))
     sets = described.select("set_id", "tokens").dropDuplicates(["set_id"])
-    q_len = sets.select("set_id", F.size("tokens").alias("n_tokens"))
-    shared = (sets.select("set_id", F.explode("tokens").alias("token")).join(counts, "token")
-              .groupBy("set_id", "group_id")
-              .agg(F.sum(F.log(F.col("n_tg") + alpha) - F.log(F.lit(alpha))).alias("gain")))
-    scored = (shared.join(per_group, "group_id").join(q_len, "set_id")
-              .withColumn("score", F.col("prior") + F.col("gain")
-                          + F.col("n_tokens") * (F.log(F.lit(alpha)) - F.col("denom"))))
+    every = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    asked = (sets.withColumn("i", F.pmod(F.xxhash64("set_id"), F.lit(PARTS)).cast("int")).withColumn("j", every)
+             .repartition(PARTS * PARTS, "i", "j"))
+    known = (counts.join(per_group.select("group_id", "prior", "denom"), "group_id")
+             .withColumn("j", F.pmod(F.xxhash64("group_id"), F.lit(PARTS)).cast("int")).withColumn("i", every)
+             .repartition(PARTS * PARTS, "i", "j"))
+    scored = asked.groupBy("i", "j").cogroup(known.groupBy("i", "j")).applyInArrow(
+        _best_groups(top_k, alpha), "set_id string, group_id long, score double")
     w = Window.partitionBy("set_id").orderBy(F.col("score").desc(), F.col("group_id").asc())
     best = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_k).join(groups, "group_id")
     return (described.select("host_id", "set_id").join(best, "set_id")

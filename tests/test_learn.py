@@ -58,3 +58,15 @@ def test_suggestions_match_plain_naive_bayes(spark, top_k):
         have = by_host.get(h, [])
         assert [g for g, _ in have] == [g for g, _ in want]
         assert all(math.isclose(a, b, rel_tol=1e-9) for (_, a), (_, b) in zip(have, want))
+
+
+def test_only_the_best_groups_leave_a_task(spark):
+    """A token that all hosts and groups share must not give a row for each host and group."""
+    # made-up hosts: each has its own value and one that all of them share
+    train = {h: ["os=linux", f"rack={h}"] for h in range(400)}
+    labels = spark.createDataFrame([(h, 1000 + h) for h in train], "host_id BIGINT, group_id BIGINT")
+    names = spark.createDataFrame([(1000 + h, f"g{h}") for h in train], "group_id BIGINT, group_name STRING")
+    query = {5000 + h: ["os=linux", f"rack={h}"] for h in range(0, 400, 2)}
+    got = suggest_groups(_df(spark, train), labels, _df(spark, query), names, 1)
+    assert {(r["host_id"], r["group_id"]) for r in got.collect()} == {(h, h - 4000) for h in query}
+    assert "FlatMapCoGroupsInArrow" in got._jdf.queryExecution().toString()
