@@ -32,7 +32,8 @@ def address_tokens(host: Column) -> Column:
 
 def host_tokens(hosts: DataFrame, map_col: str = "obj", fact_key: str = FACT_KEY) -> DataFrame:
     """(host_id, token) for hosts with an object map of their variables (distinct)."""
-    kv = (hosts.select("host_id", F.explode(map_col).alias("k", "v"))
+    # An inner explode would first test the size of the map, and parse the variables again for that.
+    kv = (hosts.select("host_id", F.explode_outer(map_col).alias("k", "v"))
           .where(F.col("k") != fact_key)
           .select("host_id",
                   F.when(variant_kind(F.col("v")).isin("object", "array"),
@@ -122,17 +123,19 @@ def cluster_hosts(hosts: DataFrame, tokens: DataFrame, k: int = 8, num_features:
                   max_iter: int = 20) -> DataFrame:
     """(host_id, cluster) by k-means over hashed, L2-normalised token vectors.
 
-    A host without tokens has an empty vector. k-means runs as distributed iterations over the host vectors; only the k
-    centres travel to the driver.
+    A host without tokens has an empty vector. k-means runs as distributed iterations over the host vectors, which are
+    written once, so no iteration repeats the joins behind them; only the k centres travel to the driver.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import HashingTF, Normalizer
 
+    checkpoint_dir(hosts.sparkSession)
     listed = tokens.groupBy("host_id").agg(F.collect_set("token").alias("tokens"))
     docs = hosts.join(listed, "host_id", "left").withColumn(
         "tokens", F.coalesce("tokens", F.array().cast("array<string>")))
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features, binary=True).transform(docs)
-    vec = Normalizer(inputCol="tf", outputCol="features", p=2.0).transform(tf)
+    vec = (Normalizer(inputCol="tf", outputCol="features", p=2.0).transform(tf)
+           .select("host_id", "features").checkpoint(eager=True))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(vec)
     return model.transform(vec).select("host_id", F.col("cluster").cast("bigint").alias("cluster"))
 

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from fleetbook.operators.learn import suggest_groups
+from fleetbook.operators.learn import cluster_hosts, suggest_groups
 
 # made-up hosts, tokens and groups for the test
 TRAIN = {1: ["os=linux", "addr=web", "site=ams"], 2: ["os=linux", "addr=web", "site=lon"],
@@ -70,3 +70,11 @@ def test_only_the_best_groups_leave_a_task(spark):
     got = suggest_groups(_df(spark, train), labels, _df(spark, query), names, 1)
     assert {(r["host_id"], r["group_id"]) for r in got.collect()} == {(h, h - 4000) for h in query}
     assert "FlatMapCoGroupsInArrow" in got._jdf.queryExecution().toString()
+
+
+def test_clusters_are_learned_from_written_vectors(spark):
+    """k-means reads its input many times, so the joins behind the vectors must not be repeated."""
+    hosts = spark.createDataFrame([(h,) for h in (*TRAIN, 7)], "host_id BIGINT")
+    found = cluster_hosts(hosts, _df(spark, TRAIN), 2)
+    assert {r["host_id"] for r in found.collect()} == {*TRAIN, 7}
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
