@@ -3,6 +3,7 @@
 from collections import defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetbook.operators import graph
 from fleetbook.plans import jobs
@@ -178,3 +179,14 @@ def test_host_groups_are_merged_in_tasks_of_bounded_size(spark, monkeypatch):
 def test_scope_sizes_count_each_host_once_over_all_tasks(spark, monkeypatch):
     sizes = graph.group_scope_sizes(_pairs(spark, monkeypatch))
     assert {tuple(r) for r in sizes.collect()} == {(1, 40, 1), (2, 40, 40)}
+
+
+def test_host_groups_leave_the_tasks_that_joined_the_hosts(spark):
+    """Members that a join has already dealt by host are dealt anew, into as many tasks as asked for."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hosts = spark.range(40).toDF("host_id")
+    members = hosts.join(hosts.hint("merge"), "host_id").withColumn("group_id", F.lit(2).cast("bigint"))
+    edges = spark.createDataFrame([(1, 2)], "parent_id BIGINT, child_id BIGINT")
+    pairs = graph.effective_host_groups(members, edges, 40)
+    assert pairs.rdd.getNumPartitions() == tasks
+    assert {tuple(r) for r in pairs.collect()} == {(h, g, g == 2) for h in range(40) for g in (1, 2)}
