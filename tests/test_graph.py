@@ -186,7 +186,8 @@ def test_host_groups_leave_the_tasks_that_joined_the_hosts(spark):
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     hosts = spark.range(40).toDF("host_id")
     members = hosts.join(hosts.hint("merge"), "host_id").withColumn("group_id", F.lit(2).cast("bigint"))
-    edges = spark.createDataFrame([(1, 2)], "parent_id BIGINT, child_id BIGINT")
+    # A table of known small size, so that it is broadcast and the members stay where they are.
+    edges = spark.range(1).select((F.col("id") + 1).alias("parent_id"), (F.col("id") + 2).alias("child_id"))
     pairs = graph.effective_host_groups(members, edges, 40)
     assert pairs.rdd.getNumPartitions() == tasks
     assert {tuple(r) for r in pairs.collect()} == {(h, g, g == 2) for h in range(40) for g in (1, 2)}
