@@ -9,6 +9,7 @@ import pytest
 
 from fleetbook.operators.graph import group_cycles, group_levels
 from fleetbook.operators.loading import first_come
+from fleetbook.operators import refresh
 from fleetbook.operators.refresh import simulate_refresh_windows
 from fleetbook.plans import jobs
 from fleetbook.sources.tables import CORE_TABLES, read_table
@@ -209,3 +210,19 @@ def test_refresh_windows_without_misses(spark):
     assert {r.max_age: tuple(r)[1:] for r in got} == {a: pytest.approx(replayed(log, a)) for a in (0, 7, 100, 5000)}
     empty = simulate_refresh_windows(spark.createDataFrame([], columns), maps, [0, 60]).collect()
     assert sorted(map(tuple, empty)) == [(0, 0, 0, None, None), (60, 0, 0, None, None)]
+
+
+def test_only_spans_without_a_miss_are_searched_for_expiries(spark):
+    """Around a miss every minute no snapshot of two minutes expires, so few instants go into the search."""
+    start = dt.datetime(2026, 3, 1)
+    rows = [(s, start + dt.timedelta(seconds=s), "host", "gone" if s % 60 == 0 and not 4000 < s < 4400 else "a") for s in range(0, 8000, 10)]
+    maps = spark.createDataFrame([("a", "ok", "{}")], "host STRING, status STRING, vars_json STRING")
+    lookups = spark.createDataFrame(rows, "request_id BIGINT, requested_at TIMESTAMP, kind STRING, target STRING")
+    misses = [r[0] for r in rows if r[3] == "gone"]
+    seconds = lambda t: None if t is None else (t - start).total_seconds()
+    for r in refresh._instants(lookups, maps).collect():
+        at = seconds(r["at"])
+        assert seconds(r.last_miss) == max((m for m in misses if m < at), default=None)
+        assert seconds(r.next_miss) == min((m for m in misses if m > at), default=None)
+    [got] = simulate_refresh_windows(lookups, maps, [120]).collect()
+    assert tuple(got)[1:] == pytest.approx(replayed([(r[0], r[3] == "gone") for r in rows], 120))
