@@ -282,8 +282,14 @@ def outdated_answers(answered: DataFrame, changes: DataFrame, maps: DataFrame, l
     A snapshot knows the changes received until it was built; true are all changes made until the
     answer. Only requests for which these end in different changes are compared, and each such
     pair of changes once. ``maps`` and ``linked`` are as in ``replay_as_of``.
+
+    An answer about an address that never changed is not outdated, so such requests are left out
+    first. The others are written once, as both points in time are looked up for them.
     """
-    asked = answered.where((F.col("kind") == "host") & F.col("answered_at").isNotNull() & F.col("created_at").isNotNull())
+    changed = changes.select(F.col("host").alias("target")).distinct()
+    asked = (answered.where((F.col("kind") == "host") & F.col("answered_at").isNotNull() & F.col("created_at").isNotNull())
+             .select("request_id", "target", "snapshot_id", "created_at", "answered_at")
+             .join(changed, "target", "left_semi").checkpoint(eager=True))
     # A frequent target has one row for each snapshot here, not one for each request.
     known = (_in_force(asked.select("target", "snapshot_id", F.col("created_at").alias("at")).distinct(), changes, "received_at")
              .select("target", "snapshot_id", F.col("change_id").alias("known_id")))
