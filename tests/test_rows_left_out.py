@@ -3,7 +3,8 @@
 import datetime as dt
 
 from fleetbook.functions.jsonvars import FACT_KEY
-from fleetbook.operators import lookups as L
+from fleetbook.operators import inheritance, lookups as L, variables as V
+from fleetbook.session import prepare
 
 
 def test_only_changed_addresses_are_followed_through_time(spark, monkeypatch):
@@ -25,3 +26,17 @@ def test_only_changed_addresses_are_followed_through_time(spark, monkeypatch):
     got = L.outdated_answers(answered, changes, maps, maps.select("host"), FACT_KEY).collect()
     assert followed == [{"a", "c"}, {"a", "c"}]
     assert [(r.request_id, r.change_id, r.served_json) for r in got] == [(0, 1, '{"x":1}')]
+
+
+def test_only_variables_that_a_group_sets_are_compared(spark):
+    prepare(spark)
+    active = spark.createDataFrame([(1, "a"), (2, "b")], "id BIGINT, host STRING")
+    effective = spark.createDataFrame([(1, 5), (2, 5)], "host_id BIGINT, group_id BIGINT")
+    group_vars = spark.createDataFrame([(5, "web", "value", '{"env":"test"}')], "group_id BIGINT, group_name STRING, state STRING, vars_json STRING")
+    levels = spark.createDataFrame([(5, 0)], "group_id BIGINT, level BIGINT")
+    maps = V.variable_objects(spark.createDataFrame(
+        [("a", 1, "host-a", '{"env":"live","serial":1}'), ("b", 2, "host-b", '{"env":"test","serial":2}')],
+        "host STRING, host_id BIGINT, hostname STRING, variables STRING"))
+    found = inheritance.precedence_conflicts(active, effective, group_vars, levels, maps)
+    assert [tuple(r) for r in found.collect()] == [("a", "env", "host", None, '"live"', 2)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
