@@ -13,14 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetbook.functions.text import name_key, safe_name
+from fleetbook.operators.skew import spread
 from fleetbook.sources.tables import InventoryTables
 
 MAX_NAME = 255
 
 
 def _clashes(df: DataFrame, table: str, rule: str, key: Column) -> DataFrame:
-    """Rows whose key value is also held by a row with another id."""
-    keyed = df.select("id", key.alias("key_value")).where(F.col("key_value").isNotNull())
+    """Rows whose key value is also held by a row with another id.
+
+    Nearly all values differ, so rows are spread by value before they are grouped: grouping
+    them within each input split first would keep that whole split in memory.
+    """
+    keyed = spread(df.select("id", key.alias("key_value")).where(F.col("key_value").isNotNull()), "key_value")
     shared = (keyed.groupBy("key_value").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
               .where(F.col("lo") != F.col("hi")).select("key_value"))
     return (keyed.join(shared, "key_value", "left_semi").where(F.col("id").isNotNull())
@@ -29,7 +34,7 @@ def _clashes(df: DataFrame, table: str, rule: str, key: Column) -> DataFrame:
 
 
 def _primary(df: DataFrame, table: str) -> DataFrame:
-    return (df.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    return (spread(df.select("id").where(F.col("id").isNotNull()), "id").groupBy("id").agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") > 1)
             .select(F.lit(table).alias("table_name"), F.lit("primary").alias("rule"), "id",
                     F.col("id").cast("string").alias("key_value")))
