@@ -70,3 +70,10 @@ def test_listing_of_the_imported_tables_is_the_document(spark, workdir):
             if isinstance(entry.get(key), list):
                 entry[key] = sorted(entry[key])
     assert again == EXPECTED_DOCUMENT
+
+
+def test_pieces_are_not_shuffled_by_file(spark, workdir):
+    path = os.path.join(workdir, "document.json")
+    with open(path, "w") as file:
+        json.dump(ODD_DOCUMENT, file)
+    assert "SortMergeJoin" not in importing._pieces(spark, path)._jdf.queryExecution().executedPlan().toString()
