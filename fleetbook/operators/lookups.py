@@ -20,9 +20,13 @@ from fleetbook.operators.variables import variable_objects
 
 
 def requests(lookups: DataFrame, kind: str | None = None) -> DataFrame:
-    """One row per request id, optionally of one kind."""
+    """One row per request id, optionally of one kind.
+
+    Few requests are sent again, so they are spread by id first: looking for copies within
+    each input split would sort that whole split in memory and find hardly any.
+    """
     df = lookups.where(F.col("kind") == kind) if kind else lookups
-    return df.dropDuplicates(["request_id"])
+    return df.repartition("request_id").dropDuplicates(["request_id"])
 
 
 def hour_start(ts: Column) -> Column:

@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from fleetbook.operators.lookups import requests
 from fleetbook.operators.relations import distinct_links
 from fleetbook.operators.skew import hot_keys, split_hot_join
 from fleetbook.operators.variables import invalid_variables
@@ -64,3 +65,9 @@ def test_listed_rows_are_not_searched_for_when_their_mark_is_not_used(spark):
     assert {tuple(r) for r in invalid.select("table_name", "id", "emitted").collect()} == {
         ("inv_host", 1, True), ("inv_host", 2, False), ("inv_group", 1, True)}
     assert "Join" not in invalid.select("table_name", "id", "rule", "raw")._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_copies_of_requests_are_not_searched_within_input_splits(spark):
+    asked = spark.range(10).select(F.col("id").alias("request_id"), F.lit("host").alias("kind"), F.col("id").cast("string").alias("target"))
+    plan = requests(asked)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.rindex("Exchange"):]
