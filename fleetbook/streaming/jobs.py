@@ -81,8 +81,10 @@ def write_new(batch: DataFrame, batch_id: int, key: str, out: str,
     """Write the rows (with a ``day``) whose key no earlier batch wrote, after ``finish``."""
     keys = batch.select("day", key)
     earlier = _earlier(batch.sparkSession, out, keys.schema, batch_id).where(F.col("day").isin(_days_of(batch)))
-    fresh = batch.dropDuplicates([key]).join(earlier, ["day", key], "left_anti")
-    finish(fresh).write.mode("overwrite").partitionBy("day").parquet(f"{out}/batch={batch_id}")
+    # Spread first: few rows are sent again, and looking for copies within an input split would sort it whole.
+    fresh = batch.repartition(key).dropDuplicates([key]).join(earlier, ["day", key], "left_anti")
+    # The writer sorts by day; in a stage of its own that doesn't add to the memory of the joins before.
+    finish(fresh).hint("rebalance", F.col("day")).write.mode("overwrite").partitionBy("day").parquet(f"{out}/batch={batch_id}")
 
 
 def read_output(spark: SparkSession, out: str) -> DataFrame:

@@ -129,3 +129,12 @@ def test_earlier_answers_are_read_for_the_days_of_a_batch_only(spark, workdir, c
     plans[0].explain()
     filters = capsys.readouterr().out.split("PartitionFilters: [")[1].split("]")[0]
     assert "day" in filters and "2026-03-02" in filters
+
+
+def test_a_batch_writes_each_day_once(spark, workdir):
+    rows = spark.range(20).select("id", F.lit("2026-03-01").cast("date").alias("day"))
+    out = os.path.join(workdir, "out")
+    streams.write_new(rows, 0, "id", out, lambda new: new.where("id < 10").union(new.where("id >= 10")))
+    folder = os.path.join(out, "batch=0", "day=2026-03-01")
+    assert len([name for name in os.listdir(folder) if name.endswith(".parquet")]) == 1
+    assert spark.read.parquet(out).count() == 20
